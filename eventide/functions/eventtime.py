@@ -22,7 +22,11 @@ def event_ts(epoch_s: str | Column) -> Column:
 
 
 def bucket_index(epoch_s: str | Column, step_s: int) -> Column:
-    """Index of the epoch-aligned bucket of width step_s holding epoch_s."""
+    """Index of the epoch-aligned bucket of width step_s holding epoch_s.
+
+    The quotient of an exact multiple is computed in double precision, which
+    is exact for event times (far below 2^53 seconds or milliseconds).
+    """
     e = _col(epoch_s)
     return ((e - F.pmod(e, F.lit(step_s))) / F.lit(step_s)).cast("bigint")
 

@@ -19,8 +19,13 @@ DEFAULT_CHUNK = 1 << 20
 
 
 def chunk_of(order_col: str, chunk_size: int) -> Column:
+    """The chunk's first value of the order column: an exact multiple of chunk_size.
+
+    Kept in integer arithmetic, as arrival orders can exceed the 2^53 range
+    that a double holds exactly.
+    """
     c = F.col(order_col)
-    return ((c - F.pmod(c, F.lit(chunk_size))) / F.lit(chunk_size)).cast("bigint")
+    return c - F.pmod(c, F.lit(chunk_size).cast("bigint"))
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
