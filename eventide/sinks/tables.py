@@ -106,3 +106,23 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order_col:
     version = (versions[-1] + 1) if versions else 0
     table.select(*updates.columns).write.mode("overwrite").parquet(f"{path}/{VERSION_PREFIX}{version}")
     return version
+
+
+def replace_keys(df: DataFrame, path: str, partition_col: str, key_cols: Sequence[str],
+                 scratch: str) -> None:
+    """Write df into a table partitioned by partition_col, replacing rows with the same keys.
+
+    Only the partitions df touches are rewritten: their existing rows whose
+    keys df does not hold are kept, the others are replaced. The merged
+    partitions are staged under scratch first, since Spark cannot overwrite
+    files it is reading.
+    """
+    spark = df.sparkSession
+    merged = df
+    if path_exists(spark, path):
+        touched = df.select(partition_col).distinct()
+        existing = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+        kept = existing.join(df.select(*key_cols).distinct(), list(key_cols), "left_anti")
+        merged = df.unionByName(kept.select(*df.columns))
+    merged.write.mode("overwrite").parquet(scratch)
+    replace_partitions(spark.read.parquet(scratch), path, [partition_col])
