@@ -88,7 +88,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
     cand = (pts.join(first, "mmsi")
             .filter(F.col("eligible") & (F.col("seq") > F.col("a0.seq")))
             .select("mmsi", "seq", "t_ms", "lon", "lat", chunk_of("seq", chunk_size).alias("chunk")))
-    cand = cand.checkpoint()
+    cand = cand.persist()
 
     # One row per (vessel, chunk): the guessed incoming anchor is the previous
     # chunk's last candidate, and the vessel's first row for its first chunk.
@@ -96,7 +96,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
     chunks = (cand.groupBy("mmsi", "chunk").agg(F.max_by(anchor_struct, F.col("seq")).alias("last"))
               .join(first, "mmsi"))
     incoming = chunks.select("mmsi", "chunk", "a0", F.coalesce(F.lag("last").over(by_vessel), "a0").alias("a"))
-    incoming = incoming.checkpoint()
+    incoming = incoming.persist()
 
     run = _gate_chunk(max_speed_m_s, radius_m)
 
@@ -106,8 +106,10 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
                          ["mmsi", "chunk"])
         return rows.groupBy("mmsi", "chunk").applyInPandas(run, _DECISION_SCHEMA)
 
-    decisions = decide(incoming).join(cand.select("mmsi", "seq", "chunk"), ["mmsi", "seq"]).checkpoint()
+    decisions = decide(incoming).join(cand.select("mmsi", "seq", "chunk"), ["mmsi", "seq"]).persist()
     for _ in range(max_rounds):
+        # Repair rounds cut the growing lineage with reliable checkpoints, so a
+        # lost executor never forces a replay of earlier rounds.
         # The anchor each chunk hands on: its last passing row, else the one it got.
         passed = cand.join(decisions.filter("passed").select("mmsi", "seq"), ["mmsi", "seq"])
         last_pass = passed.groupBy("mmsi", "chunk").agg(F.max_by(anchor_struct, F.col("seq")).alias("p"))
@@ -116,7 +118,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
         truth = handed.select("mmsi", "chunk", "a0", "a",
                               F.coalesce(F.lag("out").over(by_vessel), "a0").alias("true_a"))
         wrong = truth.filter(F.col("a.seq") != F.col("true_a.seq")).select(
-            "mmsi", "chunk", "a0", F.col("true_a").alias("a")).checkpoint()
+            "mmsi", "chunk", "a0", F.col("true_a").alias("a")).persist()
         if wrong.isEmpty():
             break
         redo = decide(wrong).join(cand.select("mmsi", "seq", "chunk"), ["mmsi", "seq"])

@@ -11,9 +11,13 @@ PAGE_VIEW = "pv"
 
 
 def is_page_view(behavior: str | Column = "behavior") -> Column:
-    """Exactly 'pv': case and white space matter, null is not a view."""
+    """Exactly 'pv': case and white space matter, null is not a view.
+
+    A plain equality (null for a null behaviour, which filters and count_if
+    treat as false) so that Parquet scans get it as a pushed filter.
+    """
     c = F.col(behavior) if isinstance(behavior, str) else behavior
-    return F.coalesce(c == F.lit(PAGE_VIEW), F.lit(False))
+    return c == F.lit(PAGE_VIEW)
 
 
 def page_view_events(events: DataFrame, time_col: str = "epoch_s") -> DataFrame:
