@@ -39,7 +39,8 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     scanned = with_chunk.withColumn("_in", F.max(value_col).over(in_chunk))
-    summary = with_chunk.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_chunk_max"))
+    # Summarised from the windowed rows, which are already clustered by (keys, chunk).
+    summary = scanned.groupBy(*keys, "_chunk").agg(F.max(value_col).alias("_chunk_max"))
     across = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_chunk", F.max("_chunk_max").over(across).alias("_carry"))
     return (scanned.join(carry, [*keys, "_chunk"], "left")
@@ -60,7 +61,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Seque
     w = Window.partitionBy(*keys, "_chunk").orderBy(order_col)
     lagged = with_chunk.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carried])
     last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(order_col))
-    summary = with_chunk.groupBy(*keys, "_chunk").agg(last.alias("_last"))
+    summary = lagged.groupBy(*keys, "_chunk").agg(last.alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_chunk")
     carry = summary.select(*keys, "_chunk", F.lag("_last").over(across).alias("_carry"))
     first_in_chunk = F.col(f"_lag_{order_col}").isNull()
@@ -85,7 +86,7 @@ def last_non_null(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequ
     w = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
     scanned = with_chunk.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_in_{c}") for c in cols])
     # The chunk's last non-null value of each column, then the latest one before each chunk.
-    summary = with_chunk.groupBy(*keys, "_chunk").agg(*[
+    summary = scanned.groupBy(*keys, "_chunk").agg(*[
         F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_last_{c}")
         for c in cols
     ])
