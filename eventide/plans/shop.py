@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.eventtime import bucket_index, format_window_end, utc_day
 from eventide.operators.ranking import rank_changes, top_n
+from eventide.operators.sessions import gap_sessions
 from eventide.operators.traffic import (hourly_distinct_users, hourly_distinct_users_sketch,
                                         hourly_totals, is_page_view, page_view_events,
                                         salted_hourly_partials)
@@ -188,6 +189,32 @@ def hot_items_topn_approx(spark: SparkSession, tables_dir: str, n: int = TOP_N,
             .select("window_end_ms", "rank", "item_id", "views"))
 
 
+def item_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and item: views, carts, favourites, purchases and the purchase-per-view rate.
+
+    Behaviour values are taken exactly as stored, as in every other shop job
+    ('pv', 'cart', 'fav', 'buy'); rows with a null item_id are left out.
+    buy_rate is buys / views, null for an item without views that day.
+    """
+    actions = _actions(spark, tables_dir).filter(F.col("item_id").isNotNull())
+    b = F.col("behavior")
+    counts = (actions.groupBy(utc_day("epoch_s").alias("day"), "item_id")
+              .agg(F.count_if(b == "pv").alias("views"), F.count_if(b == "cart").alias("carts"),
+                   F.count_if(b == "fav").alias("favs"), F.count_if(b == "buy").alias("buys")))
+    rate = F.when(F.col("views") > 0, F.col("buys") / F.col("views"))
+    return counts.withColumn("buy_rate", rate)
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, gap_s: int = 1800) -> DataFrame:
+    """Per user, sessions of activity split by more than gap_s seconds of silence.
+
+    Output: user_id, start_s, end_s, actions (rows), views (exactly 'pv').
+    """
+    actions = _actions(spark, tables_dir)
+    measures = {"actions": F.count(F.lit(1)), "views": F.count_if(is_page_view())}
+    return gap_sessions(actions, ["user_id"], "epoch_s", gap_s, measures)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over tables registered under their own names; tests compare
 # each job with the statement of the same name.
@@ -280,3 +307,25 @@ SELECT coalesce(r.window_end_ms, p.window_end_ms) AS window_end_ms, coalesce(r.i
 FROM r FULL OUTER JOIN p ON r.window_end_ms = p.window_end_ms AND r.item_id = p.item_id
 WHERE r.item_id IS NULL OR p.item_id IS NULL
 """
+
+ITEM_CONVERSION_DAILY_SQL = """
+SELECT DATE '1970-01-01' + CAST(epoch_s // 86400 AS INTEGER) AS day, item_id,
+       CAST(count(*) FILTER (WHERE behavior = 'pv') AS BIGINT) AS views,
+       CAST(count(*) FILTER (WHERE behavior = 'cart') AS BIGINT) AS carts,
+       CAST(count(*) FILTER (WHERE behavior = 'fav') AS BIGINT) AS favs,
+       CAST(count(*) FILTER (WHERE behavior = 'buy') AS BIGINT) AS buys,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv') END AS buy_rate
+FROM user_actions WHERE item_id IS NOT NULL GROUP BY ALL
+"""
+
+USER_SESSIONS_SQL = """
+WITH s AS (SELECT user_id, epoch_s, count(*) AS actions, count(*) FILTER (WHERE behavior = 'pv') AS views
+           FROM user_actions GROUP BY ALL),
+g AS (SELECT *, CASE WHEN lag(epoch_s) OVER w IS NULL OR epoch_s - lag(epoch_s) OVER w > 1800 THEN 1 ELSE 0 END AS brk
+      FROM s WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s)),
+k AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY epoch_s) AS sid FROM g)
+SELECT user_id, min(epoch_s) AS start_s, max(epoch_s) AS end_s, CAST(sum(actions) AS BIGINT) AS actions,
+       CAST(sum(views) AS BIGINT) AS views
+FROM k GROUP BY user_id, sid
+"""

@@ -21,6 +21,8 @@ CASES = {
     "hot_items_daily_topn": (shop.hot_items_daily_topn, shop.HOT_ITEMS_DAILY_TOPN_SQL),
     "hot_items_report_text": (shop.hot_items_report_text, shop.HOT_ITEMS_REPORT_TEXT_SQL),
     "hot_items_rank_changes": (shop.hot_items_rank_changes, shop.HOT_ITEMS_RANK_CHANGES_SQL),
+    "item_conversion_daily": (shop.item_conversion_daily, shop.ITEM_CONVERSION_DAILY_SQL),
+    "user_sessions": (shop.user_sessions, shop.USER_SESSIONS_SQL),
     "load_behavior_log": (lines.load_behavior_log, lines.LOAD_BEHAVIOR_LOG_SQL),
     "behavior_line_rejects": (lines.behavior_line_rejects, lines.BEHAVIOR_LINE_REJECTS_SQL),
     "hot_items_from_lines": (lines.hot_items_from_lines, lines.HOT_ITEMS_FROM_LINES_SQL),
