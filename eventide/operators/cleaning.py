@@ -41,21 +41,24 @@ def fill_fields(reports: DataFrame, keep_marker: tuple[str, ...] = KEEP_MARKER_F
                 chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Filled reports of known vessels; also keeps `kept` for rows the fill drops.
 
-    Output: seq, the fourteen fields (five filled), kept BOOLEAN.
+    A report is kept from the vessel's first report with a draught on, which
+    a per-vessel minimum finds without ordering anything; all five fields are
+    then filled in one chunked scan. Output: seq, the fourteen fields (five
+    filled), kept BOOLEAN.
     """
     known = reports.filter(F.col("mmsi").isNotNull())
-    marked = known.withColumns({f"_p_{f}": present(f) for f in FILLED_FIELDS})
-    draught = last_non_null(marked, ["mmsi"], "seq", ["_p_draught"], suffix="_fill", chunk_size=chunk_size)
-    draught = draught.withColumn("kept", F.col("_p_draught_fill").isNotNull())
+    first = (known.filter(present("draught").isNotNull())
+             .groupBy("mmsi").agg(F.min("seq").alias("_first_draught")))
+    marked = (known.join(first, "mmsi", "left")
+              .withColumn("kept", F.coalesce(F.col("seq") >= F.col("_first_draught"), F.lit(False))))
     # Values of dropped rows are hidden from the fill, so they are never remembered.
-    hidden = draught.withColumns({f"_k_{f}": F.when(F.col("kept"), F.col(f"_p_{f}")) for f in VOYAGE_FIELDS})
-    filled = last_non_null(hidden, ["mmsi"], "seq", [f"_k_{f}" for f in VOYAGE_FIELDS], suffix="_fill",
+    hidden = marked.withColumns({f"_k_{f}": F.when(F.col("kept"), present(f)) for f in FILLED_FIELDS})
+    filled = last_non_null(hidden, ["mmsi"], "seq", [f"_k_{f}" for f in FILLED_FIELDS], suffix="_fill",
                            chunk_size=chunk_size)
     out = {}
-    for f in VOYAGE_FIELDS:
+    for f in FILLED_FIELDS:
         value = F.col(f"_k_{f}_fill")
         out[f] = F.coalesce(value, F.col(f)) if f in keep_marker else value
-    out["draught"] = F.col("_p_draught_fill")
     return filled.withColumns(out).select("seq", *REPORT_FIELDS, "kept")
 
 
