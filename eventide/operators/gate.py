@@ -89,6 +89,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
             .filter(F.col("eligible") & (F.col("seq") > F.col("a0.seq")))
             .select("mmsi", "seq", "t_ms", "lon", "lat", chunk_of("seq", chunk_size).alias("chunk")))
     cand = cand.persist()
+    held = [cand]
 
     # One row per (vessel, chunk): the guessed incoming anchor is the previous
     # chunk's last candidate, and the vessel's first row for its first chunk.
@@ -97,6 +98,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
               .join(first, "mmsi"))
     incoming = chunks.select("mmsi", "chunk", "a0", F.coalesce(F.lag("last").over(by_vessel), "a0").alias("a"))
     incoming = incoming.persist()
+    held.append(incoming)
 
     run = _gate_chunk(max_speed_m_s, radius_m)
 
@@ -107,9 +109,8 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
         return rows.groupBy("mmsi", "chunk").applyInPandas(run, _DECISION_SCHEMA)
 
     decisions = decide(incoming).join(cand.select("mmsi", "seq", "chunk"), ["mmsi", "seq"]).persist()
+    held.append(decisions)
     for _ in range(max_rounds):
-        # Repair rounds cut the growing lineage with reliable checkpoints, so a
-        # lost executor never forces a replay of earlier rounds.
         # The anchor each chunk hands on: its last passing row, else the one it got.
         passed = cand.join(decisions.filter("passed").select("mmsi", "seq"), ["mmsi", "seq"])
         last_pass = passed.groupBy("mmsi", "chunk").agg(F.max_by(anchor_struct, F.col("seq")).alias("p"))
@@ -119,8 +120,11 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
                               F.coalesce(F.lag("out").over(by_vessel), "a0").alias("true_a"))
         wrong = truth.filter(F.col("a.seq") != F.col("true_a.seq")).select(
             "mmsi", "chunk", "a0", F.col("true_a").alias("a")).persist()
+        held.append(wrong)
         if wrong.isEmpty():
             break
+        # Repair rounds cut the growing lineage with reliable checkpoints, so a
+        # lost executor never forces a replay of earlier rounds.
         redo = decide(wrong).join(cand.select("mmsi", "seq", "chunk"), ["mmsi", "seq"])
         decisions = (decisions.join(wrong.select("mmsi", "chunk"), ["mmsi", "chunk"], "left_anti")
                      .unionByName(redo).checkpoint())
@@ -128,4 +132,8 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
                     .unionByName(wrong).checkpoint())
     else:
         raise RuntimeError("speed gate did not settle; raise max_rounds")
-    return decisions.filter("passed").select("mmsi", "seq")
+    # Keep only the (small) passing set, reliably, and release the working data.
+    passed = decisions.filter("passed").select("mmsi", "seq").checkpoint()
+    for df in held:
+        df.unpersist()
+    return passed
