@@ -9,6 +9,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Settings these jobs are designed for.
+
+    Adaptive execution re-plans joins and partition counts from measured
+    stage sizes (it is what turns a join into a broadcast only when the side
+    is small) and splits skewed join partitions; RocksDB keeps streaming
+    state off the JVM heap, so large per-key state does not pressure GC.
+    """
+    conf = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return conf
+
+
 def use_utc(spark: SparkSession) -> None:
     """Event times are epoch based; render and bucket them in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
