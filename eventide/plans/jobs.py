@@ -26,11 +26,27 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_log_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Behaviour log lines as (line_no, value).
+
+    fmt 'parquet' reads a table that already has both columns. fmt 'text'
+    reads raw text files, one row per line, numbering lines in file and
+    split order (an increasing id, not a dense count) so that rejects can
+    still be traced back and arrival order is kept.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path).select("line_no", "value")
+    # Lines end at '\n' only, so a stray carriage return stays in the value and is rejected.
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), "value")
+
+
 def _window_day(col: str = "window_end_ms") -> F.Column:
     return utc_day((F.col(col) / 1000).cast("bigint") - 1)
 
 
-def run_hot_items_job(spark: SparkSession, lines_path: str, out_dir: str, n: int = 5, tz: str = "UTC") -> None:
+def run_hot_items_job(spark: SparkSession, lines_path: str, out_dir: str, n: int = 5, tz: str = "UTC",
+                      fmt: str = "parquet") -> None:
     """Parse the raw log, count sliding-window views, rank, and write:
 
     rejects/   invalid lines with line_no and reason
@@ -40,7 +56,7 @@ def run_hot_items_job(spark: SparkSession, lines_path: str, out_dir: str, n: int
                window's rows instead of adding to them
     """
     use_utc(spark)
-    events, rejects = split_behavior_lines(_read(spark, lines_path))
+    events, rejects = split_behavior_lines(read_log_lines(spark, lines_path, fmt))
     events = events.persist()
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     labeled_stages_of(events, n).write.mode("overwrite").partitionBy("stage").json(f"{out_dir}/stages")
@@ -53,11 +69,11 @@ def run_hot_items_job(spark: SparkSession, lines_path: str, out_dir: str, n: int
     events.unpersist()
 
 
-def run_page_views_job(spark: SparkSession, lines_path: str, out_dir: str) -> None:
+def run_page_views_job(spark: SparkSession, lines_path: str, out_dir: str, fmt: str = "parquet") -> None:
     """Parse the raw log and write rejects/ and hourly/ (site-wide views per hour,
     partitioned by day; a rerun replaces an hour)."""
     use_utc(spark)
-    events, rejects = split_behavior_lines(_read(spark, lines_path))
+    events, rejects = split_behavior_lines(read_log_lines(spark, lines_path, fmt))
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     hourly = hourly_totals(events.filter(is_page_view()).select("epoch_s")).withColumn("window_day", _window_day())
     replace_keys(hourly, f"{out_dir}/hourly", "window_day", ["window_end_ms"], scratch_path(spark, "hourly"))

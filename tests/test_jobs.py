@@ -84,3 +84,16 @@ def test_publish_lines_to_files(spark, tables_root, scratch):
     assert got.filter(F.col("key").isNotNull() | (F.col("topic") != "testTopic")).count() == 0
     assert got.select("value").exceptAll(table.select("value")).count() == 0
     assert table.select("value").exceptAll(got.select("value")).count() == 0
+
+
+def test_page_views_job_reads_raw_text(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    path = os.path.join(scratch, "log.txt")
+    # Made-up log text: two views in one hour, one in the next, and two bad lines.
+    with open(path, "w", newline="") as fh:
+        fh.write("1,10,7,pv,1511658000\n2,11,7,pv,1511658100\r\nbad line\n3,12,7,pv,1511661700\n\n")
+    jobs.run_page_views_job(spark, path, f"{scratch}/out", fmt="text")
+    hourly = {r.window_end_ms: r.views for r in spark.read.parquet(f"{scratch}/out/hourly").collect()}
+    assert hourly == {1511661600000: 1, 1511665200000: 1}
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/out/rejects").collect())
+    assert reasons == ["bad_number", "too_few_fields", "too_few_fields"]
