@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.functions.eventtime import event_ts, utc_day
+from eventide.functions.eventtime import event_ts, utc_day, window_end_ms
 from eventide.functions.parsing import normalized_word
 
 DAY_MS = 86_400_000
@@ -33,6 +33,20 @@ def _stamped(df: DataFrame, delay: str) -> DataFrame:
     return df.withColumn("ts", event_ts("epoch_s")).withWatermark("ts", delay)
 
 
+# ---------------------------------------------------------------- clicks per province
+
+def province_click_counts(clicks: DataFrame, size: str = "1 hour", slide: str = "5 minutes",
+                          delay: str = "0 seconds") -> DataFrame:
+    """Final sliding-window click counts per normalised province: window_end_ms, province, clicks.
+
+    Each window is emitted once, when the watermark passes its end.
+    """
+    keyed = _stamped(clicks.select(normalized_word("province").alias("province"), "epoch_s"), delay)
+    return (keyed.groupBy(F.window("ts", size, slide).alias("window"), "province")
+            .agg(F.count(F.lit(1)).alias("clicks"))
+            .select(window_end_ms("window").alias("window_end_ms"), "province", "clicks"))
+
+
 # ---------------------------------------------------------------- click blacklist
 
 BLACKLIST_SCHEMA = "user_id BIGINT, ad_id BIGINT, day DATE, blocked_at_s BIGINT"
