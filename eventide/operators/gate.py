@@ -29,6 +29,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from eventide.functions.geo import HAVERSINE_RADIUS_M
 from eventide.operators.scans import DEFAULT_CHUNK, chunk_of
+from eventide.session import ensure_reliable_checkpoints
 
 # Maximum plausible speed of a vessel, metres per second (about 25 knots).
 MAX_SPEED_M_S = 12.85
@@ -82,6 +83,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
     later rows pass only if eligible, and a passing row becomes the anchor.
     """
 
+    ensure_reliable_checkpoints(points.sparkSession)
     pts = points.select("mmsi", "seq", "t_ms", "lon", "lat", "eligible")
     anchor_struct = F.struct(*[F.col(c).alias(c) for c in _ANCHOR])
     first = pts.groupBy("mmsi").agg(F.min_by(anchor_struct, F.col("seq")).alias("a0"))

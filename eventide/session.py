@@ -53,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/eventide/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_reliable_checkpoints(spark: SparkSession) -> None:
+    """Point `DataFrame.checkpoint()` at the session's shared checkpoint folder.
+
+    A folder given as `spark.checkpoint.dir` when the context started is
+    already in use; one set later on the session is applied here.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/datasets")
