@@ -1,6 +1,6 @@
 """Command line: run one of the whole jobs.
 
-    python -m eventide hot-items     --lines  <behavior_lines.parquet> --out <folder>
+    python -m eventide hot-items     --lines  <behavior_lines.parquet> --out <folder> [--lines-format text]
     python -m eventide page-views    --lines  <behavior_lines.parquet> --out <folder>
     python -m eventide clean-tracks  --reports <vessel_reports.parquet> --out <folder>
     python -m eventide click-cap     --clicks <ad_clicks.parquet> --out <folder> [--cap 100]
@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name)
         p.add_argument(f"--{source}", required=True)
         p.add_argument("--out", required=name != "publish")
+        if name in ("hot-items", "page-views"):
+            p.add_argument("--lines-format", choices=["parquet", "text"], default="parquet")
         if name == "click-cap":
             p.add_argument("--cap", type=int, default=100)
         if name == "publish":
@@ -42,9 +44,9 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if args.job == "hot-items":
-        jobs.run_hot_items_job(spark, args.lines, args.out)
+        jobs.run_hot_items_job(spark, args.lines, args.out, fmt=args.lines_format)
     elif args.job == "page-views":
-        jobs.run_page_views_job(spark, args.lines, args.out)
+        jobs.run_page_views_job(spark, args.lines, args.out, fmt=args.lines_format)
     elif args.job == "clean-tracks":
         jobs.run_track_cleaner_job(spark, args.reports, args.out)
     elif args.job == "click-cap":
