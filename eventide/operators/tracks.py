@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.eventtime import utc_day
 from eventide.functions.geo import haversine_m, knots_to_m_per_ms, planar_m
 from eventide.functions.parsing import is_number, strict_double
 from eventide.operators.cleaning import (fill_fields, present, reject_reason, usable_time, valid_lat,
@@ -135,7 +136,8 @@ def accepted_legs(clean: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFram
 def daily_distance(clean: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Distance sailed per vessel and UTC day of the later report of each leg."""
     lg = accepted_legs(clean, chunk_size)
-    return (lg.groupBy("mmsi", F.to_date(F.timestamp_millis("t_ms")).alias("day"))
+    day = utc_day(F.floor(F.col("t_ms") / 1000))
+    return (lg.groupBy("mmsi", day.alias("day"))
             .agg(F.sum("distance_m").alias("distance_m"), F.count(F.lit(1)).alias("legs")))
 
 
