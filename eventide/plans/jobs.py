@@ -15,8 +15,8 @@ from eventide.operators import clicks, cleaning, tracks
 from eventide.operators.traffic import hourly_totals, is_page_view
 from eventide.plans.lines import labeled_stages_of
 from eventide.plans.shop import hot_items_of, leaderboard_text
-from eventide.session import scratch_path, use_utc
-from eventide.sinks.tables import replace_keys, replace_partitions, upsert_latest
+from eventide.session import use_utc
+from eventide.sinks.tables import commit_once, replace_keys, upsert_latest, write_version
 from eventide.sinks.topic import publish, topic_records
 from eventide.sources.behavior_log import split_behavior_lines
 from eventide.sources.vessel_reports import select_reports
@@ -54,41 +54,42 @@ def run_hot_items_job(spark: SparkSession, lines_path: str, out_dir: str, n: int
     reports/   one leaderboard text per window
     rankings/  the top-n table, partitioned by window day; a rerun replaces a
                window's rows instead of adding to them
+
+    Each is a versioned table: read the newest version with sinks.tables.read_latest.
     """
     use_utc(spark)
     events, rejects = split_behavior_lines(read_log_lines(spark, lines_path, fmt))
     events = events.persist()
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    labeled_stages_of(events, n).write.mode("overwrite").partitionBy("stage").json(f"{out_dir}/stages")
+    write_version(rejects, f"{out_dir}/rejects")
+    write_version(labeled_stages_of(events, n), f"{out_dir}/stages", fmt="json", partition_by=["stage"])
     ranking = hot_items_of(events.filter(is_page_view()).select("item_id", "epoch_s"), n)
     ranking = ranking.withColumn("window_day", _window_day()).persist()
-    replace_keys(leaderboard_text(ranking, tz).withColumn("window_day", _window_day()),
-                 f"{out_dir}/reports", "window_day", ["window_end_ms"], scratch_path(spark, "reports"))
-    replace_keys(ranking, f"{out_dir}/rankings", "window_day", ["window_end_ms"], scratch_path(spark, "rankings"))
+    replace_keys(leaderboard_text(ranking, tz), f"{out_dir}/reports", ["window_end_ms"])
+    replace_keys(ranking, f"{out_dir}/rankings", ["window_end_ms"], partition_by=["window_day"])
     ranking.unpersist()
     events.unpersist()
 
 
 def run_page_views_job(spark: SparkSession, lines_path: str, out_dir: str, fmt: str = "parquet") -> None:
-    """Parse the raw log and write rejects/ and hourly/ (site-wide views per hour,
-    partitioned by day; a rerun replaces an hour)."""
+    """Parse the raw log and write rejects/ and hourly/ (site-wide views per hour;
+    a rerun replaces an hour), both versioned tables."""
     use_utc(spark)
     events, rejects = split_behavior_lines(read_log_lines(spark, lines_path, fmt))
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    hourly = hourly_totals(events.filter(is_page_view()).select("epoch_s")).withColumn("window_day", _window_day())
-    replace_keys(hourly, f"{out_dir}/hourly", "window_day", ["window_end_ms"], scratch_path(spark, "hourly"))
+    write_version(rejects, f"{out_dir}/rejects")
+    hourly = hourly_totals(events.filter(is_page_view()).select("epoch_s"))
+    replace_keys(hourly, f"{out_dir}/hourly", ["window_end_ms"])
 
 
 def run_track_cleaner_job(spark: SparkSession, reports_path: str, out_dir: str) -> str:
     """Clean position reports and write:
 
     rejects/   reports dropped before the gate, with reason ('unfillable',
-               'bad_draught', 'bad_time', 'bad_position')
-    accepted/  accepted reports with filled fields (seq and fourteen fields)
-    tracks/    one folder per vessel (mmsi=...), holding this input's lines
-               as UTF-8 text with CRLF line ends in seq order, under run=<id>;
-               the id is derived from the input, so a rerun replaces its own
-               files and a new input adds new ones
+               'bad_draught', 'bad_time', 'bad_position'); versioned
+    accepted/  accepted reports with filled fields (seq and fourteen fields); versioned
+    tracks/    input=<id>/<committed attempt>/mmsi=<vessel>/: this input's
+               lines per vessel as UTF-8 text with CRLF line ends, in seq
+               order; the id is derived from the input, so a rerun on the same
+               input finds it committed and appends nothing
 
     Returns the run id.
     """
@@ -99,32 +100,26 @@ def run_track_cleaner_job(spark: SparkSession, reports_path: str, out_dir: str)
     filled = cleaning.fill_fields(reports).persist()
     unfillable = filled.filter(~F.col("kept")).select("seq", "mmsi", F.lit("unfillable").alias("reason"))
     checked = cleaning.report_rejects(filled.filter("kept").drop("kept"))
-    unfillable.unionByName(checked).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    write_version(unfillable.unionByName(checked), f"{out_dir}/rejects")
     accepted = tracks.clean_tracks(reports).persist()
-    accepted.write.mode("overwrite").parquet(f"{out_dir}/accepted")
+    write_version(accepted, f"{out_dir}/accepted")
     write_track_files(accepted, f"{out_dir}/tracks", run_id)
     accepted.unpersist()
     filled.unpersist()
     return run_id
 
 
-def write_track_files(accepted: DataFrame, folder: str, run_id: str) -> None:
+def write_track_files(accepted: DataFrame, folder: str, input_id: str) -> bool:
     """Per-vessel text files of export lines, in seq order, CRLF line ends.
 
     Rows are range-partitioned by (mmsi, seq), so a very busy vessel is
     written by several tasks as consecutive part files (in name order)
-    rather than by one.
+    rather than by one. Returns False when this input was already written.
     """
-    lines = (tracks.export_lines(accepted).withColumn("run", F.lit(run_id))
+    lines = (tracks.export_lines(accepted)
              .repartitionByRange("mmsi", "seq").sortWithinPartitions("mmsi", "seq"))
-    spark = accepted.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (lines.select("mmsi", "run", "line").write.mode("overwrite").partitionBy("mmsi", "run")
-         .option("lineSep", "\r\n").option("encoding", "UTF-8").text(folder))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return commit_once(lines.select("mmsi", "line"), f"{folder}/input={input_id}", "text", ["mmsi"],
+                       lineSep="\r\n", encoding="UTF-8")
 
 
 def merge_latest_positions(spark: SparkSession, accepted: DataFrame, table_path: str) -> int:
@@ -134,12 +129,13 @@ def merge_latest_positions(spark: SparkSession, accepted: DataFrame, table_path:
 
 def run_click_cap_job(spark: SparkSession, clicks_path: str, out_dir: str, cap: int = 100) -> None:
     """Write kept/ (clicks within the daily cap per user and ad), excess/ (the
-    dropped clicks, the side output) and blacklist/, each partitioned by day."""
+    dropped clicks, the side output) and blacklist/, each a versioned table
+    partitioned by day."""
     use_utc(spark)
     table = _read(spark, clicks_path)
     for name, df in (("kept", clicks.capped(table, cap)), ("excess", clicks.capped_excess(table, cap))):
-        replace_partitions(df.withColumn("day", utc_day("epoch_s")), f"{out_dir}/{name}", ["day"])
-    replace_partitions(clicks.blacklist(table, cap), f"{out_dir}/blacklist", ["day"])
+        write_version(df.withColumn("day", utc_day("epoch_s")), f"{out_dir}/{name}", partition_by=["day"])
+    write_version(clicks.blacklist(table, cap), f"{out_dir}/blacklist", partition_by=["day"])
 
 
 def publish_lines_job(spark: SparkSession, lines_path: str, topic: str = "testTopic",

@@ -1,128 +1,194 @@
-"""Table writers that stay correct when a job or a micro-batch is replayed.
-
-* `write_batch` writes one micro-batch into its own `batch_id=N` folder with
-  overwrite, so a batch replayed after a restart replaces its earlier output
-  instead of adding to it.
-* `replace_partitions` overwrites only the partitions present in the new
-  data (dynamic partition overwrite), so a rerun replaces what it recomputed.
-* `upsert_latest` keeps one row per key, the one with the largest version
-  column, in a versioned folder: each write goes to a new version, readers
-  take the newest complete one.
+"""Table writers that stay correct when a job or a micro-batch is replayed,
+without ever deleting what an earlier run wrote.
+
+* `commit_once` writes a folder's content as one attempt and then a
+  `_COMMITTED` marker naming it; a folder that is already committed is left
+  alone, so a replayed micro-batch or a rerun on the same input adds nothing.
+  Readers take only the committed attempt.
+* `write_version` writes a whole table as a new version next to the old
+  ones; readers take the newest complete version.
+* `replace_keys` and `upsert_latest` merge new rows into the newest version
+  (replacing rows with the same keys, or keeping the row with the largest
+  order value per key) and write the result as the next version.
+
+Old versions and uncommitted attempts are left in place for the operator to
+expire; nothing here removes files.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+COMMITTED = "_COMMITTED"
+ATTEMPT_PREFIX = "attempt-"
+VERSION_PREFIX = "version-"
 
 
-def write_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that writes each batch to path/batch_id=N (idempotent)."""
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COL}={batch_id}")
 
-    return write
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system path names."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Everything written by `write_batch`, without the batch column."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(path)
-    return df.drop(BATCH_COL) if BATCH_COL in df.columns else df
+def _children(spark: SparkSession, path: str) -> list[str]:
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
-    """Write df, replacing only the partitions it contains."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def _read_text_file(spark: SparkSession, path: str) -> str:
+    hpath, fs = _fs(spark, path)
+    stream = fs.open(hpath)
     try:
-        (df.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
-         .format(fmt).save(path))
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        stream.close()
 
 
-VERSION_PREFIX = "version="
+def _fresh_name(prefix: str) -> str:
+    """Sortable by creation time, unique across writers."""
+    return f"{prefix}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _writer(df: DataFrame, fmt: str, partition_by: Sequence[str] | None, options: dict):
+    writer = df.write.format(fmt)
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system path names."""
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """Full path of the committed attempt under path, or None."""
+    marker = f"{path}/{COMMITTED}"
+    if not path_exists(spark, marker):
+        return None
+    return f"{path}/{_read_text_file(spark, marker).strip()}"
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
+def commit_once(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None,
+                **options) -> bool:
+    """Write df under path unless path is already committed. Returns whether it wrote.
+
+    The data goes to a fresh attempt folder; the marker is created only
+    after the write succeeded and never replaces an existing marker.
+    """
+    spark = df.sparkSession
+    if committed_attempt(spark, path) is not None:
+        return False
+    name = _fresh_name(ATTEMPT_PREFIX)
+    _writer(df, fmt, partition_by, options).save(f"{path}/{name}")
+    hpath, fs = _fs(spark, f"{path}/{COMMITTED}")
+    try:
+        out = fs.create(hpath, False)
+    except Exception:  # another writer committed the same folder first; its attempt stands
+        return False
+    try:
+        out.write(name.encode("utf-8"))
+    finally:
+        out.close()
+    return True
+
+
+def write_batch(path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None,
+                **options) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function committing each batch once under path/batch_id=N."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        commit_once(df, f"{path}/{BATCH_COL}={batch_id}", fmt, partition_by, **options)
+
+    return write
+
+
+def committed_paths(spark: SparkSession, path: str) -> list[str]:
+    """The committed attempt of every batch_id=N (or other) folder under path."""
     out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith(VERSION_PREFIX) and fs.exists(done):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    for child in _children(spark, path):
+        attempt = committed_attempt(spark, f"{path}/{child}")
+        if attempt is not None:
+            out.append(attempt)
+    return out
+
+
+def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """Everything committed by `write_batch` under path (without a batch column)."""
+    paths = committed_paths(spark, path)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"nothing committed under {path}")
+        return spark.createDataFrame([], schema)
+    return reader.load(paths)
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in _children(spark, path)
+            if name.startswith(VERSION_PREFIX) and path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None,
+                  **options) -> str:
+    """Write df as the newest version of the table at path; returns the version's folder."""
+    target = f"{path}/{_fresh_name(VERSION_PREFIX)}"
+    _writer(df, fmt, partition_by, options).save(target)
+    return target
 
 
-def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The newest complete version of an upserted table, or None when there is none."""
+def read_latest(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+    """The newest complete version of a versioned table, or None when there is none."""
     versions = _versions(spark, path)
     if not versions:
         return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path}/{VERSION_PREFIX}{versions[-1]}")
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{path}/{versions[-1]}")
+
+
+def replace_keys(df: DataFrame, path: str, key_cols: Sequence[str],
+                 partition_by: Sequence[str] | None = None) -> str:
+    """New version of the table at path: its rows whose keys df lacks, plus df.
+
+    A rerun that recomputes some keys replaces exactly those rows and never
+    duplicates them.
+    """
+    spark = df.sparkSession
+    current = read_latest(spark, path)
+    merged = df
+    if current is not None:
+        kept = current.join(df.select(*key_cols).distinct(), list(key_cols), "left_anti")
+        merged = df.unionByName(kept.select(*df.columns))
+    return write_version(merged, path, partition_by=partition_by)
 
 
-def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order_col: str) -> int:
-    """Merge updates into the table at path, keeping per key the row with the largest order_col.
+def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order_col: str) -> str:
+    """New version keeping, per key, the row with the largest order_col among the table and updates.
 
-    The merge is written as a new version next to the old ones, so a failure
-    mid-write leaves the previous version readable. Merging the same updates
-    again leaves the content unchanged, and a row never replaces one with a
-    larger order_col. Returns the version written.
+    Merging the same updates again leaves the content unchanged, and a row
+    never replaces one with a larger order_col.
     """
     spark = updates.sparkSession
-    versions = _versions(spark, path)
     current = read_latest(spark, path, updates.schema)
     merged = updates if current is None else current.select(*updates.columns).unionByName(updates)
     cols = [c for c in updates.columns if c not in keys]
     newest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col))
     table = merged.groupBy(*keys).agg(newest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
-    version = (versions[-1] + 1) if versions else 0
-    table.select(*updates.columns).write.mode("overwrite").parquet(f"{path}/{VERSION_PREFIX}{version}")
-    return version
-
-
-def replace_keys(df: DataFrame, path: str, partition_col: str, key_cols: Sequence[str],
-                 scratch: str) -> None:
-    """Write df into a table partitioned by partition_col, replacing rows with the same keys.
-
-    Only the partitions df touches are rewritten: their existing rows whose
-    keys df does not hold are kept, the others are replaced. The merged
-    partitions are staged under scratch first, since Spark cannot overwrite
-    files it is reading.
-    """
-    spark = df.sparkSession
-    merged = df
-    if path_exists(spark, path):
-        touched = df.select(partition_col).distinct()
-        existing = spark.read.parquet(path).join(touched, partition_col, "left_semi")
-        kept = existing.join(df.select(*key_cols).distinct(), list(key_cols), "left_anti")
-        merged = df.unionByName(kept.select(*df.columns))
-    merged.write.mode("overwrite").parquet(scratch)
-    replace_partitions(spark.read.parquet(scratch), path, [partition_col])
+    return write_version(table.select(*updates.columns), path)

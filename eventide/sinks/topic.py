@@ -19,7 +19,7 @@ def topic_records(lines: DataFrame, topic: str, value_col: str = "value") -> Dat
 
 
 def publish(records: DataFrame, bootstrap_servers: str | None = None, fmt: str = "kafka",
-            path: str | None = None, mode: str = "append") -> None:
+            path: str | None = None) -> None:
     """Write records to a topic (fmt='kafka') or, for checks, to files under path."""
     if fmt == "kafka":
         if not bootstrap_servers:
@@ -31,7 +31,7 @@ def publish(records: DataFrame, bootstrap_servers: str | None = None, fmt: str =
         return
     if path is None:
         raise ValueError("path is required for file formats")
-    records.write.mode(mode).format(fmt).save(path)
+    records.write.mode("append").format(fmt).save(path)
 
 
 def publish_stream(records: DataFrame, checkpoint: str, bootstrap_servers: str | None = None,

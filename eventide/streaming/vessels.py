@@ -125,14 +125,14 @@ def _clean_sinks(path: str, files_path: str | None, positions_path: str | None):
     from eventide.operators.tracks import export_lines, latest_positions
 
     write_rows = write_batch(path)
+    write_files = write_batch(files_path, "text", ["mmsi"], lineSep="\r\n") if files_path else None
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_rows(batch, batch_id)
-        if files_path is not None:
+        if write_files is not None:
             lines = export_lines(batch).repartitionByRange("mmsi", "seq").sortWithinPartitions("mmsi", "seq")
-            (lines.select("mmsi", "line").write.mode("overwrite").partitionBy("mmsi")
-             .option("lineSep", "\r\n").text(f"{files_path}/batch_id={batch_id}"))
+            write_files(lines.select("mmsi", "line"), batch_id)
         if positions_path is not None:
             upsert_latest(latest_positions(batch), positions_path, ["mmsi"], "seq")
         batch.unpersist()
