@@ -1,7 +1,7 @@
 """Event-time columns: epoch seconds to timestamps, buckets and window ends.
 
 Windows are aligned to the epoch and half-open, [start, end). Window ends are
-reported in epoch milliseconds, as the original jobs did.
+reported in epoch milliseconds.
 """
 
 from __future__ import annotations

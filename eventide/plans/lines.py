@@ -1,6 +1,6 @@
 """Batch jobs over the raw comma-separated behaviour log (`behavior_lines`).
 
-These are the original end-to-end jobs: parse the text, set bad lines aside,
+These are the end-to-end jobs: parse the text, set bad lines aside,
 then count and rank. Each job is a function of (spark, tables_dir).
 """
 

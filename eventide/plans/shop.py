@@ -1,7 +1,7 @@
 """Batch jobs over the typed shop activity log (`user_actions`).
 
 Each public job is a function of (spark, tables_dir) returning a DataFrame;
-keyword parameters default to the constants of the original live jobs: one
+keyword parameters default to the live jobs' settings: one
 hour windows sliding by five minutes, five items per ranking.
 """
 

@@ -1,7 +1,7 @@
 """Batch jobs over ship position reports (`vessel_reports`, `vessel_registry`).
 
 Each job is a function of (spark, tables_dir). The cleaner's defaults are
-those of the original track cleaner: a 12.85 m/s speed gate on a sphere of
+those of the live track cleaner: a 12.85 m/s speed gate on a sphere of
 radius 6,378,137 m, with draught, ETA and destination fields filled forward.
 """
 

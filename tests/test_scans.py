@@ -10,6 +10,7 @@ from eventide.operators.scans import last_non_null, max_before, previous_row
 
 
 def frame(spark, n=400, keys=3, seed=7):
+    """Made-up keyed rows with arrival orders above 2^53 and nulls among the values."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

@@ -16,6 +16,7 @@ def clicks_frame(spark, rows):
 
 
 def test_blacklist_and_cap(spark):
+    # Made-up clicks for the test.
     rows = [(1, 7, "p", "c", DAY + i // 2) for i in range(8)]          # 8 clicks, ties in pairs
     rows += [(1, 7, "p", None, DAY + 86_400 + i) for i in range(3)]    # next day: 3 clicks
     rows += [(2, 7, None, "c", DAY + 5)] * 4                           # exact repeats
@@ -34,7 +35,7 @@ def test_blacklist_and_cap(spark):
 
 def test_fail_streaks_against_brute_force(spark):
     rnd = random.Random(3)
-    rows = []
+    rows = []  # made-up logins from a documentation address range
     for user in range(6):
         t = DAY
         for _ in range(60):
@@ -66,6 +67,7 @@ def order_frame(spark, rows):
 
 
 def test_timeouts_and_reconcile(spark):
+    # Made-up orders, payments and receipts for the test.
     orders = order_frame(spark, [
         (1, "create", "", DAY), (1, "pay", "t1", DAY + 60),
         (2, "create", "", DAY), (2, "PAY", "t2", DAY + 1000),

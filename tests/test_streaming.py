@@ -70,6 +70,7 @@ def test_late_rows_are_reported_with_the_windows_they_missed(spark, scratch):
 
 
 def test_hot_items_stream_ranks_each_window_once(spark, scratch):
+    # Made-up log lines, three per micro-batch at most.
     batches = [[(1, f"1,10,7,pv,{T0}"), (2, f"2,10,7,pv,{T0 + 299}"), (3, f"3,20,8,pv,{T0 + 299}")],
                [(4, f"4,30,8,fav,{T0 + 299}"), (5, f"5,20,8,pv,{T0 + 300}")],
                [(6, f"6,30,8,pv,{T0 + 3600}")],
@@ -85,6 +86,7 @@ def test_hot_items_stream_ranks_each_window_once(spark, scratch):
 
 def test_login_alerts_across_batches(spark, scratch):
     schema = "user_id bigint, ip string, outcome string, epoch_s bigint"
+    # Made-up logins from a documentation address range.
     batches = [[(1, "192.0.2.1", "fail", 10)],
                [(1, "192.0.2.1", "FAIL ", 12), (1, "192.0.2.1", "success", 13), (1, "192.0.2.1", "fail", 14)],
                [(1, "192.0.2.1", "fail", 15), (1, "192.0.2.1", "fail", 15)],
@@ -105,6 +107,7 @@ def test_stream_cleaner_keeps_state_between_batches(spark, scratch):
 
 def test_order_timeouts_and_orphans(spark, scratch):
     schema = "order_id bigint, action string, tx_id string, epoch_s bigint"
+    # Made-up order events.
     batches = [[(1, "create", "", 100), (2, "create", "", 100), (9, "pay", "t9", 150)],
                [(1, "pay", "t1", 200), (3, "create", "", 500)],
                [(2, "PAY", "t2", 1100)],
