@@ -19,6 +19,7 @@ from eventide.session import use_utc
 from eventide.sinks.tables import commit_once, replace_keys, upsert_latest, write_version
 from eventide.sinks.topic import publish, topic_records
 from eventide.sources.behavior_log import split_behavior_lines
+from eventide.sources.text_lines import read_text_lines
 from eventide.sources.vessel_reports import select_reports
 
 
@@ -37,7 +38,7 @@ def read_log_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     if fmt == "parquet":
         return spark.read.parquet(path).select("line_no", "value")
     # Lines end at '\n' only, so a stray carriage return stays in the value and is rejected.
-    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = read_text_lines(spark, path, line_sep="\n")
     return lines.select(F.monotonically_increasing_id().alias("line_no"), "value")
 
 
