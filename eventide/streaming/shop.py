@@ -21,6 +21,7 @@ from eventide.functions.eventtime import event_ts, utc_day, window_end_ms
 from eventide.functions.parsing import normalized_word
 
 DAY_MS = 86_400_000
+EPOCH_ORDINAL = 719_163  # date(1970, 1, 1).toordinal()
 TIMEOUT = GroupStateTimeout.EventTimeTimeout
 
 
@@ -68,8 +69,7 @@ def _blacklist_fn(cap: int):
             yield pd.DataFrame({"user_id": [user_id], "ad_id": [ad_id], "day": [day],
                                 "blocked_at_s": [crossing]})
         state.update((total, reported))
-        day_end_ms = int((pd.Timestamp(day) - pd.Timestamp("1970-01-01")).total_seconds() * 1000) + DAY_MS
-        _set_timeout(state, day_end_ms)
+        _set_timeout(state, (day.toordinal() - EPOCH_ORDINAL + 1) * DAY_MS)
 
     return fn
 
