@@ -176,7 +176,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())})
                 at = to
 
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # files are few and large: a task for each, which adaptive execution must not join
+    return files.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files_digest(docs: DataFrame, vocabulary_file: str) -> DataFrame:
