@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.tables import stored
+from eventide.llm.tables import small_or_shuffled, stored
 from eventide.llm.words import mix, run_codes, slices, word_codes
 
 WORDS = 5
@@ -54,12 +54,16 @@ def labelled(shingles: np.ndarray) -> np.ndarray:
 
 def sketch(items: np.ndarray, sketches: int = SKETCHES, ordered: int = ORDERED) -> np.ndarray:
     """One code for each hash function: the smallest items under it, in text order."""
-    out = np.empty(sketches, np.uint64)
-    for k in range(sketches):
-        ranks = mix(items, 100 + k)
-        least = np.sort(np.argpartition(ranks, ordered - 1)[:ordered]) if len(items) > ordered else np.arange(len(items))
-        out[k] = run_codes(items[least], ordered)[0]
-    return mix(out ^ np.arange(sketches, dtype=np.uint64))
+    turns = mix(np.arange(sketches, dtype=np.uint64), 5) | np.uint64(1)
+    places, at_once = [], max(1, (1 << 20) // len(items))
+    for k in range(0, sketches, at_once):
+        ranks = ((items[None, :] * turns[k:k + at_once, None]) >> np.uint64(32)).astype(np.uint32)
+        least = np.argpartition(ranks, ordered - 1, axis=1)[:, :ordered] if len(items) > ordered else np.argsort(ranks, axis=1)
+        places.append(np.sort(least, axis=1))
+    out = mix(np.arange(sketches, dtype=np.uint64), 6)
+    for place in np.concatenate(places).T:
+        out = mix(out ^ items[place])
+    return out
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -90,34 +94,42 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return shared / (total - shared)
 
 
+def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which texts have words, and the labelled shingles of each of them."""
+    words, offsets = word_codes(texts)
+    rows = np.flatnonzero(np.diff(offsets))
+    return rows, [labelled(run_codes(words[offsets[i]:offsets[i + 1]], WORDS)) for i in rows]
+
+
 def sketched_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """doc_id, a digest of its words, the labelled shingles as bytes, and the sketches. Texts without words are left out."""
+    """doc_id, a digest of its words, and the sketches. Texts without words are left out."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
-            words, offsets = word_codes(part["text"])
-            rows = np.flatnonzero(np.diff(offsets))
-            items = [labelled(run_codes(words[offsets[i]:offsets[i + 1]], WORDS)) for i in rows]
-            data = [x.tobytes() for x in items]
+            rows, items = labelled_shingles(part["text"])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part["doc_id"].take(pa.array(rows)), "digest": pa.array([blake2b(x, digest_size=16).digest() for x in data], pa.binary()),
-                "items": pa.array(data, pa.binary()),
+                "doc_id": part["doc_id"].take(pa.array(rows)), "digest": pa.array([blake2b(x, digest_size=16).digest() for x in items], pa.binary()),
                 "sketches": pa.array([sketch(x).astype(np.int64) for x in items], pa.list_(pa.int64()))})
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        read, "doc_id long, digest binary, items binary, sketches array<long>")
+        read, "doc_id long, digest binary, sketches array<long>")
+
 
+def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose texts (id, text) are at least so similar."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            rows, items = labelled_shingles(part["text"])
+            yield pa.RecordBatch.from_pydict({"id": part["id"].take(pa.array(rows)), "items": pa.array([x.tobytes() for x in items], pa.binary())})
 
-def verified(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts are at least so similar."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = zip(batch["items_a"].to_pylist(), batch["items_b"].to_pylist())
             good = [aligned_similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), similarity) >= similarity for x, y in sides]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    # only texts that stand in a pair travel
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    needed = stored(items.join(wanted, "id", "left_semi"), "paired-texts")
+    # only texts that stand in a pair are read into shingles and travel
+    wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "paired-ids")
+    needed = stored(texts.join(small_or_shuffled(wanted, 500_000), "id", "left_semi").mapInArrow(read, "id long, items binary"), "paired-texts")
     first, second = (needed.select(F.col("id").alias(x), F.col("items").alias(f"items_{x}")) for x in "ab")
     return pairs.join(first, "a").join(second, "b").select("a", "b", "items_a", "items_b").mapInArrow(keep, "a long, b long")
 
@@ -133,12 +145,12 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     read = stored(sketched_texts(docs.where(F.col(doc_id).isNotNull()), doc_id, text), "sketched-texts")
     # texts with the same words: the smallest id stands for all of them
     same = stored(read.groupBy("digest").agg(F.min("doc_id").alias("id")), "same-words")
-    members = read.select("doc_id", "items", "sketches").join(same.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    items = members.select(F.col("doc_id").alias("id"), "items")
+    members = read.select("doc_id", "sketches").join(same.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     buckets = members.select(F.col("doc_id").alias("id"), F.explode("sketches").alias("bucket")).distinct()
     heads = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(buckets.join(heads, "bucket").select("bucket", "id", "head"), "shared-buckets")
-    first = stored(verified(shared.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), items, similarity), "near-links")
+    first = stored(verified(shared.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), texts, similarity), "near-links")
     labels = stored(connected_components(first), "near-groups")
     # buckets that hold several components still: compare across components, and only across
     placed = shared.select("bucket", "id").join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
@@ -152,7 +164,7 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     pairs = (across.join(left, ["bucket", "component"]).join(right, ["bucket", "other"])
              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     pairs = stored(pairs.join(shared.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), ["a", "b"], "left_anti"), "open-pairs")
-    more = stored(verified(pairs, items, similarity), "near-links")
+    more = stored(verified(pairs, texts, similarity), "near-links")
     labels = connected_components(first.union(more)) if not more.isEmpty() else labels
     labels = stored(labels, "near-groups")
     found = (read.select("doc_id", "digest").join(same, "digest").join(labels, "id", "left")
