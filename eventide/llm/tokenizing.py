@@ -33,6 +33,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.line = self.tokenizer.token_to_id("Ċ")
+        self.marks = {c: self.tokenizer.token_to_id(c) for c in ".,;:!?"}
         self.known: dict[str, int] = {}
         self.ids, self.bounds, self.seen = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int32)
 
@@ -57,23 +58,30 @@ class TextEncoder:
             self.ids, sizes = self.gather(keep)
             self.bounds, self.seen = np.concatenate([[0], np.cumsum(sizes)]), np.ones(len(keep), np.int32)
         at = np.fromiter((self.known.get(p, -1) for p in pieces), np.int64, len(pieces))
-        missing = np.flatnonzero(at < 0)
-        if len(missing):
-            plain = np.fromiter((PLAIN.fullmatch(pieces[i]) is not None for i in missing.tolist()), bool, len(missing))
-            missing = np.concatenate([missing[plain], missing[~plain]])
-            new = [pieces[i] for i in missing.tolist()]
-            ids, sizes = self.encoded(new[:np.count_nonzero(plain)])
-            others = self.whole(new[len(sizes):])
-            ids = np.concatenate([ids, *[np.array(x, np.uint32) for x in others]])
-            sizes = np.concatenate([sizes, np.array([len(x) for x in others], np.int64)])
-            at[missing] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(new, at[missing].tolist()))
-            self.ids = np.concatenate([self.ids, ids])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-            self.seen = np.concatenate([self.seen, np.zeros(len(new), np.int32)])
+        missing = [pieces[i] for i in np.flatnonzero(at < 0).tolist()]
+        if missing:
+            # a mark after a letter or digit is a token of its own, so "word," needs only the ids of "word"
+            marked = [p for p in missing if p[-1:] in self.marks and p[-2:-1].isalnum()]
+            own = [p for p in missing if not (p[-1:] in self.marks and p[-2:-1].isalnum())]
+            new = [p for p in dict.fromkeys([*own, *(p[:-1] for p in marked)]) if p not in self.known]
+            plain = [p for p in new if PLAIN.fullmatch(p)]
+            others = [p for p in new if not PLAIN.fullmatch(p)] if len(plain) < len(new) else []
+            self.add(plain, *self.encoded(plain))
+            found = self.whole(others)
+            self.add(others, np.array([x for ids in found for x in ids], np.uint32), np.array([len(ids) for ids in found], np.int64))
+            ids, sizes = self.gather(np.array([self.known[p[:-1]] for p in marked], np.int64))
+            self.add(marked, np.insert(ids, np.cumsum(sizes), [self.marks[p[-1]] for p in marked]), sizes + 1)
+            at[at < 0] = [self.known[p] for p in missing]
         self.seen[at] += 1
         return at
 
+    def add(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        if pieces:
+            self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+            self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+            self.seen = np.concatenate([self.seen, np.zeros(len(pieces), np.int32)])
+
     def gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of remembered pieces in the given order, and the number of ids of each."""
         first, sizes = self.bounds[at], self.bounds[at + 1] - self.bounds[at]

@@ -28,24 +28,32 @@ GROUP_PIECES = 50_000
 
 
 def place(needs: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bin and position within the bin of each row of `needs`; no row may exceed `limits`."""
-    kinds, kind = np.unique(needs, axis=0, return_inverse=True)
-    members = np.argsort(kind.reshape(-1), kind="stable")
-    left = np.bincount(kind.reshape(-1), minlength=len(kinds))
-    taken = np.concatenate([[0], np.cumsum(left)[:-1]])
-    share = kinds / limits
-    bins, positions = np.zeros(len(needs), np.int64), np.zeros(len(needs), np.int64)
-    room, number, position = limits.astype(np.int64), 0, 0
-    for _ in range(len(needs)):
-        fits = (kinds <= room).all(1) & (left > 0)
-        if not fits.any():
-            room, number, position = limits.astype(np.int64), number + 1, 0
-            fits = left > 0
-        best = int(np.argmax(np.where(fits, share @ (room / limits), -1.0)))
+    """Bin and position within the bin of each row of `needs`; no row may exceed `limits`.
+
+    Every piece needs something of the first column, so a piece that takes all
+    of it has a bin to itself.
+    """
+    bins, positions = np.arange(len(needs)), np.zeros(len(needs), np.int64)
+    rest = np.flatnonzero(needs[:, 0] < limits[0])
+    number, position = len(needs), 0
+    kinds, kind, left = np.unique(needs[rest], axis=0, return_inverse=True, return_counts=True)
+    members = rest[np.argsort(kind.reshape(-1), kind="stable")].tolist()
+    taken = (np.cumsum(left) - left).tolist()
+    columns = np.ascontiguousarray(kinds.T)
+    shares = columns / limits[:, None]
+    room = full = limits.tolist()
+    for _ in range(len(rest)):
+        fits = left > 0
+        for column, space in zip(columns, room):
+            fits &= column <= space
+        best = int(np.argmax(fits * (np.array([r / m for r, m in zip(room, full)]) @ shares + 1e-9)))
+        if not fits[best]:
+            number, position, room = number + 1, 0, full
+            best = int(np.argmax((left > 0) * shares.sum(0)))
         row = members[taken[best]]
         taken[best] += 1
         left[best] -= 1
-        room = room - kinds[best]
+        room = [r - int(c) for r, c in zip(room, kinds[best])]
         bins[row], positions[row] = number, position
         position += 1
     return bins, positions
@@ -56,12 +64,12 @@ def pack_pieces(pieces: DataFrame, limits: Mapping[str, int], *, tokens: str = "
 
     `limits` names integer columns of `pieces` and the most that a sequence may
     hold of each; `tokens` is one of them. Name a column of ones to limit the
-    number of segments. A piece that exceeds a limit by itself is an error of
-    the caller and raises one. Equal pieces may change places; empty input
+    number of segments. Every piece has a token at least; one that exceeds a
+    limit by itself raises an error. Equal pieces may change places; empty input
     gives an empty result.
     """
-    names, most = list(limits), np.array(list(limits.values()), np.int64)
-    at = names.index(tokens)
+    names = [tokens, *(c for c in limits if c != tokens)]
+    most = np.array([limits[c] for c in names], np.int64)
     # the dealing must not change when a lost task is repeated, so the numbered rows are stored first
     numbered = stored(pieces.withColumn("__row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-numbered.count() // GROUP_PIECES))
@@ -74,7 +82,7 @@ def pack_pieces(pieces: DataFrame, limits: Mapping[str, int], *, tokens: str = "
         number, position = place(needs, most)
         rows["sequence_id"] = rows["__group"].to_numpy(np.int64) * (1 << 32) + number
         order = np.lexsort((position, number))
-        before = np.cumsum(needs[order, at]) - needs[order, at]
+        before = np.cumsum(needs[order, 0]) - needs[order, 0]
         first = np.r_[True, np.diff(number[order]) > 0]
         offset = np.empty(len(rows), np.int64)
         offset[order] = before - np.maximum.accumulate(np.where(first, before, 0))
@@ -95,7 +103,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, longest: int, *, end: in
         coder = encoder(vocabulary_file)
         for part in (p for b in batches for p in slices(b, "text")):
             ids, bounds = coder.encode(part["text"], end)
-            ids, sizes = ids.astype("<u4"), np.diff(bounds)
+            ids, sizes = ids.astype("<u4", copy=False), np.diff(bounds)
             counts = -(-sizes // longest)
             doc = np.repeat(np.arange(len(sizes)), counts)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)) * longest
