@@ -7,10 +7,10 @@ order. Two texts fall into one bucket if such a sketch is the same: shared
 content in another order does not collide.
 
 Copies are handled once: texts with the same words are one member. In each
-bucket all members are compared with the smallest one. Buckets whose members
-are then all connected are done, however large. In the others, only members
-of different components are compared, so no link is lost and no group is
-expanded into all its pairs.
+bucket all members are compared with one of them, and those not connected yet
+with a second and a third. Buckets whose members are then all connected are
+done, however large. In the others, only members of different components are
+compared, so no link is lost and no group is expanded into all its pairs.
 
 The similarity of two texts is that of their shingles in an alignment: shared
 shingles in the same order, over all shingles of both. An alignment that
@@ -39,6 +39,8 @@ SIMILARITY = 0.8
 #: have only one passage in common hardly ever share one.
 SKETCHES = 24
 ORDERED = 5
+#: Members of each bucket that meet all others before the rest is compared pair by pair.
+STARS = 3
 
 
 def labelled(shingles: np.ndarray) -> np.ndarray:
@@ -148,25 +150,29 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     members = read.select("doc_id", "sketches").join(same.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     buckets = members.select(F.col("doc_id").alias("id"), F.explode("sketches").alias("bucket")).distinct()
-    heads = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(buckets.join(heads, "bucket").select("bucket", "id", "head"), "shared-buckets")
-    first = stored(verified(shared.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), texts, similarity), "near-links")
-    labels = stored(connected_components(first), "near-groups")
-    # buckets that hold several components still: compare across components, and only across
-    placed = shared.select("bucket", "id").join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = parts.groupBy("bucket").count().where("count > 1").select("bucket")
-    open_buckets = stored(placed.join(mixed, "bucket", "left_semi"), "open-buckets")
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(buckets.join(sizes, "bucket").select("bucket", "id"), "shared-buckets")
+    links, open_buckets = None, shared.withColumn("component", F.col("id"))
+    for turn in range(STARS):
+        # another member of each bucket meets all those that are not connected with it yet
+        order = F.struct(F.xxhash64("bucket", "id", F.lit(turn)), "id", "component")
+        heads = open_buckets.groupBy("bucket").agg(F.min(order).alias("h")).select("bucket", F.col("h.id").alias("head"), F.col("h.component").alias("of"))
+        pairs = open_buckets.join(heads, "bucket").where("component != of").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
+        found = stored(verified(stored(pairs.distinct(), "head-pairs"), texts, similarity), "near-links")
+        links = found if links is None else links.union(found)
+        labels = stored(connected_components(links), "near-groups")
+        placed = shared.join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
+        open_buckets = stored(placed.join(mixed, "bucket", "left_semi"), "open-buckets")
+    # what is not connected even so is compared across components, and only across
     groups = open_buckets.select("bucket", "component").distinct()
     across = groups.join(groups.withColumnRenamed("component", "other"), "bucket").where("component < other")
     left = open_buckets.select("bucket", "component", F.col("id").alias("x"))
     right = open_buckets.select("bucket", F.col("component").alias("other"), F.col("id").alias("y"))
     pairs = (across.join(left, ["bucket", "component"]).join(right, ["bucket", "other"])
              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    pairs = stored(pairs.join(shared.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), ["a", "b"], "left_anti"), "open-pairs")
-    more = stored(verified(pairs, texts, similarity), "near-links")
-    labels = connected_components(first.union(more)) if not more.isEmpty() else labels
-    labels = stored(labels, "near-groups")
+    more = stored(verified(stored(pairs, "open-pairs"), texts, similarity), "near-links")
+    labels = stored(connected_components(links.union(more)), "near-groups")
     found = (read.select("doc_id", "digest").join(same, "digest").join(labels, "id", "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("found")))
     ids = docs.select(F.col(doc_id).cast("long").alias("doc_id")).where("doc_id is not null").distinct()
