@@ -11,6 +11,8 @@ values and their number of draws are the only thing joined back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,19 @@ SYLLABLES = ["ba", "be", "bo", "da", "de", "do", "fa", "fe", "ga", "ka", "ke", "
 #: Letters of other scripts for the Latin ones of a drawn name.
 LATIN, CYRILLIC, GREEK = "abdefgiklmnoprstvu", "абдефгиклмнопрствю", "αβδεφγικλμνοπρστβυ"
 
+#: What every mention has; texts without it, nearly all, are not searched any further.
+HINT = rf"[@0-9]|\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b|secret|password|token"
+
+
+def mentions_in(text: Column) -> Column:
+    """All mentions of personal data, in order; null where the text shows no hint of any."""
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
 
 def kind_of(mention: Column) -> Column:
     found = F.lit("name")
@@ -51,7 +66,10 @@ def digits(text: Column) -> Column:
 
 def units_of(mention: Column) -> Column:
     """The values of a mention that get surrogates: (kind, value) without punctuation and case where they carry nothing."""
-    kind = kind_of(mention)
+    return bound(kind_of(mention), lambda kind: units_of_kind(mention, kind))
+
+
+def units_of_kind(mention: Column, kind: Column) -> Column:
     one = lambda value: F.array(F.struct(kind.alias("kind"), value.alias("value")))
     gender = F.when(mention.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "f").otherwise("m")
     names = F.split(F.regexp_replace(mention, r"^\S+ ", ""), " ")
@@ -97,14 +115,17 @@ def drawn_name(kind: Column, value: Column, stream: Column, draw: Column) -> Col
 
 def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
     """The value that stands for `value` at this draw."""
-    stream = F.sha2(F.concat_ws("|", F.lit(key), kind, value, draw.cast("string")), 256)
+    return bound(F.sha2(F.concat_ws("|", F.lit(key), kind, value, draw.cast("string")), 256), lambda stream: stand_in(kind, value, draw, stream))
+
+
+def stand_in(kind: Column, value: Column, draw: Column, stream: Column) -> Column:
     kept = F.when(kind == "phone", F.when(value.startswith("1"), 1).otherwise(2)).when(kind == "key", 4).when(kind == "card", 1).otherwise(0)
     tail = F.substring(value, kept + 1, F.length(value))
     hexadecimal = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
     number = F.concat(F.substring(value, F.lit(1), kept), scrambled(tail, stream))
     host = F.regexp_extract(value, r"^(.*)(\.[a-z]+)$", 1)
     return (F.when(kind == "email", F.concat(scrambled(host, stream), F.regexp_extract(value, r"(\.[a-z]+)$", 1)))
-            .when(kind == "card", with_check_digit(number)).when(kind.isin("phone", "key"), number)
+            .when(kind == "card", bound(number, with_check_digit)).when(kind.isin("phone", "key"), number)
             .when(kind == "ip", F.concat_ws(".", *[(byte_at(stream, i) % 254 + 1).cast("string") for i in range(4)]))
             .when(kind == "secret", scrambled(value, stream, hexadecimal))
             .otherwise(drawn_name(kind, value, stream, draw)))
@@ -112,13 +133,15 @@ def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
 
 def rendered(mention: Column, draws: Column | None, key: str) -> Column:
     """The mention with its surrogates, in its own punctuation and case."""
-    def stand_in(unit: Column) -> Column:
+    def new(unit: Column) -> Column:
         draw = F.lit(0) if draws is None else F.coalesce(F.element_at(draws, F.concat_ws("|", unit["kind"], unit["value"])), F.lit(0))
-        return surrogate(unit["kind"], unit["value"], draw, key)
+        return F.struct(unit["kind"].alias("kind"), surrogate(unit["kind"], unit["value"], draw, key).alias("value"))
+
+    return bound(F.transform(units_of(mention), new), lambda units: written_like(mention, units))
+
 
-    units = units_of(mention)
-    new, kind = F.transform(units, stand_in), units[0]["kind"]
-    first = new[0]
+def written_like(mention: Column, units: Column) -> Column:
+    kind, first, new = units[0]["kind"], units[0]["value"], units["value"]
     refilled = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")),
                            lambda s, c: F.when(c.between("0", "9"), F.struct(F.concat(s["text"], F.substring(first, s["next"], F.lit(1))).alias("text"),
                                                                              (s["next"] + 1).alias("next")))
@@ -154,8 +177,7 @@ def replace_personal_data(docs: DataFrame, key: str, *, text: str = "text", coun
     are. A column of the input named like `count` is replaced.
     """
     docs = docs.drop(count)
-    mentions = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
-    found = docs.select(F.xxhash64(text).alias("of"), F.explode(mentions).alias("mention"))
+    found = docs.select(F.xxhash64(text).alias("of"), F.explode(mentions_in(F.col(text))).alias("mention"))
     units = stored(found.select("of", F.explode(units_of(F.col("mention"))).alias("unit")).select("of", "unit.*").distinct(), "personal-data")
     redrawn = settled_draws(units, key).where("draw > 0")
     draws = None
@@ -167,10 +189,10 @@ def replace_personal_data(docs: DataFrame, key: str, *, text: str = "text", coun
             F.map_from_entries(F.collect_list(F.struct(unit, "draw"))).alias("draws")), "redrawn-surrogates")
         rows = rows.join(small_or_shuffled(by_text), F.xxhash64("__text") == F.col("of"), "left")
         draws = F.coalesce("draws", F.create_map().cast("map<string,int>"))
-    parts = rows.withColumn("__found", F.regexp_extract_all("__text", F.lit(ANY), F.lit(0)))
+    parts = rows.withColumn("__found", mentions_in(F.col("__text")))
     between = F.split("__text", ANY, -1)
     rebuilt = F.array_join(F.zip_with(between, "__found", lambda plain, mention: F.concat(
         F.coalesce(plain, F.lit("")), F.coalesce(rendered(mention, draws, key), F.lit("")))), "")
     new = F.when(F.size("__found") > 0, rebuilt).otherwise(F.col("__text"))
-    out = parts.select("__row", new.alias("__new"), F.greatest(F.size("__found"), F.lit(0)).alias("__n"))
+    out = parts.select("__row", new.alias("__new"), F.greatest(F.coalesce(F.size("__found"), F.lit(0)), F.lit(0)).alias("__n"))
     return out.select(*[(F.col("__new") if c == text else F.col("__row")[c]).alias(c) for c in docs.columns], F.col("__n").alias(count))
