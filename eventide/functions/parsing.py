@@ -57,4 +57,4 @@ def report_time(c: str | Column) -> Column:
 
 def normalized_word(c: str | Column) -> Column:
     """Trimmed, lower-cased text, for labels fed in mixed case and spacing."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))

@@ -73,8 +73,7 @@ def _gate_chunk(max_speed: float, radius: float):
 
 
 def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
-               radius_m: float = HAVERSINE_RADIUS_M, chunk_size: int = DEFAULT_CHUNK,
-               max_rounds: int = 64) -> DataFrame:
+               radius_m: float = HAVERSINE_RADIUS_M, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Reports that pass the gate: mmsi, seq.
 
     points: mmsi, seq (unique), t_ms (epoch ms), lon, lat (degrees), and
@@ -112,7 +111,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
 
     decisions = decide(incoming).join(cand.select("mmsi", "seq", "chunk"), ["mmsi", "seq"]).persist()
     held.append(decisions)
-    for _ in range(max_rounds):
+    while True:  # every round settles at least the first wrong chunk of each vessel
         # The anchor each chunk hands on: its last passing row, else the one it got.
         passed = cand.join(decisions.filter("passed").select("mmsi", "seq"), ["mmsi", "seq"])
         last_pass = passed.groupBy("mmsi", "chunk").agg(F.max_by(anchor_struct, F.col("seq")).alias("p"))
@@ -132,8 +131,6 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
                      .unionByName(redo).checkpoint())
         incoming = (incoming.join(wrong.select("mmsi", "chunk"), ["mmsi", "chunk"], "left_anti")
                     .unionByName(wrong).checkpoint())
-    else:
-        raise RuntimeError("speed gate did not settle; raise max_rounds")
     # Keep only the (small) passing set, reliably, and release the working data.
     passed = decisions.filter("passed").select("mmsi", "seq").checkpoint()
     for df in held:

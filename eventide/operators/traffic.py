@@ -65,13 +65,12 @@ def hourly_distinct_users(views: DataFrame, user_col: str = "user_id", time_col:
 
 def hourly_distinct_users_sketch(views: DataFrame, user_col: str = "user_id",
                                  time_col: str = "epoch_s", size_s: int = 3600,
-                                 lg_config_k: int = 12) -> DataFrame:
-    """Approximate distinct users per hour from a fixed-size HLL sketch per hour.
+                                 rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct users per hour in a fixed-size sketch per hour.
 
-    With lg_config_k = 12 the sketch holds 4,096 registers (a few KB) and the
-    relative standard error is about 1.6%; small hours are counted exactly.
-    Sketches merge, so hourly sketches can also be rolled up into days.
+    The estimate depends only on the set of users: repeated rows, another order
+    or another partitioning do not change it.
     """
     return (views.groupBy(tumbling_end_ms(time_col, size_s).alias("window_end_ms"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(user_col), lg_config_k))
-                 .cast("bigint").alias("visitors")))
+            .agg(F.approx_count_distinct(F.col(user_col), rsd).alias("visitors")))
+

@@ -96,8 +96,10 @@ def run_track_cleaner_job(spark: SparkSession, reports_path: str, out_dir: str)
     """
     use_utc(spark)
     reports = select_reports(_read(spark, reports_path))
-    stats = reports.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-    run_id = f"{stats[0]}-{stats[1]}-{stats[2]}"
+    # the same rows in any order give the same id, other rows another one
+    content = F.sum(F.xxhash64(*reports.columns).cast("decimal(20,0)"))
+    stats = reports.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1)), content).first()
+    run_id = f"{stats[0]}-{stats[1]}-{stats[2]}-{int(stats[3] or 0) % 2**64:x}"
     filled = cleaning.fill_fields(reports).persist()
     unfillable = filled.filter(~F.col("kept")).select("seq", "mmsi", F.lit("unfillable").alias("reason"))
     checked = cleaning.report_rejects(filled.filter("kept").drop("kept"))
@@ -113,12 +115,11 @@ def run_track_cleaner_job(spark: SparkSession, reports_path: str, out_dir: str)
 def write_track_files(accepted: DataFrame, folder: str, input_id: str) -> bool:
     """Per-vessel text files of export lines, in seq order, CRLF line ends.
 
-    Rows are range-partitioned by (mmsi, seq), so a very busy vessel is
-    written by several tasks as consecutive part files (in name order)
-    rather than by one. Returns False when this input was already written.
+    One task writes each vessel, as one file; its rows are sorted on disk, not
+    in memory. Returns False when this input was already written.
     """
     lines = (tracks.export_lines(accepted)
-             .repartitionByRange("mmsi", "seq").sortWithinPartitions("mmsi", "seq"))
+             .repartition("mmsi").sortWithinPartitions("mmsi", "seq"))
     return commit_once(lines.select("mmsi", "line"), f"{folder}/input={input_id}", "text", ["mmsi"],
                        lineSep="\r\n", encoding="UTF-8")
 

@@ -117,10 +117,9 @@ def unique_visitors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_distinct_users(_actions(spark, tables_dir).filter(is_page_view()))
 
 
-def unique_visitors_hourly_approx(spark: SparkSession, tables_dir: str, lg_config_k: int = 12) -> DataFrame:
+def unique_visitors_hourly_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct viewing users per hour from a fixed-size sketch per hour."""
-    return hourly_distinct_users_sketch(_actions(spark, tables_dir).filter(is_page_view()),
-                                        lg_config_k=lg_config_k)
+    return hourly_distinct_users_sketch(_actions(spark, tables_dir).filter(is_page_view()))
 
 
 def hot_categories_topn(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each keeps a small state per key with `applyInPandasWithState` and drops it
 with an event-time timeout once the key can no longer change the result.
-Inputs arrive in event-time order (watermark delay 0 by default), so a
+Inputs arrive in event-time order (watermark delay one second, so that rows of
+one second may come in several micro-batches), so a
 timeout firing means event time has passed the point in question.
 """
 
@@ -74,7 +75,7 @@ def _blacklist_fn(cap: int):
     return fn
 
 
-def click_blacklist_stream(clicks: DataFrame, cap: int = 100, delay: str = "0 seconds") -> DataFrame:
+def click_blacklist_stream(clicks: DataFrame, cap: int = 100, delay: str = "1 second") -> DataFrame:
     """Each (user_id, ad_id, UTC day) once, when its clicks first exceed cap.
 
     blocked_at_s is the time of click cap + 1. State per pair and day is a
@@ -103,13 +104,16 @@ def _login_fn(max_gap_s: int):
         for t, o in zip(rows["epoch_s"].to_numpy(dtype="int64"), rows["o"].to_numpy()):
             t = int(t)
             if o == "success":
-                last_success = t if last_success is None else max(last_success, t)
+                if last_fail is not None and t > last_fail and last_success is None:
+                    last_success = t  # the first success after the latest failure
                 continue
             broken = (last_fail is None or t - last_fail > max_gap_s
-                      or (last_success is not None and last_fail < last_success < t))
+                      or (last_success is not None and last_success < t))
             if broken:
                 start_s, fails = t, 0
             fails += 1
+            if last_fail is None or t > last_fail:
+                last_success = None
             last_fail = t
             if fails == 2:
                 alerts.append((user_id, start_s, t))
@@ -124,7 +128,7 @@ def _login_fn(max_gap_s: int):
     return fn
 
 
-def login_alert_stream(logins: DataFrame, max_gap_s: int = 2, delay: str = "0 seconds") -> DataFrame:
+def login_alert_stream(logins: DataFrame, max_gap_s: int = 2, delay: str = "1 second") -> DataFrame:
     """One alert per failure streak, when its second failure arrives.
 
     State per user is the open streak; it is dropped once event time passes
@@ -198,7 +202,7 @@ def _order_fn(timeout_s: int, orphan_wait_s: int, retention_s: int):
 
 
 def order_timeout_stream(orders: DataFrame, timeout_s: int = 900, orphan_wait_s: int = 900,
-                         retention_s: int = 86_400, delay: str = "0 seconds") -> DataFrame:
+                         retention_s: int = 86_400, delay: str = "1 second") -> DataFrame:
     """Alerts for orders unpaid timeout_s after creation, and orphan payments.
 
     Output kind 'alert' (order_id, created_s, alert_s = created_s + timeout_s)
@@ -255,7 +259,7 @@ def _match_fn(max_gap_s: int, retention_s: int):
 
 
 def receipt_match_stream(orders: DataFrame, receipts: DataFrame, max_gap_s: int = 1800,
-                         retention_s: int = 86_400, delay: str = "0 seconds") -> DataFrame:
+                         retention_s: int = 86_400, delay: str = "1 second") -> DataFrame:
     """Match payments and receipts by tx_id as both streams arrive.
 
     A tx_id is reported 'matched' or 'too_far' as soon as both sides are
