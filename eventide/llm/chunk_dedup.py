@@ -125,7 +125,7 @@ def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
 
 def without_repeats(docs: DataFrame, passages: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with all but the first occurrence of each repeated passage cut out; columns as they were."""
-    spans = inner_name(docs, "spans")
+    spans, names = inner_name(docs, "spans"), docs.columns
     cuts = passages.where("not kept").groupBy(F.col("doc_id").alias("__of")).agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias(spans))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +137,7 @@ def without_repeats(docs: DataFrame, passages: DataFrame, *, doc_id: str = "doc_
                     parts.append(data[at:span["start"]])
                     at = span["start"] + span["length"]
                 new.append(body if not gone else b"".join([*parts, data[at:]]).decode(errors="ignore"))
-            columns = [pa.array(new, pa.string()) if c == text else batch[c] for c in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            columns = [pa.array(new, pa.string()) if c == text else batch[c] for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.join(cuts, F.col(doc_id) == F.col("__of"), "left").drop("__of").mapInArrow(cut, docs.schema)
