@@ -7,10 +7,12 @@ order. Two texts fall into one bucket if such a sketch is the same: shared
 content in another order does not collide.
 
 Copies are handled once: texts with the same words are one member. In each
-bucket all members are compared with one of them, and those not connected yet
-with a second and a third. Buckets whose members are then all connected are
-done, however large. In the others, only members of different components are
-compared, so no link is lost and no group is expanded into all its pairs.
+bucket all members are compared with the one that shares most buckets with
+others, the likely original of a family of copies. Buckets whose members are
+then all connected are done, however large. In the others, members of different
+components are compared if they can be similar at all: what a text shares with
+nobody, or with two others at most, bounds its similarity to the rest. So no
+link is lost and no group is expanded into all its pairs.
 
 The similarity of two texts is that of their shingles in an alignment: shared
 shingles in the same order, over all shingles of both. An alignment that
@@ -39,8 +41,6 @@ SIMILARITY = 0.8
 #: have only one passage in common hardly ever share one.
 SKETCHES = 24
 ORDERED = 5
-#: Members of each bucket that meet all others before the rest is compared pair by pair.
-STARS = 3
 
 
 def labelled(shingles: np.ndarray) -> np.ndarray:
@@ -104,16 +104,17 @@ def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def sketched_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """doc_id, a digest of its words, and the sketches. Texts without words are left out."""
+    """doc_id, a digest of its words, the number of shingles, and the sketches. Texts without words are left out."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
             rows, items = labelled_shingles(part["text"])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part["doc_id"].take(pa.array(rows)), "digest": pa.array([blake2b(x, digest_size=16).digest() for x in items], pa.binary()),
+                "shingles": pa.array([len(x) for x in items], pa.int64()),
                 "sketches": pa.array([sketch(x).astype(np.int64) for x in items], pa.list_(pa.int64()))})
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        read, "doc_id long, digest binary, sketches array<long>")
+        read, "doc_id long, digest binary, shingles long, sketches array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -136,6 +137,54 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return pairs.join(first, "a").join(second, "b").select("a", "b", "items_a", "items_b").mapInArrow(keep, "a long, b long")
 
 
+def rare_shingles(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b, c, n): n shingles occur in the texts of exactly these ids, of which two or all three may be the same."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            rows, items = labelled_shingles(part["text"])
+            if len(rows):
+                yield pa.RecordBatch.from_pydict({"id": part["id"].take(pa.array(np.repeat(rows, [len(x) for x in items]))),
+                                                  "shingle": np.concatenate(items).view(np.int64)})
+
+    found = texts.join(small_or_shuffled(ids, 500_000), "id", "left_semi").mapInArrow(read, "id long, shingle long")
+    # the smallest, the largest and the exclusive or of all tell three ids without collecting any
+    holders = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("k"), F.min("id").alias("a"), F.max("id").alias("b"), F.bit_xor("id").alias("x"))
+    third = F.when(F.col("k") == 3, F.col("x").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("b"))).otherwise(F.col("a"))
+    return holders.where("k <= 3").select("a", "b", third.alias("c")).groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("n"))
+
+
+def possible_pairs(open_buckets: DataFrame, lengths: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar, from buckets (bucket, id, component).
+
+    Two texts share at most the rare shingles that name them both, and as many
+    others as the one with fewer has. `lengths` holds (id, shingles), with null
+    for an id of several texts, which is never ruled out.
+    """
+    share = similarity / (1 + similarity)  # of the shingles of both sides, what a link shares at least
+    ids = stored(open_buckets.select("id", "component").distinct(), "open-ids")
+    rare = stored(rare_shingles(ids.select("id"), texts), "rare-shingles")
+    each = rare.select(F.explode(F.array_distinct(F.array("a", "b", "c"))).alias("id"), "n").groupBy("id").agg(F.sum("n").alias("rare"))
+    members = stored(ids.join(lengths, "id").join(each, "id", "left").select(
+        "id", "component", "shingles", (F.col("shingles") - F.coalesce("rare", F.lit(0))).alias("common")), "open-members")
+    one, other = (members.select(*[F.col(c).alias(f"{c}_{x}") for c in members.columns]) for x in "ab")
+    enough = lambda shared: F.coalesce(shared >= share * (F.col("shingles_a") + F.col("shingles_b")) - 1e-6, F.lit(True))
+    common = F.when(F.col("common_a").isNotNull() & F.col("common_b").isNotNull(), F.least("common_a", "common_b"))
+    pair = lambda x, y: F.struct(F.least(x, y).alias("id_a"), F.greatest(x, y).alias("id_b"))
+    by_rare = (rare.where("a != b").select(F.explode(F.array_distinct(F.array(pair("a", "b"), pair("a", "c"), pair("b", "c")))).alias("p"), "n")
+               .select("p.*", "n").where("id_a != id_b").groupBy("id_a", "id_b").agg(F.sum("n").alias("both"))
+               .join(one, "id_a").join(other, "id_b").where((F.col("component_a") != F.col("component_b")) & enough(common + F.col("both"))))
+    # members too far from even the shortest text of their bucket leave it before pairs are made
+    placed = open_buckets.select("bucket", "id").join(members, "id")
+    shortest = placed.groupBy("bucket").agg(F.min(F.coalesce("shingles", F.lit(0))).alias("shortest"))
+    least = share * (F.col("shingles") + F.greatest(F.col("shortest"), similarity * F.col("shingles"))) - 1e-6
+    near = placed.join(shortest, "bucket").where(F.coalesce(F.col("common") >= least, F.lit(True))).drop("shortest")
+    mixed = near.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
+    near = stored(near.join(mixed, "bucket", "left_semi"), "open-buckets")
+    one, other = (near.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in members.columns]) for x in "ab")
+    by_bucket = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("component_a") < F.col("component_b")) & enough(common))
+    return by_rare.select("id_a", "id_b").union(by_bucket.select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"))).distinct().toDF("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, keep_id (smallest id of its group), kept.
 
@@ -151,27 +200,19 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     buckets = members.select(F.col("doc_id").alias("id"), F.explode("sketches").alias("bucket")).distinct()
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(buckets.join(sizes, "bucket").select("bucket", "id"), "shared-buckets")
-    links, open_buckets = None, shared.withColumn("component", F.col("id"))
-    for turn in range(STARS):
-        # another member of each bucket meets all those that are not connected with it yet
-        order = F.struct(F.xxhash64("bucket", "id", F.lit(turn)), "id", "component")
-        heads = open_buckets.groupBy("bucket").agg(F.min(order).alias("h")).select("bucket", F.col("h.id").alias("head"), F.col("h.component").alias("of"))
-        pairs = open_buckets.join(heads, "bucket").where("component != of").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
-        found = stored(verified(stored(pairs.distinct(), "head-pairs"), texts, similarity), "near-links")
-        links = found if links is None else links.union(found)
-        labels = stored(connected_components(links), "near-groups")
-        placed = shared.join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
-        open_buckets = stored(placed.join(mixed, "bucket", "left_semi"), "open-buckets")
-    # what is not connected even so is compared across components, and only across
-    groups = open_buckets.select("bucket", "component").distinct()
-    across = groups.join(groups.withColumnRenamed("component", "other"), "bucket").where("component < other")
-    left = open_buckets.select("bucket", "component", F.col("id").alias("x"))
-    right = open_buckets.select("bucket", F.col("component").alias("other"), F.col("id").alias("y"))
-    pairs = (across.join(left, ["bucket", "component"]).join(right, ["bucket", "other"])
-             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    more = stored(verified(stored(pairs, "open-pairs"), texts, similarity), "near-links")
+    shared = stored(buckets.join(sizes, "bucket").select("bucket", "id", "n"), "shared-buckets")
+    # the member of each bucket that meets the others most often is compared with all of them
+    met = shared.groupBy("id").agg((-F.sum("n")).alias("met"))
+    heads = shared.join(met, "id").groupBy("bucket").agg(F.min(F.struct("met", "id")).alias("h")).select("bucket", F.col("h.id").alias("head"))
+    pairs = shared.join(heads, "bucket").where("id != head").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
+    links = stored(verified(stored(pairs.distinct(), "head-pairs"), texts, similarity), "near-links")
+    labels = stored(connected_components(links), "near-groups")
+    placed = shared.join(labels, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
+    open_buckets = stored(placed.join(mixed, "bucket", "left_semi"), "open-buckets")
+    lengths = read.groupBy(F.col("doc_id").alias("id")).agg(F.when(F.count(F.lit(1)) == 1, F.min("shingles")).alias("shingles"))
+    pairs = stored(possible_pairs(open_buckets, lengths, texts, similarity), "open-pairs")
+    more = stored(verified(pairs, texts, similarity), "near-links")
     labels = stored(connected_components(links.union(more)), "near-groups")
     found = (read.select("doc_id", "digest").join(same, "digest").join(labels, "id", "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("found")))
