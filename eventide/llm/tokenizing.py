@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces remembered between batches. When they are too many, those seen once are forgotten.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Whitespace at the beginning or end of a piece, or nothing at all.
 SPACE = r"[\s\pZ\x{1c}-\x{1f}\x{85}]"
 
@@ -32,6 +32,7 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.model._resize_cache(0)  # it meets each piece once, as repeats are remembered here
         self.line = self.tokenizer.token_to_id("Ċ")
         self.known: dict[str, int] = {}
         self.ids, self.bounds, self.seen = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int32)
