@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.eventtime import utc_day
@@ -29,44 +30,57 @@ def _with_day(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("day", utc_day("epoch_s"))
 
 
+def _crossings(days: DataFrame, cap: int) -> DataFrame:
+    """Pairs and days with more than cap clicks: clicks, cut_s and room.
+
+    cut_s is the second of click number cap + 1, and room is how many clicks of
+    that second still fit under the cap. Clicks are counted per second first, so
+    a pair and day brings at most 86,400 rows to its window, whatever the cap.
+    """
+    seconds = days.groupBy(*PAIR_DAY, "epoch_s").agg(F.count(F.lit(1)).alias("n"))
+    pair = Window.partitionBy(*PAIR_DAY)
+    upto = F.sum("n").over(pair.orderBy(F.asc_nulls_first("epoch_s")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (seconds.withColumns({"upto": upto, "clicks": F.sum("n").over(pair)})
+            .filter((F.col("upto") > cap) & (F.col("upto") - F.col("n") <= cap))
+            .select(*PAIR_DAY, "clicks", F.col("epoch_s").alias("cut_s"), (F.lit(cap) - F.col("upto") + F.col("n")).alias("room")))
+
+
 def blacklist(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """(user_id, ad_id, day) with more than cap clicks: clicks and blocked_at_s.
 
-    blocked_at_s is the time of click number cap + 1 in time order. Only the
-    first cap + 1 clicks of a pair and day are ranked, and the ranking is a
-    window group limit, so each task ships at most cap + 1 rows of a hot pair.
+    blocked_at_s is the time of click number cap + 1 in time order.
     """
-    days = _with_day(clicks).select(*PAIR_DAY, "epoch_s")
-    counts = days.groupBy(*PAIR_DAY).agg(F.count(F.lit(1)).alias("clicks")).filter(F.col("clicks") > cap)
-    crossing = (top_n(days, PAIR_DAY, [F.asc("epoch_s")], cap + 1, "_k")
-                .filter(F.col("_k") == cap + 1)
-                .select(*PAIR_DAY, F.col("epoch_s").alias("blocked_at_s")))
-    return counts.join(crossing, PAIR_DAY, "inner").select(*PAIR_DAY, "clicks", "blocked_at_s")
+    return _crossings(_with_day(clicks), cap).select(*PAIR_DAY, "clicks", F.col("cut_s").alias("blocked_at_s"))
 
 
-def _cap_order() -> Sequence:
-    return [F.asc_nulls_first("epoch_s"), F.asc_nulls_first("province"), F.asc_nulls_first("city")]
+def _split_at_cap(clicks: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
+    """The clicks under the cap and those beyond it, by time, province, city.
+
+    Only the clicks of the second in which a pair crosses the cap are ranked.
+    """
+    cols = clicks.columns
+    days = _with_day(clicks)
+    cut = _crossings(days, cap).select(*[F.col(c).alias(f"_{c}") for c in PAIR_DAY], "cut_s", "room")
+    same_pair = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAIR_DAY])
+    placed = days.join(cut, same_pair, "left")
+    at_cut = F.col("room").isNotNull() & F.col("epoch_s").eqNullSafe(F.col("cut_s"))
+    # rows that tie in the hash as well are equal, so both sides split them alike
+    order = [F.asc_nulls_first("province"), F.asc_nulls_first("city"), F.xxhash64(*cols)]
+    ranked = placed.filter(at_cut).withColumn("_k", F.row_number().over(Window.partitionBy(*PAIR_DAY).orderBy(*order)))
+    under = placed.filter(F.col("room").isNull() | (F.col("epoch_s") < F.col("cut_s"))).select(*cols)
+    beyond = placed.filter(F.col("epoch_s") > F.col("cut_s")).select(*cols)
+    return (under.unionByName(ranked.filter(F.col("_k") <= F.col("room")).select(*cols)),
+            beyond.unionByName(ranked.filter(F.col("_k") > F.col("room")).select(*cols)))
 
 
 def capped(clicks: DataFrame, cap: int = 100) -> DataFrame:
     """The first cap clicks of each (user_id, ad_id, UTC day), by time, province, city."""
-    cols = clicks.columns
-    return top_n(_with_day(clicks), PAIR_DAY, _cap_order(), cap, "_k").select(*cols)
+    return _split_at_cap(clicks, cap)[0]
 
 
 def capped_excess(clicks: DataFrame, cap: int = 100) -> DataFrame:
-    """The clicks that `capped` drops, as a side output (input columns).
-
-    Computed as a multiset difference within the over-cap pairs, which Spark
-    aggregates on whole rows, so a hot pair is spread over many tasks instead
-    of being sorted in one.
-    """
-    cols = clicks.columns
-    days = _with_day(clicks)
-    over = days.groupBy(*PAIR_DAY).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > cap).drop("_n")
-    rows = days.join(over, PAIR_DAY, "left_semi").select(*cols)
-    kept = capped(rows, cap).select(*cols)
-    return rows.exceptAll(kept)
+    """The clicks that `capped` drops, as a side output (input columns)."""
+    return _split_at_cap(clicks, cap)[1]
 
 
 def top_ads_daily_by_province(clicks: DataFrame, n: int = 3) -> DataFrame:

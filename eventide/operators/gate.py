@@ -13,9 +13,16 @@ candidate of the previous chunk). A chunk's guess is then checked against the
 true final anchor of the chunk before it; only chunks whose guess was wrong
 are run again. Two runs that start from different anchors agree from the
 first report both accept, so a wrong guess changes few decisions and the
-repair usually takes one more round over a handful of chunks. The result is
-exact: the loop ends only when every chunk's incoming anchor is the one the
-previous chunk hands on.
+repair usually takes one more round over a handful of chunks.
+
+An anchor can also stand still over many chunks, for instance after a report
+dated years ahead. Once a chunk hands on the anchor it got, the chunks after it
+are tried with that anchor together, twice as many in each round, so such a
+stretch takes a number of rounds that grows with the logarithm of its length.
+
+The result is exact: the loop ends only when every chunk's incoming anchor is
+the one the previous chunk hands on, and each round settles the first wrong
+chunk of each vessel for good.
 """
 
 from __future__ import annotations
@@ -25,7 +32,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from eventide.functions.geo import HAVERSINE_RADIUS_M
 from eventide.operators.scans import DEFAULT_CHUNK, chunk_of
@@ -35,11 +42,7 @@ from eventide.session import ensure_reliable_checkpoints
 MAX_SPEED_M_S = 12.85
 
 _ANCHOR = ["seq", "t_ms", "lon", "lat"]
-_DECISION_SCHEMA = StructType([
-    StructField("mmsi", StringType()),
-    StructField("seq", LongType()),
-    StructField("passed", BooleanType()),
-])
+_REPORT = ["mmsi", "chunk", *_ANCHOR]
 
 
 def _haversine(lon1: float, lat1: float, lon2: float, lat2: float, radius: float) -> float:
@@ -66,8 +69,7 @@ def _gate_chunk(max_speed: float, radius: float):
             if d <= limit_per_ms * (t[i] - a_t):
                 passed[i] = True
                 a_t, a_lon, a_lat = t[i], lon[i], lat[i]
-        return pd.DataFrame({"mmsi": pdf["mmsi"].to_numpy(), "seq": pdf["seq"].to_numpy(),
-                             "passed": passed})
+        return pdf.loc[passed, _REPORT]
 
     return run
 
@@ -107,32 +109,37 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
         rows = cand.join(inc.select("mmsi", "chunk", F.col("a.t_ms").alias("a_t_ms"),
                                     F.col("a.lon").alias("a_lon"), F.col("a.lat").alias("a_lat")),
                          ["mmsi", "chunk"])
-        return rows.groupBy("mmsi", "chunk").applyInPandas(run, _DECISION_SCHEMA)
+        return rows.groupBy("mmsi", "chunk").applyInPandas(run, StructType([cand.schema[c] for c in _REPORT]))
 
-    decisions = decide(incoming).join(cand.select("mmsi", "seq", "chunk"), ["mmsi", "seq"]).persist()
-    held.append(decisions)
-    while True:  # every round settles at least the first wrong chunk of each vessel
+    passing = decide(incoming).persist()
+    held.append(passing)
+    so_far = by_vessel.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = 1
+    while True:
         # The anchor each chunk hands on: its last passing row, else the one it got.
-        passed = cand.join(decisions.filter("passed").select("mmsi", "seq"), ["mmsi", "seq"])
-        last_pass = passed.groupBy("mmsi", "chunk").agg(F.max_by(anchor_struct, F.col("seq")).alias("p"))
-        handed = (incoming.join(last_pass, ["mmsi", "chunk"], "left")
-                  .select("mmsi", "chunk", "a0", "a", F.coalesce("p", "a").alias("out")))
-        truth = handed.select("mmsi", "chunk", "a0", "a",
-                              F.coalesce(F.lag("out").over(by_vessel), "a0").alias("true_a"))
-        wrong = truth.filter(F.col("a.seq") != F.col("true_a.seq")).select(
-            "mmsi", "chunk", "a0", F.col("true_a").alias("a")).persist()
-        held.append(wrong)
-        if wrong.isEmpty():
+        last_pass = passing.groupBy("mmsi", "chunk").agg(F.max_by(anchor_struct, F.col("seq")).alias("p"))
+        handed = incoming.join(last_pass, ["mmsi", "chunk"], "left").withColumn("out", F.coalesce("p", "a"))
+        checked = (handed.withColumns({"true_a": F.coalesce(F.lag("out").over(by_vessel), "a0"),
+                                       "still": F.lag(F.col("p").isNull(), 1, False).over(by_vessel),
+                                       "place": F.row_number().over(by_vessel)})
+                   .withColumn("wrong", F.col("a.seq") != F.col("true_a.seq"))
+                   .withColumn("near", F.last(F.when(F.col("wrong"), F.struct("place", "true_a", "still")), True).over(so_far)))
+        # Behind an anchor that stands still, the next chunks are tried with it as well.
+        guess = F.when(F.col("wrong"), F.col("true_a")).when(
+            F.col("near.still") & (F.col("place") - F.col("near.place") < reach), F.col("near.true_a"))
+        redo = (checked.withColumn("guess", guess).filter(F.col("guess.seq") != F.col("a.seq"))
+                .select("mmsi", "chunk", "a0", F.col("guess").alias("a")).persist())
+        held.append(redo)
+        if redo.isEmpty():
             break
         # Repair rounds cut the growing lineage with reliable checkpoints, so a
         # lost executor never forces a replay of earlier rounds.
-        redo = decide(wrong).join(cand.select("mmsi", "seq", "chunk"), ["mmsi", "seq"])
-        decisions = (decisions.join(wrong.select("mmsi", "chunk"), ["mmsi", "chunk"], "left_anti")
-                     .unionByName(redo).checkpoint())
-        incoming = (incoming.join(wrong.select("mmsi", "chunk"), ["mmsi", "chunk"], "left_anti")
-                    .unionByName(wrong).checkpoint())
+        again = redo.select("mmsi", "chunk")
+        passing = passing.join(again, ["mmsi", "chunk"], "left_anti").unionByName(decide(redo)).checkpoint()
+        incoming = incoming.join(again, ["mmsi", "chunk"], "left_anti").unionByName(redo).checkpoint()
+        reach *= 2
     # Keep only the (small) passing set, reliably, and release the working data.
-    passed = decisions.filter("passed").select("mmsi", "seq").checkpoint()
+    passed = passing.select("mmsi", "seq").checkpoint()
     for df in held:
         df.unpersist()
     return passed

@@ -276,9 +276,15 @@ def receipt_match_stream(orders: DataFrame, receipts: DataFrame, max_gap_s: int
         _match_fn(max_gap_s, retention_s), MATCH_SCHEMA, MATCH_STATE, "append", TIMEOUT)
 
 
-def final_matches(reported: DataFrame) -> DataFrame:
-    """The last word per tx_id of a match stream's output: a match beats an earlier gap report."""
-    rank = F.when(F.col("status").isin("matched", "too_far"), 1).otherwise(0)
-    best = F.max_by(F.struct("pay_s", "receipt_s", "channel", "status"), rank)
-    return (reported.groupBy("tx_id").agg(best.alias("r"))
-            .select("tx_id", "r.pay_s", "r.receipt_s", "r.channel", "r.status"))
+def final_matches(reported: DataFrame, max_gap_s: int = 1800) -> DataFrame:
+    """The last word per tx_id of a match stream's output.
+
+    Both sides' times are brought together over all reports of a tx_id, so a
+    partner that came after the state was dropped still gives 'too_far'.
+    """
+    receipt = F.min(F.when(F.col("receipt_s").isNotNull(), F.struct("receipt_s", "channel")))
+    sides = reported.groupBy("tx_id").agg(F.min("pay_s").alias("pay_s"), receipt.alias("r"))
+    gap = F.abs(F.col("r.receipt_s") - F.col("pay_s"))
+    status = (F.when(F.col("r").isNull(), "no_receipt").when(F.col("pay_s").isNull(), "no_payment")
+              .when(gap <= max_gap_s, "matched").otherwise("too_far"))
+    return sides.select("tx_id", "pay_s", "r.receipt_s", "r.channel", status.alias("status"))

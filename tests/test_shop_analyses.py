@@ -15,6 +15,17 @@ def clicks_frame(spark, rows):
     return spark.createDataFrame(rows, "user_id bigint, ad_id bigint, province string, city string, epoch_s bigint")
 
 
+def test_cap_above_a_thousand_splits_the_second_that_crosses_it(spark):
+    # Made-up clicks for the test: 1,000 in each of three seconds, from two cities.
+    rows = [(1, 7, "p", "ab"[i % 2], DAY + i // 1000) for i in range(3000)]
+    df = clicks_frame(spark, rows)
+    counts = lambda part: {(r.epoch_s - DAY, r.city): r["count"] for r in part.groupBy("epoch_s", "city").count().collect()}
+    assert counts(capped(df, cap=1600)) == {(0, "a"): 500, (0, "b"): 500, (1, "a"): 500, (1, "b"): 100}
+    assert counts(capped_excess(df, cap=1600)) == {(1, "b"): 400, (2, "a"): 500, (2, "b"): 500}
+    assert [(r.clicks, r.blocked_at_s - DAY) for r in blacklist(df, cap=1600).collect()] == [(3000, 1)]
+    assert capped(df, cap=3000).count() == 3000 and capped_excess(df, cap=3000).isEmpty()
+
+
 def test_blacklist_and_cap(spark):
     # Made-up clicks for the test.
     rows = [(1, 7, "p", "c", DAY + i // 2) for i in range(8)]          # 8 clicks, ties in pairs

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.sinks.tables import read_batches
@@ -119,3 +120,29 @@ def test_order_timeouts_and_orphans(spark, scratch):
     orphans = sorted((r.order_id, r.tx_id) for r in out.filter(F.col("kind") == "orphan").collect())
     assert alerts == [(2, 1000), (3, 1400)]
     assert orphans == [(9, "t9")]
+
+
+def test_clicks_of_one_second_count_in_every_batch(spark, scratch):
+    # Made-up clicks: five in one second, each in a micro-batch of its own.
+    source = write_batches(spark, f"{scratch}/src", [[(1, 7, T0)]] * 5, "user_id bigint, ad_id bigint, epoch_s bigint")
+    finish(start_files(live_shop.click_blacklist_stream(source, cap=2), f"{scratch}/out", f"{scratch}/chk", ONCE))
+    assert [(r.user_id, r.ad_id, r.blocked_at_s) for r in spark.read.parquet(f"{scratch}/out").collect()] == [(1, 7, T0)]
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_a_second_success_does_not_hide_the_first(spark, scratch, batches):
+    # Made-up logins: a failure, two successes, and a failure with the second success.
+    rows = [(1, "fail", T0 + 10), (1, "success", T0 + 11), (1, "success", T0 + 12), (1, "fail", T0 + 12)]
+    layout = [rows] if batches == 1 else [[r] for r in rows]
+    source = write_batches(spark, f"{scratch}/src", layout, "user_id bigint, outcome string, epoch_s bigint")
+    finish(start_files(live_shop.login_alert_stream(source), f"{scratch}/out", f"{scratch}/chk", ONCE))
+    assert spark.read.schema(live_shop.ALERT_SCHEMA).parquet(f"{scratch}/out").isEmpty()
+
+
+def test_a_receipt_after_the_state_is_gone_is_too_far(spark):
+    # Made-up reports of a match stream: t1's receipt came two days after its payment.
+    reported = spark.createDataFrame([
+        ("t1", T0, None, None, "no_receipt"), ("t1", None, T0 + 172_800, "card", "no_payment"),
+        ("t2", T0, None, None, "no_receipt"), ("t3", T0, T0 + 5, "card", "matched")], live_shop.MATCH_SCHEMA)
+    got = {tuple(r) for r in live_shop.final_matches(reported).collect()}
+    assert got == {("t1", T0, T0 + 172_800, "card", "too_far"), ("t2", T0, None, None, "no_receipt"), ("t3", T0, T0 + 5, "card", "matched")}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.cleaning import fill_fields, report_rejects
+from eventide.operators.gate import speed_gate
 from eventide.operators.tracks import clean_tracks, export_lines, gate_only, legs_with_distance
 from eventide.sources.vessel_reports import REPORT_FIELDS, REPORT_SCHEMA
 
@@ -72,6 +73,15 @@ def test_one_degree_along_the_equator(spark):
     assert flat.distance_m == pytest.approx(111_194.927, abs=1e-3)
 
 
+def test_one_report_dated_ahead_holds_the_anchor_over_many_chunks(spark):
+    # A made-up vessel at anchor reports once a minute; its second report is dated 25 hours ahead.
+    rows = [(i, 60_000 * (1500 if i == 1 else i)) for i in range(2000)]
+    points = spark.createDataFrame(rows, "seq bigint, t_ms bigint").selectExpr(
+        "'412000001' AS mmsi", "seq", "t_ms", "0D AS lon", "0D AS lat", "true AS eligible")
+    passed = sorted(r.seq for r in speed_gate(points, chunk_size=10).collect())
+    assert passed == [1, *range(1500, 2000)]
+
+
 @pytest.fixture(scope="module")
 def sample_reports(spark, tables_root):
     return spark.read.parquet(f"{tables_root}/sf0.01/vessel_reports.parquet")
