@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import stored
+from eventide.llm.tables import inner_name, stored
 
 #: Slots of the largest directory: the first 12 bits of a key.
 MAX_DEPTH = 12
@@ -112,13 +112,15 @@ def exact_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
 
 
 def drop_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without exact copies, columns as they were. Rows that repeat an id and text leave one row."""
-    groups = exact_groups(docs, doc_id=doc_id, text=text)
-    dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("__dropped")).distinct(), "dropped-copies")
-    left = docs.join(dropped, docs[doc_id].eqNullSafe(F.col("__dropped")), "left_anti")
-    again = stored(groups.where("kept and group_size > 1").groupBy("doc_id").count().where("count > 1")
-                   .select(F.col("doc_id").alias("__again")), "repeated-rows")
-    if again.isEmpty():
-        return left
-    repeated = docs[doc_id].eqNullSafe(F.col("__again"))
-    return left.join(again, repeated, "left_anti").unionByName(left.join(again, repeated, "left_semi").dropDuplicates([doc_id]))
+    """The documents without exact copies, columns as they were: one row of each text, also where ids are null or repeat."""
+    groups = exact_groups(docs, doc_id=doc_id, text=text).where("group_size > 1")
+    rows = stored(groups.groupBy("doc_id", "text_sha256", "kept").count(), "copied-texts")
+    names = F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__of")
+    dropped, again = rows.where("not kept").select(*names), rows.where("kept and count > 1").select(*names)
+    digest = inner_name(docs, "digest")
+    read = docs.withColumn(digest, F.sha2(normalised(F.col(text)), 256))
+    same = (F.col(digest) == F.col("__of")) & F.col(doc_id).eqNullSafe(F.col("__id"))
+    left = read.join(dropped, same, "left_anti")
+    if not again.isEmpty():
+        left = left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").dropDuplicates([digest]))
+    return left.drop(digest)
