@@ -85,12 +85,12 @@ def byte_at(stream: Column, i: Column | int) -> Column:
     return F.conv(F.substring(stream, (F.lit(i) * 4) % 60 + 1, F.lit(4)), 16, 10).cast("int")
 
 
-def scrambled(text: Column, stream: Column, letters: Column | int = 26) -> Column:
-    """Other letters and digits in the same places; zeros stay, so that no number gains or loses a leading zero."""
+def scrambled(text: Column, stream: Column, draw: Column, letters: Column | int = 26) -> Column:
+    """Other letters and digits in the same places. A leading zero stays one; later draws change the other zeros too."""
     def one(c: Column, i: Column) -> Column:
         n = byte_at(stream, i) + i
         turn = lambda first, size: F.char(F.lit(first) + (F.ascii(c) - first + n) % size)
-        return (F.when(c.between("1", "9"), turn(49, 9)).when(c.between("a", "z"), turn(97, letters))
+        return (F.when((draw > 0) & (i > 0) & c.between("0", "9"), turn(48, 10)).when(c.between("1", "9"), turn(49, 9)).when(c.between("a", "z"), turn(97, letters))
                 .when(c.between("A", "Z"), turn(65, letters)).otherwise(c))
     return F.array_join(F.transform(F.split(text, ""), one), "")
 
@@ -122,12 +122,14 @@ def stand_in(kind: Column, value: Column, draw: Column, stream: Column) -> Colum
     kept = F.when(kind == "phone", F.when(value.startswith("1"), 1).otherwise(2)).when(kind == "key", 4).when(kind == "card", 1).otherwise(0)
     tail = F.substring(value, kept + 1, F.length(value))
     hexadecimal = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
-    number = F.concat(F.substring(value, F.lit(1), kept), scrambled(tail, stream))
+    number = F.concat(F.substring(value, F.lit(1), kept), scrambled(tail, stream, draw))
+    # an address of few or no letters and digits has few others of its length: late draws are longer
+    longer = F.translate(F.substring(stream, F.lit(1), F.greatest(draw - 3, F.lit(0))), "0123456789", "ghijklmnop")
     host = F.regexp_extract(value, r"^(.*)(\.[a-z]+)$", 1)
-    return (F.when(kind == "email", F.concat(scrambled(host, stream), F.regexp_extract(value, r"(\.[a-z]+)$", 1)))
+    return (F.when(kind == "email", F.concat(longer, scrambled(host, stream, draw), F.regexp_extract(value, r"(\.[a-z]+)$", 1)))
             .when(kind == "card", bound(number, with_check_digit)).when(kind.isin("phone", "key"), number)
             .when(kind == "ip", F.concat_ws(".", *[(byte_at(stream, i) % 254 + 1).cast("string") for i in range(4)]))
-            .when(kind == "secret", scrambled(value, stream, hexadecimal))
+            .when(kind == "secret", scrambled(value, stream, draw, hexadecimal))
             .otherwise(drawn_name(kind, value, stream, draw)))
 
 
