@@ -22,14 +22,20 @@ from eventide.llm.tables import small_or_shuffled, stored
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"]
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"]
 NAME = r"\p{Lu}[\p{L}'’-]+"
+#: Phone numbers: international ones, North American ones, and those that begin with 0, in groups. Digits
+#: without any punctuation are no phone number, as most of them are amounts and ids.
+PHONES = [r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
+          r"(?<![\w.+-])(?:1[ .-]?)?(?:\(\d{3}\)[ .-]?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?!\w|[.-]\d)",
+          r"(?<![\w.+-])(?:\(0\d{1,4}\)[ ./-]?|0[1-9]\d{1,3}[ /-])\d{3,4}[ -]?\d{3,5}(?!\w|[.-]\d)",
+          r"(?<![\w.+-])0[1-9](?: \d{4} \d{4}|(?:[ .-]\d{2}){4})(?!\w|[.-]\d)"]
 #: What counts as personal data, by kind; the first kind that matches wins.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     "card": r"(?<![\w.])\d{4}([ -]?)\d{4}(?:[ -]?)\d{4}(?:[ -]?)\d{4}(?!\w)",
+    "phone": "|".join(PHONES),
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"\b(?<=(?:password|secret|token)[ =:\"']{1,5})[0-9A-Za-z]{8,}",
+    "secret": r"\b(?<=(?i:password|secret|token)[ =:\"']{1,5})[0-9A-Za-z]{8,}",
     "name": rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b\.? {NAME}(?: {NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -40,7 +46,7 @@ SYLLABLES = ["ba", "be", "bo", "da", "de", "do", "fa", "fe", "ga", "ka", "ke", "
 LATIN, CYRILLIC, GREEK = "abdefgiklmnoprstvu", "абдефгиклмнопрствю", "αβδεφγικλμνοπρστβυ"
 
 #: What every mention has; texts without it, nearly all, are not searched any further.
-HINT = rf"[@0-9]|\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b|secret|password|token"
+HINT = rf"[@0-9]|\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b|(?i:secret|password|token)"
 
 
 def mentions_in(text: Column) -> Column:
@@ -173,9 +179,9 @@ def settled_draws(units: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, *, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """The input's columns with personal data in `text` replaced, and the number of replaced mentions.
 
-    Found are mail and IP addresses, international phone numbers, card
-    numbers, access keys, passwords and tokens after their label, and names
-    after a title. Texts without any, also empty and null ones, stay as they
+    Found are mail and IP addresses, international and national phone numbers,
+    card numbers, access keys, passwords and tokens after their label, and
+    names after a title. Texts without any, also empty and null ones, stay as they
     are. A column of the input named like `count` is replaced.
     """
     docs = docs.drop(count)
