@@ -107,20 +107,27 @@ def repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     """One row per occurrence of a repeated passage: doc_id, start, length (bytes of UTF-8), n_words, first_doc_id, kept.
 
     `kept` marks the occurrence in the document with the smallest id, which a
-    corpus without repeats retains. What only one document repeats does not
+    corpus without repeats retains. A passage from an earlier document is an
+    occurrence of its own where new text beside it repeats later. What only one document repeats does not
     count. Null and empty texts have none; rows without an id are left out and
     rows with the same id are one document. Other columns are not read.
     """
     chunks = stored(document_chunks(docs, doc_id, text), "text-chunks")
     repeated = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("digest", "first")
     again = chunks.join(repeated, "digest")
+    again = again.withColumn("known", F.col("first") < F.col("doc_id"))
     # neighbours keep the same distance between their place and their rank
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
-    runs = again.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.sum("length").alias("length"), F.sum("words").alias("n_words"), F.min("first").alias("first_doc_id"),
-        F.max("first").alias("last_first"))
-    return runs.where(F.col("n_words") >= run_words).select("doc_id", F.col("start").cast("long").alias("start"), "length", "n_words", "first_doc_id",
-                                                            (F.col("last_first") == F.col("doc_id")).alias("kept"))
+    apart = lambda *keys: F.col("place") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("place"))
+    parts = again.withColumn("run", apart("doc_id")).withColumn("part", apart("doc_id", "known")).groupBy("doc_id", "run", "known", "part").agg(
+        F.min("start").alias("start"), F.sum("length").alias("length"), F.sum("words").alias("n_words"), F.min("first").alias("first"))
+    # of a run that later documents copy, only what is itself a passage of earlier ones is a repeat here
+    run = Window.partitionBy("doc_id", "run")
+    old = F.col("known") & (F.col("n_words") >= run_words)
+    parts = parts.withColumn("run_words", F.sum("n_words").over(run)).where(F.col("run_words") >= run_words).withColumn("old", old)
+    parts = parts.withColumn("before", F.count(F.when(F.col("old"), 1)).over(run.orderBy("start", "part", "known")))
+    return parts.groupBy("doc_id", "run", "old", "before").agg(
+        F.min("start").cast("long").alias("start"), F.sum("length").alias("length"), F.sum("n_words").alias("n_words"), F.min("first").alias("first")).select(
+        "doc_id", "start", "length", "n_words", F.when(F.col("old"), F.col("first")).otherwise(F.col("doc_id")).alias("first_doc_id"), (~F.col("old")).alias("kept"))
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
