@@ -22,6 +22,7 @@ of unshared shingles that the threshold allows; this is the band.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -41,6 +42,8 @@ SIMILARITY = 0.8
 #: have only one passage in common hardly ever share one.
 SKETCHES = 24
 ORDERED = 5
+#: Up to so many shingles, texts also meet by single shingles, which misses no pair; sketches would miss more of them than of longer texts.
+FEW = 25
 
 
 def labelled(shingles: np.ndarray) -> np.ndarray:
@@ -68,6 +71,15 @@ def sketch(items: np.ndarray, sketches: int = SKETCHES, ordered: int = ORDERED)
     return out
 
 
+def single_items(items: np.ndarray, similarity: float) -> np.ndarray:
+    """Codes of the smallest items: so many that two texts of at least this similarity have one in common.
+
+    Such texts share at least `similarity` of the items of either, so the
+    smallest shared one has few smaller ones beside it.
+    """
+    return mix(np.sort(mix(items, 8))[:len(items) - math.ceil(similarity * len(items) - 1e-9) + 1], 9)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared items in the same order over all items; 0 where the band shows that it is below `least`.
 
@@ -75,7 +87,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     increasing run of places in `b`, over the matches within the band.
     """
     total = len(a) + len(b)
-    allowed = total * (1 - least) / (1 + least)  # unshared items of both sides together
+    allowed = total * (1 - least) / (1 + least) + 1e-9  # unshared items of both sides together
     if abs(len(a) - len(b)) > allowed:
         return 0.0
     order = np.argsort(b)
@@ -83,7 +95,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     places = order[found]
     match = (b[places] == a) & (np.abs(places - np.arange(len(a))) <= allowed)
     places = places[match]
-    if total - 2 * len(places) > allowed + 1e-9:
+    if total - 2 * len(places) > allowed:
         return 0.0
     ends: list[int] = []
     if len(places) and (np.diff(places) > 0).all():
@@ -103,15 +115,19 @@ def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return rows, [labelled(run_codes(words[offsets[i]:offsets[i + 1]], WORDS)) for i in rows]
 
 
-def sketched_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def sketched_texts(docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
     """doc_id, a digest of its words, the number of shingles, and the sketches. Texts without words are left out."""
+    def codes(items: np.ndarray) -> np.ndarray:
+        found = sketch(items)
+        return (np.append(found, single_items(items, similarity)) if len(items) <= FEW else found).view(np.int64)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
             rows, items = labelled_shingles(part["text"])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part["doc_id"].take(pa.array(rows)), "digest": pa.array([blake2b(x, digest_size=16).digest() for x in items], pa.binary()),
                 "shingles": pa.array([len(x) for x in items], pa.int64()),
-                "sketches": pa.array([sketch(x).astype(np.int64) for x in items], pa.list_(pa.int64()))})
+                "sketches": pa.array([codes(x) for x in items], pa.list_(pa.int64()))})
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         read, "doc_id long, digest binary, shingles long, sketches array<long>")
@@ -193,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     and texts without words have no near duplicates. Rows without an id are
     left out; an id that repeats is one document. Other columns are not read.
     """
-    read = stored(sketched_texts(docs.where(F.col(doc_id).isNotNull()), doc_id, text), "sketched-texts")
+    read = stored(sketched_texts(docs.where(F.col(doc_id).isNotNull()), doc_id, text, similarity), "sketched-texts")
     # texts with the same words: the smallest id stands for all of them
     same = stored(read.groupBy("digest").agg(F.min("doc_id").alias("id")), "same-words")
     members = read.select("doc_id", "sketches").join(same.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
