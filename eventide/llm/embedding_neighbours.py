@@ -3,15 +3,17 @@
 Every vector keeps a list of its nearest neighbours found so far. The first
 lists come from small cells that random hyperplanes cut out. Then, round by
 round, all vectors that stand on one list, or have it in theirs, are compared
-with each other: a neighbour's neighbour is likely a neighbour. Vectors whose
-list is full of links (neighbours of at least the wanted cosine) get a longer
-one, until longer lists no longer join groups.
+with each other: a neighbour's neighbour is likely a neighbour. The search begins
+again with other hyperplanes until that adds no vector to a group and joins no
+groups. Where a group grew, vectors whose list is full of links (neighbours of
+at least the wanted cosine) get a longer one.
 
 Links are then counted exactly within the groups that they form. Where all
 vectors of a group lie so close to its centre that any two of them must be
 linked, counting needs no comparison; the others of a group are compared with
-its members in blocks. A sample of vectors compared with all rows gives the
-recall; while it is too low, the search goes on with longer lists.
+its members in blocks. A sample that holds enough linked vectors is compared
+with all rows and gives the recall; while it is too low, the search goes on with
+longer lists.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.tables import stored
+from eventide.llm.tables import small_or_shuffled, stored
 
 COSINE = 0.9
 NEIGHBOURS = 10
@@ -33,8 +35,8 @@ NEIGHBOURS = 10
 CELL, CELL_MOST = 48, 256
 TREES = 4
 ROUNDS = 6
-#: Vectors compared with all rows to audit the recall, and what it must reach.
-AUDITED, RECALL = 256, 0.99
+#: Linked vectors that the audit of the recall needs, vectors compared with all rows at once, and what the recall must reach.
+AUDITED, AT_ONCE, RECALL = 200, 2048, 0.99
 #: Lists travel in half precision; links are decided in double precision afterwards.
 SLACK = 0.005
 
@@ -199,21 +201,33 @@ def count_links(groups: DataFrame, units: DataFrame, cosine: float) -> DataFrame
 
 
 def audited_recall(counts: DataFrame, units: DataFrame, cosine: float, audited: int = AUDITED) -> float:
-    """Share of the links of a sample of vectors that `counts` has, against a comparison with all rows."""
-    sample = units.orderBy(F.xxhash64("id")).limit(audited).toArrow()
-    if sample.num_rows == 0:
-        return 1.0
-    ids, v = sample["id"].to_numpy(), matrix(sample["v"])
+    """Share of its links that `counts` has for a linked vector on average, against a comparison with all rows.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                linked = (matrix(batch["v"]) @ v.T >= cosine) & (batch["id"].to_numpy()[:, None] != ids[None, :])
-                yield pa.RecordBatch.from_pydict({"id": ids, "true": linked.sum(0)})
-
-    true = units.mapInArrow(compare, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    got = true.join(counts, "id", "left").agg(F.sum(F.least("true", F.coalesce("n", F.lit(0)))), F.sum("true")).first()
-    return got[0] / got[1] if got[1] else 1.0
+    The sample grows until it holds `audited` linked vectors or is the whole
+    table. Each vector weighs the same, so that large groups do not outweigh pairs.
+    """
+    parts = -(-units.count() // AT_ONCE)
+    linked, shares = 0, 0.0
+    for part in range(parts):
+        sample = units.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow()
+        if sample.num_rows == 0:
+            continue
+        ids, v = sample["id"].to_numpy(), matrix(sample["v"])
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            true = np.zeros(len(ids), np.int64)
+            for batch in batches:
+                for at in range(0, batch.num_rows, AT_ONCE):
+                    rows = batch.slice(at, AT_ONCE)
+                    true += ((matrix(rows["v"]) @ v.T >= cosine) & (rows["id"].to_numpy()[:, None] != ids[None, :])).sum(0)
+            yield pa.RecordBatch.from_pydict({"id": ids[true > 0], "true": true[true > 0]})
+
+        true = units.mapInArrow(compare, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
+        got = true.join(counts, "id", "left").agg(F.count(F.lit(1)), F.sum(F.least("true", F.coalesce("n", F.lit(0))) / F.col("true"))).first()
+        linked, shares = linked + got[0], shares + (got[1] or 0.0)
+        if linked >= audited:
+            break
+    return shares / linked if linked else 1.0
 
 
 def linked_embeddings(vectors: DataFrame, *, cosine: float = COSINE, neighbours: int = NEIGHBOURS, vec_id: str = "vec_id", embedding: str = "embedding",
@@ -237,26 +251,28 @@ def linked_embeddings(vectors: DataFrame, *, cosine: float = COSINE, neighbours:
                 yield pa.RecordBatch.from_pydict({"id": batch["id"], "v": pa.array([x.tobytes() for x in matrix(batch["v"]).astype(np.float16)], pa.binary())})
 
     small = stored(units.mapInArrow(halve, "id long, v binary"), "small-vectors")
-    lists, room, keep, salt, joined, most = None, None, neighbours, 1, -1, 0
+    lists, groups, sizes, room, keep, salt = None, None, None, None, neighbours, 1
     while True:
         fresh = first_lists(small, size, dims, keep, salt)
         lists = descend(stored(trimmed(fresh if lists is None else lists.union(fresh), room, keep), "neighbours"), small, size, room, keep)
-        links = stored(exact_links(lists, units, cosine), "links")
-        groups = stored(connected_components(links), "groups")
-        number = groups.select("component").distinct().count()
-        full = lists.groupBy("a").agg(F.min("c").alias("c"), F.count(F.lit(1)).alias("n")).where((F.col("c") >= cosine) & (F.col("n") >= keep))
-        if (number, groups.count()) != (joined, most) and not full.isEmpty():
+        salt += 1
+        links = exact_links(lists, units, cosine)
+        # what was connected stays so, also where closer neighbours have taken a link's place
+        groups = stored(connected_components(links if groups is None else links.union(groups)), "groups")
+        before, sizes = sizes, stored(groups.groupBy("component").count(), "group-sizes")
+        grown = stored(sizes if before is None else sizes.join(before, ["component", "count"], "left_anti"), "grown-groups")
+        if not grown.isEmpty():
             # full lists may hide links to other groups: let them grow
-            joined, most = number, groups.count()
-            room = stored(full.select("a", (F.col("n") * 2).cast("int").alias("room")), "longer-lists")
-            salt += 1
+            full = lists.groupBy("a").agg(F.min("c").alias("c"), F.count(F.lit(1)).alias("n")).where((F.col("c") >= cosine) & (F.col("n") >= keep))
+            members = groups.join(small_or_shuffled(grown), "component", "left_semi").select(F.col("id").alias("a"))
+            room = stored(full.join(members, "a", "left_semi").select("a", (F.col("n") * 2).cast("int").alias("room")), "longer-lists")
             continue
         counts = stored(count_links(groups, units, cosine), "link-counts")
         recall = audited_recall(counts, units, cosine)
         report({"neighbours": keep, "recall": recall})
         if recall >= RECALL or keep >= size:
             break
-        keep, salt, room, joined = keep * 2, salt + 1, None, -1
+        keep, room = keep * 2, None
     component = F.coalesce("component", F.col("id"))
     return every.join(groups, "id", "left").join(counts, "id", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
