@@ -5,12 +5,10 @@ beginning. If the n-gram occurs nowhere else, it is ALPHA times the score for
 the n-gram that is one word shorter. What a document adds to the counts itself
 is taken off, so that no text vouches for itself.
 
-Documents are dealt into blocks. Each block lists its distinct n-grams once,
-sorted by code, and cuts the list by the first bits of the code. The owner of
-each range of codes adds up the counts of all blocks and sends every block the
-totals for its list, in the list's order. Blocks then look up their n-grams
-and sum over each document. Lists and totals travel as packed columns, a few
-bytes for each n-gram.
+Documents are dealt into blocks. The distinct n-grams of each block are rows
+with their counts; they are added up by n-gram, and the totals of those that
+several blocks hold are joined back. Each block then scores its words and sums
+over each document.
 """
 
 from __future__ import annotations
@@ -22,24 +20,14 @@ from pyspark.sql import functions as F
 
 from eventide.llm.words import mix, run_codes, word_codes
 
-ORDER = 2
+ORDER = 3
 ALPHA = 0.4
 #: Characters of text in a block.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 6_000_000
 #: Stands for all words together in the table of counts.
 ANY_WORD = np.uint64(0)
 
 
-def planes(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all first bytes before all second ones: small numbers then compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
-
-
-def from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
-
-
 class BlockGrams:
     """All n-grams of a block's texts: `codes` (distinct, sorted), `counts`, and where each place's n-gram is among them."""
 
@@ -93,36 +81,26 @@ def score_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     """
     chars = docs.agg(F.sum(F.length(text))).first()[0] or 0
     blocks = max(1, -(-chars // block_chars))
-    bits = max(1, (blocks // 2).bit_length())
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
     def list_grams(table: pa.Table) -> pa.Table:
         grams = BlockGrams(table["text"].combine_chunks(), order)
-        cuts = np.searchsorted(grams.codes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        ranges = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-        return pa.table({"part": pa.array([p for p, _, _ in ranges], pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(ranges), pa.int32()),
-                         "steps": pa.array([planes(np.diff(grams.codes[a:b], prepend=np.uint64(0))) for _, a, b in ranges], pa.binary()),
-                         "counts": pa.array([planes(grams.counts[a:b]) for _, a, b in ranges], pa.binary())})
-
-    def add_up(table: pa.Table) -> pa.Table:
-        codes = [np.cumsum(from_planes(x, np.uint64), dtype=np.uint64) for x in table["steps"].to_pylist()]
-        counts = np.concatenate([from_planes(x, np.uint32) for x in table["counts"].to_pylist()])
-        _, index = np.unique(np.concatenate(codes), return_inverse=True)
-        totals = np.bincount(index, counts).astype(np.int64)[index]
-        ends = np.cumsum([len(c) for c in codes])
-        return pa.table({"block": table["block"], "part": table["part"],
-                         "totals": pa.array([planes(t) for t in np.split(totals, ends[:-1])], pa.binary())})
-
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table({"block": np.full(len(grams.codes), table["block"][0].as_py(), np.int32), "code": grams.codes.view(np.int64), "count": grams.counts.astype(np.int64)})
+
+    def score(table: pa.Table, shared: pa.Table) -> pa.Table:
         grams = BlockGrams(table["text"].combine_chunks(), order)
-        totals = np.concatenate([from_planes(x, np.int64) for x in answers.sort_by("part")["totals"].to_pylist()])
+        totals = grams.counts.astype(np.int64)
+        totals[np.searchsorted(grams.codes, shared["code"].to_numpy().view(np.uint64))] += shared["elsewhere"].to_numpy()
         sums = np.diff(np.concatenate([[0.0], np.cumsum(grams.scores(totals, alpha))])[grams.offsets])
         sizes = np.diff(grams.offsets)
         return pa.table({"doc_id": table["doc_id"], "n_words": sizes, "log_score": sums,
                          "mean_log_score": pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)})
 
-    lists = blocked.groupBy("block").applyInArrow(list_grams, "part int, block int, steps binary, counts binary")
-    totals = lists.groupBy("part").applyInArrow(add_up, "block int, part int, totals binary")
-    return blocked.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+    # a code has one row for each block at most, so that frequent n-grams crowd no task
+    grams = blocked.groupBy("block").applyInArrow(list_grams, "block int, code long, count long").repartition("code")
+    totals = grams.groupBy("code").agg(F.sum("count").alias("total"), F.min("block").alias("x"), F.max("block").alias("y")).where("x != y")
+    # both sides read the same columns, so that the rows travel once
+    shared = grams.join(totals, "code").select("block", "code", (F.col("total") - F.col("count")).alias("elsewhere"))
+    return blocked.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, log_score double, mean_log_score double")
