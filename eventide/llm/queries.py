@@ -7,9 +7,10 @@ n_chars) or the table it names, and returns its whole result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.llm import (chunk_dedup, embedding_neighbours, exact_index, ngram_backoff, order_minhash, pii_surrogates, source_mixing, token_files,
-                          toxicity_chain, vector_packing)
+from eventide.llm import (chunk_dedup, embedding_neighbours, exact_index, fill_in_middle, importance_resampling, ngram_backoff, order_minhash,
+                          pii_surrogates, source_mixing, suffix_repeats, token_files, toxicity_chain, vector_packing)
 from eventide.llm.tables import documents
 from eventide.llm.tokenizing import tokenizer_file
 
@@ -71,3 +72,22 @@ def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: str = "
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in training sequences of 1024 tokens."""
     return vector_packing.pack_documents(documents(spark, tables_dir), tokenizer_file(VOCABULARY))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without the strings of 50 bytes that documents with smaller ids hold, as counts and a digest."""
+    docs = documents(spark, tables_dir)
+    left = suffix_repeats.without_repeated_strings(docs, suffix_repeats.repeated_spans(docs))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document rearranged for filling in the middle, as digests of the new text and of the text restored from it."""
+    new = fill_in_middle.fill_in_middle(documents(spark, tables_dir).select("doc_id", "text"))
+    return new.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of `benchmark`."""
+    return importance_resampling.draw_like_target(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet"))
