@@ -20,6 +20,9 @@ dated years ahead. Once a chunk hands on the anchor it got, the chunks after it
 are tried with that anchor together, twice as many in each round, so such a
 stretch takes a number of rounds that grows with the logarithm of its length.
 
+The same scan serves other rules by which an anchor moves along a track, such as
+the first report of a stay (`moving_anchors`).
+
 The result is exact: the loop ends only when every chunk's incoming anchor is
 the one the previous chunk hands on, and each round settles the first wrong
 chunk of each vessel for good.
@@ -28,6 +31,7 @@ chunk of each vessel for good.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -52,9 +56,7 @@ def _haversine(lon1: float, lat1: float, lon2: float, lat2: float, radius: float
     return 2.0 * radius * math.asin(math.sqrt(min(1.0, max(0.0, h))))
 
 
-def _gate_chunk(max_speed: float, radius: float):
-    limit_per_ms = max_speed / 1000.0
-
+def _scan_chunk(moves: Callable[..., bool]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("seq", kind="stable")
         a_t = float(pdf["a_t_ms"].iloc[0])
@@ -65,8 +67,7 @@ def _gate_chunk(max_speed: float, radius: float):
         lat = pdf["lat"].to_numpy(dtype="float64")
         passed = [False] * len(pdf)
         for i in range(len(pdf)):
-            d = _haversine(a_lon, a_lat, lon[i], lat[i], radius)
-            if d <= limit_per_ms * (t[i] - a_t):
+            if moves(a_t, a_lon, a_lat, t[i], lon[i], lat[i]):
                 passed[i] = True
                 a_t, a_lon, a_lat = t[i], lon[i], lat[i]
         return pdf.loc[passed, _REPORT]
@@ -83,7 +84,21 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
     known). Each vessel's first row anchors the gate and is never output;
     later rows pass only if eligible, and a passing row becomes the anchor.
     """
+    limit_per_ms = max_speed_m_s / 1000.0
+
+    def reachable(a_t, a_lon, a_lat, t, lon, lat):
+        return _haversine(a_lon, a_lat, lon, lat, radius_m) <= limit_per_ms * (t - a_t)
+
+    return moving_anchors(points, reachable, chunk_size)
 
+
+def moving_anchors(points: DataFrame, moves: Callable[..., bool], chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """The rows to which each vessel's anchor moves: mmsi, seq.
+
+    The anchor is first the vessel's first row and moves to each later eligible
+    row for which `moves(anchor time, lon, lat, row's time, lon, lat)` is true;
+    the points are those of `speed_gate`. The first row is not returned.
+    """
     ensure_reliable_checkpoints(points.sparkSession)
     pts = points.select("mmsi", "seq", "t_ms", "lon", "lat", "eligible")
     anchor_struct = F.struct(*[F.col(c).alias(c) for c in _ANCHOR])
@@ -103,7 +118,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
     incoming = incoming.persist()
     held.append(incoming)
 
-    run = _gate_chunk(max_speed_m_s, radius_m)
+    run = _scan_chunk(moves)
 
     def decide(inc: DataFrame) -> DataFrame:
         rows = cand.join(inc.select("mmsi", "chunk", F.col("a.t_ms").alias("a_t_ms"),
@@ -137,7 +152,7 @@ def speed_gate(points: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
         again = redo.select("mmsi", "chunk")
         passing = passing.join(again, ["mmsi", "chunk"], "left_anti").unionByName(decide(redo)).checkpoint()
         incoming = incoming.join(again, ["mmsi", "chunk"], "left_anti").unionByName(redo).checkpoint()
-        reach *= 2
+        reach = min(2 * reach, 1 << 30)
     # Keep only the (small) passing set, reliably, and release the working data.
     passed = passing.select("mmsi", "seq").checkpoint()
     for df in held:

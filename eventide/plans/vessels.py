@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import cleaning, tracks
+from eventide.operators import cleaning, port_calls, tracks
 from eventide.operators.scans import DEFAULT_CHUNK
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
@@ -116,6 +116,16 @@ def unknown_vessel_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.unknown_vessels(_reports(spark, tables_dir), _registry(spark, tables_dir))
 
 
+def vessel_port_calls(spark: SparkSession, tables_dir: str, radius_m: float = port_calls.STAY_RADIUS_M,
+                      min_stay_s: int = port_calls.MIN_STAY_S, max_port_m: float = port_calls.MAX_PORT_M,
+                      chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Stays of over an hour along the cleaned tracks of `voyage_reports`, with the nearest of the `ports`."""
+    use_utc(spark)
+    clean = tracks.clean_tracks(read_reports(spark, tables_dir, "voyage_reports"), chunk_size=chunk_size)
+    stays = port_calls.long_stays(port_calls.track_points(clean), radius_m, min_stay_s, chunk_size)
+    return port_calls.with_nearest_port(stays, read_table(spark, tables_dir, "ports"), max_port_m)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over tables registered under their own names.
 
@@ -312,3 +322,29 @@ SELECT mmsi, CAST(count(*) AS BIGINT) AS reports FROM vessel_reports
 WHERE mmsi IS NOT NULL AND mmsi NOT IN (SELECT mmsi FROM vessel_registry)
 GROUP BY mmsi
 """
+
+_D_STAY = _hav("g.ax", "g.ay", "u.x", "u.y")
+_D_PORT = _hav("s.lon", "s.lat", "p.lon", "p.lat")
+
+VESSEL_PORT_CALLS_SQL = f"""
+WITH RECURSIVE u AS (
+  SELECT mmsi, seq, {_T} AS t, {_X} AS x, {_Y} AS y, row_number() OVER (PARTITION BY mmsi ORDER BY seq) AS k
+  FROM ({CLEAN_VESSEL_TRACKS_SQL.replace("vessel_reports", "voyage_reports")})),
+g AS (
+  SELECT mmsi, k, seq, t, seq AS stay, x AS ax, y AS ay FROM u WHERE k = 1
+  UNION ALL
+  SELECT u.mmsi, u.k, u.seq, u.t, CASE WHEN {_D_STAY} > 500 THEN u.seq ELSE g.stay END,
+         CASE WHEN {_D_STAY} > 500 THEN u.x ELSE g.ax END, CASE WHEN {_D_STAY} > 500 THEN u.y ELSE g.ay END
+  FROM g JOIN u ON u.mmsi = g.mmsi AND u.k = g.k + 1),
+s AS (
+  SELECT mmsi, stay AS seq, arg_min(t, seq) AS t0, arg_max(t, seq) AS t1, CAST(count(*) AS BIGINT) AS reports,
+         min(ax) AS lon, min(ay) AS lat
+  FROM g GROUP BY mmsi, stay HAVING t1 - t0 > 3600 * 1000),
+n AS (
+  SELECT s.seq, p.port_id, p.port_name, {_D_PORT} AS port_m,
+         row_number() OVER (PARTITION BY s.seq ORDER BY {_D_PORT}, p.port_id) AS place
+  FROM s JOIN ports p ON p.lon BETWEEN -180 AND 180 AND p.lat BETWEEN -90 AND 90 AND {_D_PORT} <= 10000)
+SELECT s.mmsi, s.seq, make_timestamp(t0 * 1000) AS arrived_at, make_timestamp(t1 * 1000) AS left_at, reports, lon, lat,
+       port_id, port_name, port_m
+FROM s LEFT JOIN n ON n.seq = s.seq AND n.place = 1
+"""

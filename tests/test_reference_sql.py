@@ -6,7 +6,7 @@ from eventide.plans import ads, lines, logins, orders, shop, vessels
 from eventide.testing.compare import diff_frames, duckdb_frame
 
 TABLES = ["user_actions", "behavior_lines", "vessel_reports", "vessel_registry", "ad_clicks",
-          "login_events", "order_events", "receipts"]
+          "login_events", "order_events", "receipts", "voyage_reports", "ports"]
 
 CASES = {
     "page_view_events": (shop.page_view_events_job, shop.PAGE_VIEW_EVENTS_SQL),
@@ -56,6 +56,7 @@ CASES = {
     "vessel_track_summary": (vessels.vessel_track_summary, vessels.VESSEL_TRACK_SUMMARY_SQL),
     "vessel_destination_changes": (vessels.vessel_destination_changes, vessels.VESSEL_DESTINATION_CHANGES_SQL),
     "unknown_vessel_reports": (vessels.unknown_vessel_reports, vessels.UNKNOWN_VESSEL_REPORTS_SQL),
+    "vessel_port_calls": (vessels.vessel_port_calls, vessels.VESSEL_PORT_CALLS_SQL),
 }
 
 
