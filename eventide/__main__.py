@@ -7,6 +7,13 @@
     python -m eventide publish       --lines  <behavior_lines.parquet> --topic testTopic
                                      (--bootstrap-servers host:port | --format parquet --out <folder>)
 
+Live jobs watch a folder for new files until they are stopped, or with --once end
+when all files are read. Started again with the same --out, they go on:
+
+    python -m eventide live-hot-items    --folder <folder of text files> --out <folder> [--delay "10 seconds"] [--once]
+    python -m eventide live-page-views   --folder <folder of text files> --out <folder> [--delay "10 seconds"] [--once]
+    python -m eventide live-clean-tracks --folder <folder of Parquet files> --out <folder> [--once]
+
 The session comes from spark-submit or the environment; it must name a shared
 `spark.checkpoint.dir`.
 """
@@ -19,6 +26,7 @@ from pyspark.sql import SparkSession
 
 from eventide.plans import jobs
 from eventide.session import recommended_conf
+from eventide.streaming import live
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -37,6 +45,13 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--topic", default="testTopic")
             p.add_argument("--bootstrap-servers")
             p.add_argument("--format", default="kafka")
+    for name in ("live-hot-items", "live-page-views", "live-clean-tracks"):
+        p = sub.add_parser(name)
+        p.add_argument("--folder", required=True)
+        p.add_argument("--out", required=True)
+        p.add_argument("--once", action="store_true")
+        if name != "live-clean-tracks":
+            p.add_argument("--delay", default="0 seconds")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"eventide-{args.job}")
@@ -51,6 +66,12 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_track_cleaner_job(spark, args.reports, args.out)
     elif args.job == "click-cap":
         jobs.run_click_cap_job(spark, args.clicks, args.out, args.cap)
+    elif args.job == "live-hot-items":
+        live.run_hot_items(spark, args.folder, args.out, args.delay, once=args.once)
+    elif args.job == "live-page-views":
+        live.run_page_views(spark, args.folder, args.out, args.delay, once=args.once)
+    elif args.job == "live-clean-tracks":
+        live.run_clean_tracks(spark, args.folder, args.out, once=args.once)
     else:
         jobs.publish_lines_job(spark, args.lines, args.topic, args.bootstrap_servers, args.format, args.out)
 

@@ -144,15 +144,15 @@ def login_alert_stream(logins: DataFrame, max_gap_s: int = 2, delay: str = "1 se
 # ---------------------------------------------------------------- order payment timeouts
 
 ORDER_OUT_SCHEMA = "kind STRING, order_id BIGINT, created_s BIGINT, alert_s BIGINT, tx_id STRING, epoch_s BIGINT"
-ORDER_STATE = "created_s BIGINT, paid_s BIGINT, alerted BOOLEAN, orphan_done BOOLEAN, pays STRING"
+ORDER_STATE = "created_s BIGINT, paid_s BIGINT, settled BOOLEAN, orphan_done BOOLEAN, pays STRING"
 
 
 def _order_fn(timeout_s: int, orphan_wait_s: int, retention_s: int):
     def out(kind, order_id, created=None, alert=None, tx=None, epoch=None):
         return (kind, order_id, created, alert, tx, epoch)
 
-    def next_timeout(created, paid, alerted, orphan_done):
-        if created is not None and paid is None and not alerted:
+    def next_timeout(created, paid, settled, orphan_done):
+        if created is not None and paid is None and not settled:
             return (created + timeout_s) * 1000
         if created is None and paid is not None and not orphan_done:
             return (paid + orphan_wait_s) * 1000
@@ -160,13 +160,13 @@ def _order_fn(timeout_s: int, orphan_wait_s: int, retention_s: int):
 
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (order_id,) = key
-        created, paid, alerted, orphan_done, pays = (state.get if state.exists
+        created, paid, settled, orphan_done, pays = (state.get if state.exists
                                                      else (None, None, False, False, "[]"))
         pays = json.loads(pays)
         emitted = []
         if state.hasTimedOut:
-            if created is not None and paid is None and not alerted:
-                alerted = True
+            if created is not None and paid is None and not settled:
+                settled = True
                 emitted.append(out("alert", order_id, created, created + timeout_s))
             elif created is None and paid is not None and not orphan_done:
                 orphan_done = True
@@ -189,12 +189,13 @@ def _order_fn(timeout_s: int, orphan_wait_s: int, retention_s: int):
                         pays.append([tx, e])
             if created is not None:
                 pays = []
-            if created is not None and paid is not None and paid - created > timeout_s and not alerted:
-                # Paid, but after the deadline; the alert is still due.
-                alerted = True
-                emitted.append(out("alert", order_id, created, created + timeout_s))
-        state.update((created, paid, alerted, orphan_done, json.dumps(pays)))
-        _set_timeout(state, next_timeout(created, paid, alerted, orphan_done))
+            if created is not None and paid is not None and not settled:
+                # Paid in time, or after the deadline, when the alert is still due.
+                settled = True
+                emitted.append(out("paid", order_id, created, epoch=paid) if paid - created <= timeout_s
+                               else out("alert", order_id, created, created + timeout_s))
+        state.update((created, paid, settled, orphan_done, json.dumps(pays)))
+        _set_timeout(state, next_timeout(created, paid, settled, orphan_done))
         if emitted:
             yield pd.DataFrame(emitted, columns=["kind", "order_id", "created_s", "alert_s", "tx_id", "epoch_s"])
 
@@ -205,10 +206,12 @@ def order_timeout_stream(orders: DataFrame, timeout_s: int = 900, orphan_wait_s:
                          retention_s: int = 86_400, delay: str = "1 second") -> DataFrame:
     """Alerts for orders unpaid timeout_s after creation, and orphan payments.
 
-    Output kind 'alert' (order_id, created_s, alert_s = created_s + timeout_s)
+    Output kind 'alert' (order_id, created_s, alert_s = created_s + timeout_s),
+    'paid' (an order paid in time: order_id, created_s, epoch_s of the payment)
     or 'orphan' (a pay row whose order was not created within orphan_wait_s:
-    order_id, tx_id, epoch_s). State per order is kept retention_s past its
-    last relevant time so that repeated rows change nothing.
+    order_id, tx_id, epoch_s). State per order is dropped retention_s after its
+    last relevant time. Rows of an order that come later than that may be
+    reported again; `final_alerts` and `final_orphans` settle such cases.
     """
     rows = orders.select("order_id", normalized_word("action").alias("action"), "tx_id", "epoch_s")
     rows = _stamped(rows.filter(F.col("action").isin("create", "pay")), delay)
@@ -216,6 +219,25 @@ def order_timeout_stream(orders: DataFrame, timeout_s: int = 900, orphan_wait_s:
         _order_fn(timeout_s, orphan_wait_s, retention_s), ORDER_OUT_SCHEMA, ORDER_STATE, "append", TIMEOUT)
 
 
+def final_alerts(reported: DataFrame, timeout_s: int = 900) -> DataFrame:
+    """Orders not paid in time by all reports of an order timeout stream: order_id, created_s, alert_s.
+
+    An alert falls when another report shows the order created earlier and paid
+    in time, or paid before it was created.
+    """
+    orders = reported.groupBy("order_id").agg(F.min("created_s").alias("created_s"), F.min("epoch_s").alias("paid_s"))
+    late = F.col("paid_s").isNull() | (F.col("paid_s") - F.col("created_s") > timeout_s)
+    return (orders.filter(F.col("created_s").isNotNull() & late)
+            .select("order_id", "created_s", (F.col("created_s") + timeout_s).alias("alert_s")))
+
+
+def final_orphans(reported: DataFrame) -> DataFrame:
+    """Payments of an order timeout stream whose order no report shows as created: order_id, tx_id, epoch_s."""
+    created = reported.filter(F.col("created_s").isNotNull()).select("order_id")
+    return (reported.filter(F.col("kind") == "orphan").join(created, "order_id", "left_anti")
+            .select("order_id", "tx_id", "epoch_s"))
+
+
 # ---------------------------------------------------------------- payment / receipt matching
 
 MATCH_SCHEMA = "tx_id STRING, pay_s BIGINT, receipt_s BIGINT, channel STRING, status STRING"

@@ -32,6 +32,7 @@ _NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 _TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 
 CLEAN_SCHEMA = "seq BIGINT, " + ", ".join(f"{f} STRING" for f in REPORT_FIELDS)
+CHECKED_SCHEMA = CLEAN_SCHEMA + ", reason STRING"
 CLEAN_STATE = ("has_anchor BOOLEAN, a_t DOUBLE, a_lon DOUBLE, a_lat DOUBLE, draught STRING, "
                + ", ".join(f"{f} STRING" for f in VOYAGE_FIELDS))
 
@@ -100,49 +101,70 @@ def _clean_fn(max_speed: float, radius: float):
                     filled[f] = remembered[f]
                 else:
                     filled[f] = r[f] if f in KEEP_MARKER_FIELDS else None
-            if anchors_now or not usable or _number(draught) is None:
+            reason = ("bad_draught" if _number(draught) is None else "bad_time" if t is None
+                      else None if usable else "bad_position")
+            if reason is not None:
+                out.append(dict(filled, reason=reason))
+            if anchors_now or reason is not None:
                 continue
             if _haversine(a_lon, a_lat, lon, lat, radius) <= limit_per_ms * (t - a_t):
                 a_t, a_lon, a_lat = t, lon, lat
-                out.append(filled)
+                out.append(dict(filled, reason=None))
         state.update((has_anchor, a_t, a_lon, a_lat, draught, *[remembered[f] for f in VOYAGE_FIELDS]))
         if out:
-            yield pd.DataFrame(out, columns=["seq", *REPORT_FIELDS])
+            yield pd.DataFrame(out, columns=["seq", *REPORT_FIELDS, "reason"])
 
     return fn
 
 
+def checked_track_stream(reports: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
+                         radius_m: float = HAVERSINE_RADIUS_M) -> DataFrame:
+    """Both outputs of the cleaner on a report stream: seq, the fourteen filled fields, and reason.
+
+    `reason` is null for accepted reports and says why the others cannot be
+    checked ('bad_draught', 'bad_time', 'bad_position'). Reports without a
+    draught to fill and those that only fail the speed gate give no row.
+    """
+    rows = reports.select("seq", *REPORT_FIELDS).filter(F.col("mmsi").isNotNull())
+    return rows.groupBy("mmsi").applyInPandasWithState(
+        _clean_fn(max_speed_m_s, radius_m), CHECKED_SCHEMA, CLEAN_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
 def clean_track_stream(reports: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,
                        radius_m: float = HAVERSINE_RADIUS_M) -> DataFrame:
     """Accepted, filled reports of a report stream (seq and the fourteen fields)."""
-    rows = reports.select("seq", *REPORT_FIELDS).filter(F.col("mmsi").isNotNull())
-    return rows.groupBy("mmsi").applyInPandasWithState(
-        _clean_fn(max_speed_m_s, radius_m), CLEAN_SCHEMA, CLEAN_STATE, "append", GroupStateTimeout.NoTimeout)
+    return checked_track_stream(reports, max_speed_m_s, radius_m).filter(F.col("reason").isNull()).drop("reason")
 
 
-def _clean_sinks(path: str, files_path: str | None, positions_path: str | None):
-    """foreachBatch: accepted rows per batch, per-vessel CRLF text files, latest positions."""
+def _clean_sinks(path: str, files_path: str | None, positions_path: str | None, rejects_path: str | None):
+    """foreachBatch: accepted rows per batch, per-vessel CRLF text files, latest positions, rejects."""
     from eventide.operators.tracks import export_lines, latest_positions
 
     write_rows = write_batch(path)
+    write_rejects = write_batch(rejects_path) if rejects_path else None
     write_files = write_batch(files_path, "text", ["mmsi"], lineSep="\r\n") if files_path else None
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        checked = batch.persist()
+        if write_rejects is not None:
+            write_rejects(checked.filter(F.col("reason").isNotNull()).select("seq", "mmsi", "reason"), batch_id)
+        batch = checked.filter(F.col("reason").isNull()).drop("reason")
         write_rows(batch, batch_id)
         if write_files is not None:
             lines = export_lines(batch).repartitionByRange("mmsi", "seq").sortWithinPartitions("mmsi", "seq")
             write_files(lines.select("mmsi", "line"), batch_id)
         if positions_path is not None:
             upsert_latest(latest_positions(batch), positions_path, ["mmsi"], "seq")
-        batch.unpersist()
+        checked.unpersist()
 
     return run
 
 
 def start_clean_tracks(reports: DataFrame, path: str, checkpoint: str, files_path: str | None = None,
-                       positions_path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                       positions_path: str | None = None, rejects_path: str | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Run the streaming cleaner; accepted rows go to path, optionally per-vessel
-    text files under files_path and a latest-position table at positions_path."""
-    return start_each_batch(clean_track_stream(reports), _clean_sinks(path, files_path, positions_path),
+    text files under files_path, a latest-position table at positions_path, and
+    reports that cannot be checked, with the reason, under rejects_path."""
+    return start_each_batch(checked_track_stream(reports), _clean_sinks(path, files_path, positions_path, rejects_path),
                             checkpoint, trigger)

@@ -5,13 +5,16 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.orders import orphan_payments, pay_timeouts
 from eventide.sinks.tables import read_batches
 from eventide.sources.vessel_reports import REPORT_SCHEMA
 from eventide.streaming import lines as live
 from eventide.streaming import shop as live_shop
+from eventide.streaming.late import report_late_rows
+from eventide.streaming.live import run_hot_items
 from eventide.streaming.runner import finish, start_files, trigger_options
 from eventide.streaming.vessels import start_clean_tracks
-from tests.test_tracks import TRACK
+from tests.test_tracks import TRACK, report
 
 ONCE = trigger_options(available_now=True)
 T0 = 1511658000  # 2017-11-26 01:00:00 UTC, a five-minute boundary
@@ -62,12 +65,58 @@ def test_a_late_view_counts_only_in_windows_still_open(spark, scratch):
     assert got == {e: (1 if i < 6 else 2) for i, e in enumerate(ends)}
 
 
-def test_late_rows_are_reported_with_the_windows_they_missed(spark, scratch):
-    source = late_view_log(spark, f"{scratch}/src")
-    finish(live.start_late_rows(source, f"{scratch}/out", f"{scratch}/chk", trigger=ONCE))
-    rows = read_batches(spark, f"{scratch}/out/rows").collect()
-    assert [(r.line_no, r.windows_missed, r.dropped, r.watermark_ms) for r in rows] == [
-        (4, 6, False, (T0 + 1800) * 1000)]
+def add_batches(spark, folder, batches, schema, first=0):
+    """Add files to a source that an earlier run of a query has read."""
+    write_batches(spark, f"{folder}-{first}", [*[[]] * first, *batches], schema)
+    fs_move(spark, f"{folder}-{first}", folder, first)
+
+
+def fs_move(spark, source, folder, first):
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(Path(folder))
+    for status in sorted(fs.listStatus(Path(source)), key=lambda f: f.getPath().getName()):
+        name = status.getPath().getName()
+        if name.startswith("part-") and int(name[5:10]) >= first:
+            fs.rename(status.getPath(), Path(folder, name))
+
+
+def test_late_rows_are_reported_across_separate_runs(spark, scratch):
+    # Made-up log lines. Each run ends with a batch that closes windows and reads nothing.
+    runs = [[[(1, f"1,7,1,pv,{T0}")], [(2, f"2,8,1,fav,{T0 + 1800}")]],
+            [[(3, f"4,7,1,pv,{T0 + 60}"), (4, f"4,7,1,pv,{T0 - 7200}"), (5, "bad")], [(6, f"4,7,1,pv,{T0 + 1801}")]],
+            [[(7, f"4,7,1,pv,{T0 + 120}")], [(8, f"0,0,0,end,{END}")], [(9, f"0,0,0,end,{END}")]]]
+    read = lambda files: spark.read.schema(LINE_SCHEMA).parquet(*files)
+    done, reported = 0, []
+    for batches in runs:
+        add_batches(spark, f"{scratch}/src", batches, LINE_SCHEMA, done)
+        done += len(batches)
+        source = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+        finish(live.start_item_views(source, f"{scratch}/out", f"{scratch}/chk", trigger=ONCE))
+        reported.append(report_late_rows(spark, f"{scratch}/chk", f"{scratch}/late", read))
+        assert report_late_rows(spark, f"{scratch}/chk", f"{scratch}/late", read) == 0
+    rows = {r.line_no: r for r in read_batches(spark, f"{scratch}/late").collect()}
+    assert {k: (r.windows_missed, r.dropped) for k, r in rows.items()} == {3: (6, False), 4: (12, True), 7: (6, False)}
+    assert rows[3].watermark_ms == (T0 + 1800) * 1000 and rows[3].line == f"4,7,1,pv,{T0 + 60}"
+    # every view that the count lacks is one of the reported misses
+    counted = sum(r.views for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert counted + sum(r.windows_missed for r in rows.values()) == 12 * 5
+
+
+def test_live_hot_items_job_resumes_and_writes_each_report_once(spark, scratch):
+    # Made-up log lines as text files; the second run finds new files.
+    first = [f"1,10,7,pv,{T0}", f"2,10,7,pv,{T0 + 299}", "not a line", f"3,20,8,pv,{T0 + 299}"]
+    spark.createDataFrame([(v,) for v in first], "value string").coalesce(1).write.text(f"{scratch}/in")
+    run_hot_items(spark, f"{scratch}/in", f"{scratch}/out", once=True)
+    second = [f"9,20,8,pv,{T0 + 300}", f"0,0,0,end,{END}"]
+    spark.createDataFrame([(v,) for v in second], "value string").coalesce(1).write.mode("append").text(f"{scratch}/in")
+    run_hot_items(spark, f"{scratch}/in", f"{scratch}/out", once=True)
+    reports = read_batches(spark, f"{scratch}/out/reports").collect()
+    assert len({r.window_end_ms for r in reports}) == len(reports) == 13
+    text = {r.window_end_ms: r.report for r in reports}
+    assert text[(T0 + 300) * 1000].startswith("窗口结束时间：2017-11-26 01:05:00.0\nNO1: \t商品ID = 10\t热门度 = 2\nNO2: \t商品ID = 20\t热门度 = 1\n\n===")
+    assert "NO1: \t商品ID = 10\t热门度 = 2\nNO2: \t商品ID = 20\t热门度 = 2\n" in text[(T0 + 600) * 1000]
+    assert [r.value for r in spark.read.parquet(f"{scratch}/out/rejects").collect()] == ["not a line"]
 
 
 def test_hot_items_stream_ranks_each_window_once(spark, scratch):
@@ -98,12 +147,39 @@ def test_login_alerts_across_batches(spark, scratch):
     assert got == [(1, 10, 12), (1, 14, 15)]
 
 
-def test_stream_cleaner_keeps_state_between_batches(spark, scratch):
-    batches = [TRACK[:2], TRACK[2:5], TRACK[5:]]
-    source = write_batches(spark, f"{scratch}/src", batches, REPORT_SCHEMA)
-    finish(start_clean_tracks(source, f"{scratch}/out", f"{scratch}/chk", trigger=ONCE))
+@pytest.mark.parametrize("cuts", [(2, 5), (7,), ()])
+def test_stream_cleaner_keeps_state_and_sets_rejects_aside(spark, scratch, cuts):
+    other = [report(20, "00:00:00", "0.013", "5", mmsi="412000002"), report(21, "bad time", "0.013", "", mmsi="412000002"),
+             report(22, "00:07:00", "181.5", "0", mmsi="412000002"), report(23, "bad time", "x", "-", mmsi="412000003"),
+             report(24, "00:00:00", "0.0", "N/A", mmsi="412000004"), report(25, "00:01:00", "50.0", "5", mmsi="412000004")]
+    rows, ends = [*TRACK, *other], [0, *cuts, len(TRACK) + len(other)]
+    source = write_batches(spark, f"{scratch}/src", [rows[a:b] for a, b in zip(ends, ends[1:])], REPORT_SCHEMA)
+    finish(start_clean_tracks(source, f"{scratch}/out", f"{scratch}/chk", rejects_path=f"{scratch}/rejects", trigger=ONCE))
     got = {r.seq: (r.draught, r.eta, r.dest) for r in read_batches(spark, f"{scratch}/out").collect()}
     assert got == {2: ("9.5", "0", None), 4: ("10", "E2", "B"), 5: ("0.0", "E2", "B")}
+    rejects = {r.seq: (r.mmsi[-1], r.reason) for r in read_batches(spark, f"{scratch}/rejects").collect()}
+    assert rejects == {7: ("1", "bad_draught"), 8: ("1", "bad_draught"), 21: ("2", "bad_time"), 22: ("2", "bad_position"),
+                       23: ("3", "bad_draught"), 24: ("4", "bad_draught")}
+
+
+DAY = 86_400
+
+
+def test_order_rows_days_apart_give_the_batch_result(spark, scratch):
+    schema = "order_id bigint, action string, tx_id string, epoch_s bigint"
+    # Made-up orders: created again after payment, paid before creation, paid days late, paid twice, never created, never paid.
+    rows = [(1, "create", "", T0), (1, "pay", "a", T0 + 5), (1, "create", "", T0 + 3 * DAY), (2, "pay", "b", T0), (2, "create", "", T0 + 3 * DAY),
+            (3, "create", "", T0), (3, "pay", "c", T0 + 4 * DAY), (4, "create", "", T0), (4, "pay", "d", T0 + 9), (4, "pay", "d", T0 + 3 * DAY),
+            (5, "pay", "e", T0), (5, "pay", "e", T0 + 3 * DAY), (6, "create", "", T0), (6, "create", "", T0 + 3 * DAY)]
+    by_time = {}
+    for row in sorted(rows, key=lambda r: r[3]):
+        by_time.setdefault(row[3], []).append(row)
+    source = write_batches(spark, f"{scratch}/src", [*by_time.values(), [(0, "create", "", END)], [(0, "create", "", END)]], schema)
+    finish(start_files(live_shop.order_timeout_stream(source), f"{scratch}/out", f"{scratch}/chk", ONCE))
+    reported, table = spark.read.parquet(f"{scratch}/out"), spark.createDataFrame(rows, schema)
+    want = sorted((r.order_id, r.created_s) for r in pay_timeouts(table).collect())
+    assert sorted((r.order_id, r.created_s) for r in live_shop.final_alerts(reported).collect()) == want == [(3, T0), (6, T0)]
+    assert sorted(map(tuple, live_shop.final_orphans(reported).collect())) == sorted(map(tuple, orphan_payments(table).collect()))
 
 
 def test_order_timeouts_and_orphans(spark, scratch):
