@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -53,8 +54,8 @@ def blacklist(clicks: DataFrame, cap: int = 100) -> DataFrame:
     return _crossings(_with_day(clicks), cap).select(*PAIR_DAY, "clicks", F.col("cut_s").alias("blocked_at_s"))
 
 
-def _split_at_cap(clicks: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
-    """The clicks under the cap and those beyond it, by time, province, city.
+def _split_at_cap(clicks: DataFrame, cap: int, order: Sequence[str] = ("province", "city")) -> tuple[DataFrame, DataFrame]:
+    """The clicks under the cap and those beyond it, by time and then `order`.
 
     Only the clicks of the second in which a pair crosses the cap are ranked.
     """
@@ -65,17 +66,17 @@ def _split_at_cap(clicks: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
     placed = days.join(cut, same_pair, "left")
     at_cut = F.col("room").isNotNull() & F.col("epoch_s").eqNullSafe(F.col("cut_s"))
     # rows that tie in the hash as well are equal, so both sides split them alike
-    order = [F.asc_nulls_first("province"), F.asc_nulls_first("city"), F.xxhash64(*cols)]
-    ranked = placed.filter(at_cut).withColumn("_k", F.row_number().over(Window.partitionBy(*PAIR_DAY).orderBy(*order)))
+    by = [*[F.asc_nulls_first(c) for c in order], F.xxhash64(*cols)]
+    ranked = placed.filter(at_cut).withColumn("_k", F.row_number().over(Window.partitionBy(*PAIR_DAY).orderBy(*by)))
     under = placed.filter(F.col("room").isNull() | (F.col("epoch_s") < F.col("cut_s"))).select(*cols)
     beyond = placed.filter(F.col("epoch_s") > F.col("cut_s")).select(*cols)
     return (under.unionByName(ranked.filter(F.col("_k") <= F.col("room")).select(*cols)),
             beyond.unionByName(ranked.filter(F.col("_k") > F.col("room")).select(*cols)))
 
 
-def capped(clicks: DataFrame, cap: int = 100) -> DataFrame:
-    """The first cap clicks of each (user_id, ad_id, UTC day), by time, province, city."""
-    return _split_at_cap(clicks, cap)[0]
+def capped(clicks: DataFrame, cap: int = 100, order: Sequence[str] = ("province", "city")) -> DataFrame:
+    """The first cap clicks of each (user_id, ad_id, UTC day), by time and then `order`."""
+    return _split_at_cap(clicks, cap, order)[0]
 
 
 def capped_excess(clicks: DataFrame, cap: int = 100) -> DataFrame:

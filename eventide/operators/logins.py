@@ -50,3 +50,27 @@ def fail_streaks(logins: DataFrame, max_gap_s: int = 2, min_fails: int = 2,
     return (streaks.groupBy("user_id", F.col("start_t_run").alias("start_s"))
             .agg(F.max("epoch_s").alias("end_s"), F.sum("fails").cast("bigint").alias("fails"))
             .filter(F.col("fails") >= min_fails))
+
+
+def successes_after_streaks(logins: DataFrame, max_wait_s: int = 2, max_gap_s: int = 2, min_fails: int = 2,
+                            chunk_s: int = 86_400) -> DataFrame:
+    """Failure streaks that end in a success at most max_wait_s after their last failure.
+
+    Output: the columns of `fail_streaks`, success_s (the earliest such
+    success) and ip (the smallest one of the user's successes in that second). A
+    success in the second of the last failure counts as after it. A success ends
+    only the last streak before it. The next success is found by the chunked
+    scan, backwards in time.
+    """
+    outcome = normalized_word("outcome")
+    seconds = (logins.select("user_id", "epoch_s", "ip", outcome.alias("o")).filter(F.col("o").isin(FAIL, SUCCESS))
+               .groupBy("user_id", "epoch_s")
+               .agg(F.max(F.col("o") == SUCCESS).alias("success"), F.min(F.when(F.col("o") == SUCCESS, F.col("ip"))).alias("ip")))
+    back = seconds.select("user_id", "epoch_s", (-F.col("epoch_s")).alias("back"), F.when(F.col("success"), F.struct("epoch_s", "ip")).alias("s"))
+    following = last_non_null(back, ["user_id"], "back", ["s"], suffix="_next", chunk_size=chunk_s)
+    ended = (fail_streaks(logins, max_gap_s, min_fails, chunk_s)
+             .join(following.select("user_id", F.col("epoch_s").alias("end_s"), F.col("s_next").alias("s")), ["user_id", "end_s"])
+             .filter(F.col("s.epoch_s") - F.col("end_s") <= max_wait_s))
+    last = F.max_by(F.struct("start_s", "end_s", "fails", "s.ip"), "end_s")
+    return (ended.groupBy("user_id", F.col("s.epoch_s").alias("success_s")).agg(last.alias("r"))
+            .select("user_id", "r.start_s", "r.end_s", "r.fails", "success_s", "r.ip"))

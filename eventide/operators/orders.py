@@ -70,6 +70,34 @@ def reconcile(events: DataFrame, receipts: DataFrame, max_gap_s: int = 1800) ->
     return joined.select("tx_id", "pay_s", "receipt_s", "channel", status.alias("status"))
 
 
+def order_ledger(events: DataFrame, receipts: DataFrame, timeout_s: int = 900) -> DataFrame:
+    """Where each order stands: order_id, created_s, paid_s, tx_id, receipt_s, state.
+
+    paid_s and tx_id are those of the earliest payment, receipt_s is the earliest
+    receipt of exactly that tx_id (an empty one has none). state is the first
+    that applies of 'never_created', 'unpaid', 'no_receipt', 'paid_late' (more
+    than timeout_s after creation) and 'settled'.
+    """
+    e = with_action(events).filter(F.col("action").isin(CREATE, PAY))
+    orders = e.groupBy("order_id").agg(F.min(F.when(F.col("action") == CREATE, F.col("epoch_s"))).alias("created_s"),
+                                       F.min(F.when(F.col("action") == PAY, F.struct("epoch_s", "tx_id"))).alias("p"))
+    orders = orders.select("order_id", "created_s", F.col("p.epoch_s").alias("paid_s"), "p.tx_id")
+    # orders without a transaction match no receipt; a key of their own spreads them over the join's tasks
+    key = F.when(F.col("tx_id") != "", F.concat(F.lit("t"), "tx_id")).otherwise(F.concat(F.lit("o"), F.col("order_id").cast("string")))
+    first = receipts.groupBy(F.concat(F.lit("t"), "tx_id").alias("key")).agg(F.min("epoch_s").alias("receipt_s"))
+    state = (F.when(F.col("created_s").isNull(), "never_created").when(F.col("paid_s").isNull(), "unpaid")
+             .when(F.col("receipt_s").isNull(), "no_receipt")
+             .when(F.col("paid_s") - F.col("created_s") > timeout_s, "paid_late").otherwise("settled"))
+    return (orders.withColumn("key", key).join(first, "key", "left")
+            .select("order_id", "created_s", "paid_s", "tx_id", "receipt_s", state.alias("state")))
+
+
+def unmatched_receipts(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Receipts whose tx_id no payment names (input columns)."""
+    paid = with_action(events).filter((F.col("action") == PAY) & (F.col("tx_id") != "")).select("tx_id")
+    return receipts.join(paid, "tx_id", "left_anti").select(*receipts.columns)
+
+
 def pay_latency_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per UTC day of creation: paid orders and approximate p50, p90, p99 delays (s).
 

@@ -49,18 +49,19 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
-                 prefix: str = "prev_", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+                 prefix: str = "prev_", chunk_size: int = DEFAULT_CHUNK, then: Sequence[str] = ()) -> DataFrame:
     """Add prefix+col for each col: its value on the key's previous row in order_col order.
 
     Equivalent to `lag` over (keys, order_col); null on a key's first row.
-    order_col must be unique within keys.
+    Rows that tie in order_col are ordered by the columns `then`; together
+    they must be unique within keys.
     """
-    keys, cols = list(keys), list(cols)
+    keys, cols, order = list(keys), list(cols), [order_col, *then]
     carried = [order_col, *[c for c in cols if c != order_col]]
     with_chunk = df.withColumn("_chunk", chunk_of(order_col, chunk_size))
-    w = Window.partitionBy(*keys, "_chunk").orderBy(order_col)
+    w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     lagged = with_chunk.select("*", *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carried])
-    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(order_col))
+    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.struct(*order))
     summary = lagged.groupBy(*keys, "_chunk").agg(last.alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_chunk")
     carry = summary.select(*keys, "_chunk", F.lag("_last").over(across).alias("_carry"))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.functions.parsing import normalized_word
 from eventide.operators import clicks as ops
+from eventide.operators.journeys import purchases_by_ad
+from eventide.operators.windows import tumbling_counts
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
 
@@ -41,6 +44,17 @@ def hot_ads_daily_by_province(spark: SparkSession, tables_dir: str, n: int = 3)
     return ops.top_ads_daily_by_province(_clicks(spark, tables_dir), n)
 
 
+def ad_clicks_hourly_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per hour, province and city, both normalised."""
+    clicks = _clicks(spark, tables_dir).select(normalized_word("province").alias("province"), normalized_word("city").alias("city"), "epoch_s")
+    return tumbling_counts(clicks, ["province", "city"], count_name="clicks")
+
+
+def ad_purchase_attribution(spark: SparkSession, tables_dir: str, window_s: int = 86_400) -> DataFrame:
+    """Clicks per ad, and the purchases of users whose latest click within window_s before was on it."""
+    return purchases_by_ad(_clicks(spark, tables_dir), read_table(spark, tables_dir, "user_actions"), window_s)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 AD_CLICKS_BY_PROVINCE_SLIDING_SQL = """
@@ -74,3 +88,19 @@ SELECT day, province, CAST(rank AS INTEGER) AS rank, ad_id, clicks FROM (
         FROM ad_clicks GROUP BY ALL))
 WHERE rank <= 3
 """
+
+AD_CLICKS_HOURLY_BY_CITY_SQL = """
+SELECT CAST((epoch_s // 3600 + 1) * 3600000 AS BIGINT) AS window_end_ms, lower(regexp_replace(province, '^\\s+|\\s+$', '', 'g')) AS province,
+       lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city, CAST(count(*) AS BIGINT) AS clicks
+FROM ad_clicks GROUP BY ALL
+"""
+
+AD_PURCHASE_ATTRIBUTION_SQL = """
+WITH c AS (SELECT user_id, epoch_s, min(ad_id) AS ad_id FROM ad_clicks GROUP BY ALL),
+p AS (SELECT c.ad_id, b.user_id FROM (SELECT user_id, epoch_s FROM user_actions WHERE behavior = 'buy') b
+      ASOF JOIN c ON b.user_id = c.user_id AND b.epoch_s >= c.epoch_s WHERE b.epoch_s - c.epoch_s <= 86400),
+s AS (SELECT ad_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers FROM p GROUP BY ad_id)
+SELECT a.ad_id, count(*) AS clicks, count(DISTINCT user_id) AS clickers, coalesce(any_value(purchases), 0) AS purchases,
+       coalesce(any_value(buyers), 0) AS buyers
+FROM ad_clicks a LEFT JOIN s ON s.ad_id = a.ad_id GROUP BY a.ad_id
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators.logins import fail_streaks
+from eventide.operators.logins import fail_streaks, successes_after_streaks
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
 
@@ -15,6 +15,12 @@ def login_fail_streaks(spark: SparkSession, tables_dir: str, max_gap_s: int = 2)
     return fail_streaks(read_table(spark, tables_dir, "login_events"), max_gap_s)
 
 
+def login_success_after_failures(spark: SparkSession, tables_dir: str, max_wait_s: int = 2) -> DataFrame:
+    """Successful logins right after a run of failures, a sign of a guessed password."""
+    use_utc(spark)
+    return successes_after_streaks(read_table(spark, tables_dir, "login_events"), max_wait_s)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 LOGIN_FAIL_STREAKS_SQL = """
@@ -28,3 +34,10 @@ k AS (SELECT b.*, sum(CASE WHEN brk THEN 1 ELSE 0 END) OVER (PARTITION BY user_i
 SELECT user_id, min(t) AS start_s, max(t) AS end_s, CAST(sum(m) AS BIGINT) AS fails
 FROM k GROUP BY user_id, sid HAVING sum(m) >= 2
 """
+
+LOGIN_SUCCESS_AFTER_FAILURES_SQL = f"""
+WITH k AS ({LOGIN_FAIL_STREAKS_SQL}),
+s AS (SELECT user_id, epoch_s AS t, min(ip) AS ip FROM login_events WHERE lower(trim(outcome)) = 'success' GROUP BY ALL)
+SELECT k.user_id, start_s, end_s, fails, min(s.t) AS success_s, arg_min(struct_pack(ip := s.ip), s.t).ip AS ip
+FROM k JOIN s ON s.user_id = k.user_id AND s.t BETWEEN k.end_s AND k.end_s + 2 GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.eventtime import bucket_index, format_window_end, utc_day
+from eventide.operators import journeys
 from eventide.operators.ranking import rank_changes, top_n
 from eventide.operators.sessions import gap_sessions
 from eventide.operators.traffic import (hourly_distinct_users, hourly_distinct_users_sketch,
@@ -214,6 +215,21 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_s: int = 1800) -> Da
     return gap_sessions(actions, ["user_id"], "epoch_s", gap_s, measures)
 
 
+def next_items_topn(spark: SparkSession, tables_dir: str, n: int = TOP_N, max_gap_s: int = 1800) -> DataFrame:
+    """The n items that users most often view right after each item, to recommend what to show next."""
+    return journeys.next_items(_actions(spark, tables_dir), n, max_gap_s)
+
+
+def user_retention_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the users first seen on a day come back on each later day."""
+    return journeys.daily_retention(_actions(spark, tables_dir))
+
+
+def purchase_funnel_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users per category who view, then put something in the cart, then buy."""
+    return journeys.purchase_funnel(_actions(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over tables registered under their own names; tests compare
 # each job with the statement of the same name.
@@ -328,3 +344,34 @@ SELECT user_id, min(epoch_s) AS start_s, max(epoch_s) AS end_s, CAST(sum(actions
        CAST(sum(views) AS BIGINT) AS views
 FROM k GROUP BY user_id, sid
 """
+
+NEXT_ITEMS_TOPN_SQL = """
+WITH v AS (SELECT DISTINCT user_id, epoch_s, item_id FROM user_actions WHERE behavior = 'pv' AND item_id IS NOT NULL),
+m AS (SELECT lag(item_id) OVER w AS item_id, item_id AS next_item_id, epoch_s - lag(epoch_s) OVER w AS gap
+      FROM v WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, item_id)),
+c AS (SELECT item_id, next_item_id, CAST(count(*) AS BIGINT) AS moves FROM m
+      WHERE item_id <> next_item_id AND gap <= 1800 GROUP BY ALL)
+SELECT item_id, CAST(rank AS INTEGER) AS rank, next_item_id, moves FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY moves DESC, next_item_id) AS rank FROM c)
+WHERE rank <= 5
+"""
+
+USER_RETENTION_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT user_id, epoch_s // 86400 AS day FROM user_actions WHERE epoch_s >= 1000000000 AND epoch_s < 4102444800),
+u AS (SELECT user_id, min(day) AS first FROM d GROUP BY user_id)
+SELECT DATE '1970-01-01' + CAST(first AS INTEGER) AS cohort_day, CAST(day - first AS INTEGER) AS days_later,
+       CAST(count(*) AS BIGINT) AS users, (SELECT count(*) FROM u WHERE u.first = c.first) AS cohort_users
+FROM d JOIN u AS c USING (user_id) GROUP BY first, day
+"""
+
+PURCHASE_FUNNEL_BY_CATEGORY_SQL = """
+WITH a AS (SELECT category_id, user_id, behavior, epoch_s FROM user_actions
+           WHERE category_id IS NOT NULL AND epoch_s BETWEEN 1000000000 AND 4102444800),
+v AS (SELECT category_id, user_id, min(epoch_s) AS t FROM a WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT a.category_id, a.user_id, min(epoch_s) AS t FROM a JOIN v USING (category_id, user_id)
+      WHERE behavior = 'cart' AND epoch_s >= t GROUP BY ALL),
+b AS (SELECT DISTINCT a.category_id, a.user_id FROM a JOIN c USING (category_id, user_id) WHERE behavior = 'buy' AND epoch_s >= t)
+SELECT category_id, count(*) AS viewers, (SELECT count(*) FROM c WHERE c.category_id = v.category_id) AS carters,
+       (SELECT count(*) FROM b WHERE b.category_id = v.category_id) AS buyers
+FROM v GROUP BY category_id
+"""

@@ -2,11 +2,12 @@
 
 import pytest
 
-from eventide.plans import ads, lines, logins, orders, shop, vessels
+from eventide.plans import ads, lines, logins, orders, service_logs, shop, vessels
 from eventide.testing.compare import diff_frames, duckdb_frame
 
 TABLES = ["user_actions", "behavior_lines", "vessel_reports", "vessel_registry", "ad_clicks",
-          "login_events", "order_events", "receipts", "voyage_reports", "ports"]
+          "login_events", "order_events", "receipts", "voyage_reports", "ports",
+          "service_lines"]
 
 CASES = {
     "page_view_events": (shop.page_view_events_job, shop.PAGE_VIEW_EVENTS_SQL),
@@ -56,6 +57,15 @@ CASES = {
     "vessel_track_summary": (vessels.vessel_track_summary, vessels.VESSEL_TRACK_SUMMARY_SQL),
     "vessel_destination_changes": (vessels.vessel_destination_changes, vessels.VESSEL_DESTINATION_CHANGES_SQL),
     "unknown_vessel_reports": (vessels.unknown_vessel_reports, vessels.UNKNOWN_VESSEL_REPORTS_SQL),
+    "next_items_topn": (shop.next_items_topn, shop.NEXT_ITEMS_TOPN_SQL),
+    "user_retention_daily": (shop.user_retention_daily, shop.USER_RETENTION_DAILY_SQL),
+    "purchase_funnel_by_category": (shop.purchase_funnel_by_category, shop.PURCHASE_FUNNEL_BY_CATEGORY_SQL),
+    "ad_clicks_hourly_by_city": (ads.ad_clicks_hourly_by_city, ads.AD_CLICKS_HOURLY_BY_CITY_SQL),
+    "ad_purchase_attribution": (ads.ad_purchase_attribution, ads.AD_PURCHASE_ATTRIBUTION_SQL),
+    "login_success_after_failures": (logins.login_success_after_failures, logins.LOGIN_SUCCESS_AFTER_FAILURES_SQL),
+    "load_service_logs": (service_logs.load_service_logs, service_logs.LOAD_SERVICE_LOGS_SQL),
+    "order_ledger_from_lines": (service_logs.order_ledger_from_lines, service_logs.ORDER_LEDGER_FROM_LINES_SQL),
+    "ad_report_from_lines": (service_logs.ad_report_from_lines, service_logs.AD_REPORT_FROM_LINES_SQL),
     "vessel_port_calls": (vessels.vessel_port_calls, vessels.VESSEL_PORT_CALLS_SQL),
 }
 

@@ -2,10 +2,11 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.clicks import blacklist, capped, capped_excess
-from eventide.operators.logins import fail_streaks
+from eventide.operators.logins import fail_streaks, successes_after_streaks
 from eventide.operators.orders import pay_latency_quantiles, pay_timeouts, reconcile
 
 DAY = 1_772_409_600  # 2026-03-02 00:00:00 UTC
@@ -115,3 +116,19 @@ def test_latency_quantiles_rank_error(spark, tables_root):
             target = q * len(delays)
             slack = 0.01 * len(delays) + 1
             assert lo - slack <= target <= hi + slack
+
+
+@pytest.mark.parametrize("chunk_s", [5, 86_400])
+def test_a_success_ends_one_streak_only(spark, chunk_s):
+    # Made-up logins from a documentation address range: time, outcome, address.
+    events = {1: [(0, "fail", "a"), (1, "fail", "a"), (3, "success", "192.0.2.9"), (3, "Success ", "192.0.2.10"), (3, "success", None), (4, "success", "192.0.2.1")],
+              2: [(0, "fail", None), (0, "fail", None), (0, "success", None), (2, "success", "192.0.2.1")],
+              3: [(0, "fail", None), (1, "fail", None), (4, "success", None)],
+              4: [(8, "fail", None), (9, "fail", None), (12, "fail", None), (13, "fail", None), (14, "success", "192.0.2.7")],
+              5: [(0, "fail", None), (1, "success", None)]}
+    rows = [(user, ip, outcome, DAY + t) for user, seen in events.items() for t, outcome, ip in seen]
+    df = spark.createDataFrame(rows[::-1], "user_id bigint, ip string, outcome string, epoch_s bigint")
+    for wait, more in ((2, []), (6, [(3, 0, 1, 2, 4, None)])):
+        got = sorted((r.user_id, r.start_s - DAY, r.end_s - DAY, r.fails, r.success_s - DAY, r.ip)
+                     for r in successes_after_streaks(df, wait, chunk_s=chunk_s).collect())
+        assert got == [(1, 0, 1, 2, 3, "192.0.2.10"), (2, 0, 0, 2, 0, None), *more, (4, 12, 13, 2, 14, "192.0.2.7")]

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from eventide.operators.cleaning import fill_fields, report_rejects
 from eventide.operators.gate import speed_gate
-from eventide.operators.tracks import clean_tracks, export_lines, gate_only, legs_with_distance
+from eventide.operators.tracks import (clean_tracks, draught_band, export_lines, gap_flags, gate_only, legs_with_distance,
+                                       reported_speed_flags, wkt_points)
+from eventide.plans.jobs import write_track_files
 from eventide.sources.vessel_reports import REPORT_FIELDS, REPORT_SCHEMA
 
 
@@ -100,3 +102,41 @@ def test_accepted_consecutive_positions_obey_the_speed_limit(spark, sample_repor
     lg = legs_with_distance(clean.select("seq", *REPORT_FIELDS), "haversine")
     too_fast = lg.filter(F.col("distance_m") > F.lit(12.85 / 1000) * F.col("elapsed_ms") * (1 + 1e-9))
     assert too_fast.count() == 0
+
+
+def test_gap_and_speed_flags_on_legs(spark):
+    # Made-up reports one degree of longitude (60.1 sea miles) apart on the equator; the speed is in knots.
+    rows = [report(1, "00:00:00", "0.0", "5"), report(2, "06:00:00", "1.0", "5"), report(3, "12:01:00", "2.0", "5"), report(4, "12:30:00", "2.0", "5"),
+            report(5, "bad", "3.0", "5"), report(6, "13:00:00", "x", "5")]
+    speeds = {2: "10.01", 3: "10", 4: "0", 5: "99", 6: "99"}
+    rows = [tuple(speeds.get(r[0], v) if i == 1 + REPORT_FIELDS.index("speed") else v for i, v in enumerate(r)) for r in rows]
+    flags = {r.seq: r.too_fast for r in reported_speed_flags(track(spark, rows)).collect()}
+    assert flags == {2: True, 3: False, 4: False, 5: None, 6: None}
+    gaps = {r.seq: (r.elapsed_ms, r.gap) for r in gap_flags(track(spark, rows), max_gap_hours=6).collect()}
+    assert gaps == {2: (21_600_000, False), 3: (21_660_000, True), 4: (1_740_000, False), 5: (None, None), 6: (None, None)}
+
+
+def test_wkt_points_keep_the_text_and_read_it_back(spark):
+    rows = [report(1, "00:00:00", "1.50", "5", lat="-2"), report(2, "00:00:00", "1e1", "5"), report(3, "00:00:00", " 1", "5"), report(4, "00:00:00", None, "5")]
+    got = {r.seq: (r.wkt, r.x, r.y) for r in wkt_points(track(spark, rows)).collect()}
+    assert got == {1: ("POINT(1.50 -2)", 1.5, -2.0), 2: ("POINT(1e1 0.0)", 10.0, 0.0), 3: (None, None, None), 4: (None, None, None)}
+
+
+def test_draught_band_includes_its_limits(spark):
+    rows = [report(i, "00:00:00", "0.0", d) for i, d in enumerate(["5", "4.99", "12", "12.01", "0", "abc", None])] + [
+        report(8, "00:00:00", "0.0", "5", mmsi="412000002"), report(9, "00:00:00", "0.0", "5", mmsi="412000003")]
+    registry = spark.createDataFrame([("412000001", 10.0), ("412000002", 0.0), ("412000004", 10.0)], "mmsi string, max_draught double")
+    got = sorted(map(tuple, draught_band(track(spark, rows), registry).collect()))
+    assert got == [(0, "412000001", 5.0, 10.0), (2, "412000001", 12.0, 10.0)]
+
+
+def test_vessels_of_two_similar_inputs_get_one_file_each(spark, scratch):
+    # Made-up vessels; the second input differs from the first in one value.
+    rows = [report(i, f"00:{i:02}:00", "0.0", "5", mmsi=f"41200000{i % 3}") for i in range(30)]
+    for rows, id_ in ((rows, "one"), (rows, "one"), ([*rows[:-1], report(29, "00:29:00", "0.1", "5", mmsi="412000002")], "two")):
+        write_track_files(track(spark, rows).repartition(5), f"{scratch}/tracks", id_)
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = Path(scratch).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(Path(f"{scratch}/tracks/input=*/attempt-*/mmsi=*/part-*"))
+    assert len(found) == 6
+    text = [r.value for r in spark.read.option("lineSep", "\r\n").text(found[0].getPath().toString()).collect()]
+    assert len(text) == 10 and [t.split(",")[1][14:16] for t in text] == sorted(t.split(",")[1][14:16] for t in text)
