@@ -18,13 +18,15 @@ in a document after its first one is a repetition.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import small_or_shuffled, stored
+from eventide.llm.tables import stored
 from eventide.llm.words import mix, slices
 
 #: Bytes of the shortest repeat.
@@ -32,22 +34,25 @@ LENGTH = 50
 #: Bytes of the grams that assign strings to buckets.
 GRAM = 20
 #: Bytes of text whose grams are ranked at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
+#: Bytes of texts that are searched for shared grams together.
+BLOCK_BYTES = 8 << 20
 #: Different fragments that one suffix array holds, about 70 bytes each.
-BUCKET_FRAGMENTS = 30_000
-#: Grams in the map of repeated ones that may be sent to all tasks.
-SENT_GRAMS = 3_000_000
+BUCKET_FRAGMENTS = 10_000
 
-BYTES = mix(np.arange(256, dtype=np.uint64), 11)
+#: Bytes of a fragment's digest. With 12, two of 10**13 fragments share one once in a thousand corpora.
+NAME_BYTES = 12
+
+BYTES = mix(np.arange(256, dtype=np.uint64), 11).astype(np.uint32)
 #: A number below the k-th of these has a zero byte more at its front.
 BYTE_STEPS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
 
 
-def gram_codes(data: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit code of the `size` bytes from each place on."""
-    shift = lambda places: np.uint64(pow(0x9E3779B97F4A7C15, places, 1 << 64))
-    code, length = np.zeros(len(data), np.uint64), 0
-    power, width = BYTES[data], 1  # codes of 1, 2, 4, 8, ... bytes; those that add up to `size` are joined
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 32-bit hash of the `size` bytes from each place on."""
+    shift = lambda places: np.uint32(pow(0x9E3779B1, places, 1 << 32))
+    code, length = np.zeros(len(data), np.uint32), 0
+    power, width = BYTES[data], 1  # hashes of 1, 2, 4, 8, ... bytes; those that add up to `size` are joined
     while True:
         if size & width:
             code = code[:len(data) - length - width + 1] + power[length:] * shift(length)
@@ -57,6 +62,16 @@ def gram_codes(data: np.ndarray, size: int) -> np.ndarray:
         power, width = power[:-width] + power[width:] * shift(width), 2 * width
 
 
+def gram_codes(data: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """A 48-bit code of the `size` bytes from each of these places on. That different grams may share one does no harm."""
+    grams = np.zeros((len(places), -(-size // 8) * 8), np.uint8)
+    grams[:, :size] = np.lib.stride_tricks.sliding_window_view(data, size)[places]
+    code = np.zeros(len(places), np.uint64)
+    for word in grams.view(np.uint64).T:
+        code = mix(code ^ word)
+    return (code >> np.uint64(16)).astype(np.int64)
+
+
 def smallest_within(values: np.ndarray, reach: int) -> np.ndarray:
     """The smallest of the `reach` values from each place on."""
     width = 1
@@ -87,37 +102,97 @@ def text_blocks(texts: list[bytes], length: int) -> Iterator[tuple[list[bytes],
 
 
 def block_fragments(parts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of all fragments: part, start in it, length, and code of the gram."""
+    """Of all fragments: part, start in it, length, and code of the gram. Parts have at least `length` bytes."""
     data = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.array([len(p) for p in parts], np.int64)
     ends = np.cumsum(sizes)
-    codes = gram_codes(data, gram)
     # rank and place in one number: the first of equal grams counts
-    ranks = (mix(codes, 12) & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(codes), dtype=np.uint64)
-    best = (smallest_within(ranks, length - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    part = np.repeat(np.arange(len(parts)), sizes)[:len(best)]
-    inside = np.arange(len(best)) <= ends[part] - length
-    place = np.flatnonzero(inside)
-    best, part = best[place], part[place]
-    new = np.r_[True, (best[1:] != best[:-1]) | (part[1:] != part[:-1])]
-    first = np.flatnonzero(new)
-    strings = np.diff(np.append(first, len(best)))
-    part = part[first]
-    return part, place[first] - (ends - sizes)[part], strings + length - 1, codes[best[first]]
-
-
-def fragments(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """gram, doc_id, version, start, length of all fragments of `texts` (doc_id, version, body)."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, versions = batch["doc_id"].to_numpy(zero_copy_only=False), batch["version"].to_numpy(zero_copy_only=False)
-            for parts, of, begin in text_blocks(batch["body"].to_pylist(), length):
-                part, start, size, code = block_fragments(parts, length, gram)
-                row = np.array(of)[part]
-                yield pa.RecordBatch.from_pydict({"gram": code.view(np.int64), "doc_id": ids[row], "version": versions[row],
-                                                  "start": np.array(begin)[part] + start, "length": size.astype(np.int32)})
-
-    return texts.mapInArrow(cut, "gram long, doc_id long, version int, start long, length int")
+    ranks = gram_hashes(data, gram).astype(np.uint64)
+    ranks *= np.uint64(0x9E3779B97F4A7C15)
+    ranks &= np.uint64(0xFFFFFFFF00000000)
+    ranks |= np.arange(len(ranks), dtype=np.uint64)
+    best = smallest_within(ranks, length - gram + 1)
+    # a fragment begins with each text and where the gram changes; strings do not reach over a text's end
+    start = np.union1d(np.flatnonzero(best[1:] != best[:-1]) + 1, ends - sizes)
+    part = np.searchsorted(ends, start, side="right")
+    strings = np.minimum(np.append(start[1:], len(data)), ends[part] - length + 1) - start
+    held = strings > 0
+    start, part, strings = start[held], part[held], strings[held]
+    places = (best[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return part, start - (ends - sizes)[part], strings + length - 1, gram_codes(data, places, gram)
+
+
+def shared_codes(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The codes that stand in several rows, ascending. `rows` is ascending."""
+    order = np.argsort(codes, kind="stable")
+    codes, rows = codes[order], rows[order]
+    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]]) if len(codes) else np.empty(0, np.int64)
+    last = np.append(first[1:], len(codes)) - 1
+    return codes[first[rows[first] != rows[last]]]
+
+
+def repeated_fragments(texts: DataFrame, length: int, gram: int, block_bytes: int) -> DataFrame:
+    """The fragments under grams that several texts hold: name, doc_id, version, start.
+
+    `name` is a digest of the fragment. One row of each block's equal fragments
+    also has gram, piece (the fragment), and the block's first and last doc_id with it.
+    `texts` has doc_id, version and body.
+    """
+    size = texts.agg(F.sum(F.length("body"))).first()[0] or 0
+    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "version"), F.lit(size // block_bytes + 1)).cast("int"))
+
+    def cut(bodies: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        for parts, of, begin in text_blocks(bodies, length):
+            part, start, size, code = block_fragments(parts, length, gram)
+            yield np.array(of)[part], np.array(begin)[part] + start, size, code
+
+    def list_grams(table: pa.Table) -> pa.Table:
+        codes = np.unique(np.concatenate([np.empty(0, np.int64), *(code for *_, code in cut(table["body"].to_pylist()))]))
+        return pa.table({"block": np.full(len(codes), table["block"][0].as_py(), np.int32), "gram": codes})
+
+    def name_pieces(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        ids, versions, bodies = table["doc_id"].to_numpy(), table["version"].to_numpy(), table["body"].to_pylist()
+        row, start, size, code = (np.concatenate(x) for x in zip((np.empty(0, np.int64),) * 4, *cut(bodies)))
+        held = np.flatnonzero(np.isin(code, np.union1d(shared_codes(code, row), elsewhere["gram"].to_numpy())))
+        row, start, size, code = row[held], start[held], size[held], code[held]
+        pieces = pa.array([bodies[i][a:a + n] for i, a, n in zip(row.tolist(), start.tolist(), size.tolist())], pa.binary()).dictionary_encode()
+        of, different = pieces.indices.to_numpy(), pieces.dictionary
+        names = pa.array([md5(p).digest()[:NAME_BYTES] for p in different.to_pylist()], pa.binary())
+        # rows are in the order of ids, so that the first row of a fragment has the smallest and the last row the largest
+        first, at = np.unique(of, return_index=True)[1], np.arange(len(of))
+        last = np.zeros(len(different), np.int64)
+        np.maximum.at(last, of, at)
+        once = np.ones(len(of), bool)
+        once[first] = False
+        return pa.table({"name": names.take(pieces.indices), "doc_id": ids[row], "version": versions[row], "start": start,
+                         "gram": pa.array(code, mask=once), "piece": pc.if_else(pa.array(once), None, pieces.cast(pa.binary())),
+                         "first": pa.array(ids[row], mask=once), "last": pa.array(ids[row[last[of]]], mask=once)})
+
+    # a gram has one row for each block at most, so that frequent ones crowd no task
+    grams = blocked.groupBy("block").applyInArrow(list_grams, "block int, gram long").repartition("gram")
+    several = grams.groupBy("gram").agg(F.min("block").alias("x"), F.max("block").alias("y")).where("x != y")
+    elsewhere = grams.join(several, "gram").select("block", "gram")  # an inner join, as both of its sides can read the same shuffle
+    return stored(blocked.groupBy("block").cogroup(elsewhere.groupBy("block")).applyInArrow(
+        name_pieces, "name binary, doc_id long, version int, start long, gram long, piece binary, first long, last long"), "text-fragments", "zstd")
+
+
+def sorted_order(keys: list[np.ndarray]) -> np.ndarray:
+    """The order of rows by several unsigned keys, the first one first: keys become ranks, several of which fit into one number."""
+    bits = max(1, len(keys[0]).bit_length())
+    while len(keys) > 1:
+        ranks = []
+        for key in keys:
+            order = np.argsort(key)
+            rank = np.empty(len(key), np.uint64)
+            rank[order] = np.concatenate([[0], np.cumsum(key[order[1:]] != key[order[:-1]])])
+            ranks.append(rank)
+        keys = []
+        for k in range(0, len(ranks), 64 // bits):
+            keys.append(ranks[k])
+            for rank in ranks[k + 1:k + 64 // bits]:
+                keys[-1] = (keys[-1] << np.uint64(bits)) | rank
+    return np.argsort(keys[0])
 
 
 def suffix_array(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,15 +213,14 @@ def suffix_array(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     # eight bytes at a time as numbers that sort like text
     words = [np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(table, 8, axis=1)[piece, start + k]).view(">u8").ravel().astype(np.uint64)
              for k in range(0, width, 8)]
-    order = np.lexsort([sizes[piece] - start, *words[::-1]])
+    order = sorted_order([*words, (sizes[piece] - start).astype(np.uint64)])
     piece, start = piece[order], start[order]
-    common, same = np.zeros(len(order), np.int64), np.ones(len(order) - 1, bool)
+    common, same = np.zeros(len(order), np.int64), np.arange(1, len(order))
     for word in words:
-        word = word[order]
-        apart = word[1:] ^ word[:-1]
-        equal = 7 - np.searchsorted(BYTE_STEPS, apart, side="right") + (apart == 0)
-        common[1:] += np.where(same, equal, 0)
-        same &= apart == 0
+        apart = word[order[same]] ^ word[order[same - 1]]
+        equal = apart == 0
+        common[same] += 7 - np.searchsorted(BYTE_STEPS, apart, side="right") + equal
+        same = same[equal]
     left = sizes[piece] - start
     common[1:] = np.minimum(common[1:], np.minimum(left[1:], left[:-1]))
     before = np.where(start > 0, table[piece, start - 1].astype(np.int64), -1 - np.arange(len(order)))
@@ -201,26 +275,16 @@ def known_spans(pieces: list[bytes], first: np.ndarray, length: int) -> tuple[np
     return begin // width, begin % width, end % width
 
 
-def repeated_fragments(texts: DataFrame, length: int, gram: int, bucket_fragments: int) -> DataFrame:
-    """(gram, doc_id, version, start, piece): the fragments under grams that occur more than once."""
-    grams = stored(fragments(texts, length, gram).groupBy("gram").count().where("count > 1"), "repeated-grams")
-    held = fragments(texts, length, gram).join(small_or_shuffled(grams.select("gram"), SENT_GRAMS), "gram", "left_semi")
-    piece = F.substring("body", F.col("start").cast("int") + 1, F.col("length"))
-    found = stored(held.join(texts, ["doc_id", "version"]).select("gram", "doc_id", "version", "start", piece.alias("piece")), "text-fragments")
-    # a gram with very many different surroundings is parted into single strings, each under its own code
-    busy = grams.where(F.col("count") > bucket_fragments).select("gram")
-    crowded = stored(found.join(busy, "gram", "left_semi").groupBy("gram").agg(F.count_distinct("piece").alias("n"))
-                     .where(F.col("n") > bucket_fragments).select("gram"), "crowded-grams")
-    if crowded.isEmpty():
-        return found
-    places = F.explode(F.sequence(F.lit(0), F.length("piece") - length)).alias("at")
-    single = found.join(crowded, "gram", "left_semi").select("doc_id", "version", "start", "piece", places).select(
-        "doc_id", "version", (F.col("start") + F.col("at")).alias("start"), F.substring("piece", F.col("at") + 1, F.lit(length)).alias("piece"))
-    return found.join(crowded, "gram", "left_anti").unionByName(single.withColumn("gram", F.xxhash64("piece")))
+def known_in_single_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """name, from, to like `known_spans`, by grouping all strings of the pieces; for grams with too many pieces for one suffix array."""
+    places = F.explode(F.sequence(F.lit(0), F.length("piece") - length)).alias("from")
+    strings = pieces.select("name", "first", "piece", places).withColumn("string", F.substring("piece", F.col("from") + 1, F.lit(length))).drop("piece")
+    earliest = strings.groupBy("string").agg(F.min("first").alias("earliest"))
+    return strings.join(earliest, "string").where("earliest < first").select("name", F.col("from").cast("long"), (F.col("from") + length).cast("long").alias("to"))
 
 
 def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, gram: int = GRAM,
-                   bucket_fragments: int = BUCKET_FRAGMENTS) -> DataFrame:
+                   bucket_fragments: int = BUCKET_FRAGMENTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, version, start, end): bytes covered by a string of `length` bytes that also starts in a document with a smaller id.
 
     Spans may overlap. `version` is the hash of the text, which tells rows apart
@@ -229,24 +293,29 @@ def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.hash(F.col(text)).alias("version"), F.col(text).cast("binary").alias("body")).where(
         F.col("doc_id").isNotNull() & (F.length("body") >= length))
-    found = repeated_fragments(texts, length, gram, bucket_fragments)
-    # equal fragments enter a suffix array as their first occurrence and, if there are more documents, as a later one
-    distinct = stored(found.groupBy("gram", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "different-fragments")
-    buckets = distinct.count() // bucket_fragments + 1
+    found = repeated_fragments(texts, length, gram, block_bytes)
+    pieces = stored(found.where("piece is not null").groupBy("gram", "piece").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+                    .withColumn("name", F.substring(F.unhex(F.md5("piece")), 1, NAME_BYTES)), "different-fragments")
+    crowded = stored(pieces.groupBy("gram").count().where(F.col("count") > bucket_fragments).select("gram"), "crowded-grams")
+    buckets = pieces.count() // bucket_fragments + 1
 
     def search(table: pa.Table) -> pa.Table:
-        pieces, first, last = table["piece"].to_pylist(), table["first"].to_numpy(), table["last"].to_numpy()
-        again = np.flatnonzero(last > first)
-        row = np.concatenate([np.arange(len(pieces)), again])
-        piece, begin, end = known_spans([pieces[i] for i in row.tolist()], np.concatenate([first, last[again]]), length)
-        return pa.table({"name": table["name"].combine_chunks().take(pa.array(row[piece])), "first": first[row[piece]], "later": piece >= len(pieces),
-                         "from": begin, "to": end})
-
-    name = F.unhex(F.md5("piece")).alias("name")
-    known = stored(distinct.select(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"), name, "piece", "first", "last")
-                   .groupBy("bucket").applyInArrow(search, "name binary, first long, later boolean, `from` long, `to` long"), "known-fragments")
-    places = found.select(name, "doc_id", "version", "start").join(known, "name").where((F.col("doc_id") > F.col("first")) == F.col("later"))
-    return places.select("doc_id", "version", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+        piece, begin, end = known_spans(table["piece"].to_pylist(), table["first"].to_numpy(), length)
+        return pa.table({"name": table["name"].combine_chunks().take(pa.array(piece)), "from": begin, "to": end})
+
+    # strings with one gram meet only each other: a gram with a single fragment needs no search
+    shared = pieces.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # in its first document a fragment repeats where others hold its strings earlier, in later documents it repeats as a whole
+    known = (pieces.join(shared, "gram", "left_semi").join(crowded, "gram", "left_anti").select(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"), "name", "piece", "first")
+             .groupBy("bucket").applyInArrow(search, "name binary, `from` long, `to` long")
+             .union(known_in_single_strings(pieces.join(crowded, "gram", "left_semi"), length)))
+    early = known.groupBy("name").agg(F.collect_list(F.struct("from", "to")).alias("early"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.length("piece").cast("long").alias("to")))
+    spans = stored(pieces.join(early, "name", "left").where("last > first or early is not null").select("name", "first", "early", whole.alias("whole")), "known-fragments")
+    places = found.select("name", "doc_id", "version", "start").join(spans, "name")
+    span = F.explode(F.when(F.col("doc_id") > F.col("first"), F.col("whole")).otherwise(F.col("early"))).alias("span")
+    return places.select("doc_id", "version", "start", span).select(
+        "doc_id", "version", (F.col("start") + F.col("span.from")).alias("start"), (F.col("start") + F.col("span.to")).alias("end"))
 
 
 def without_repeated_strings(docs: DataFrame, spans: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

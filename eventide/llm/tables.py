@@ -10,14 +10,14 @@ from eventide.session import scratch_path
 SMALL_ROWS = 50_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the cluster's shared folder and read it again.
 
     This cuts the lineage: a lost executor costs no repeated work before this
     point, and the planner knows the table's true size.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
