@@ -1,31 +1,37 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-A text's key is a 64-bit hash of its normalised form. The index holds, for
-each text that shares its key, one chain entry with the text itself, the
-smallest document id and the number of documents. A directory maps the first
+A text's key is a 64-bit hash of its normalised form. A directory maps the first
 bits of a key to a bucket; it doubles and splits a bucket for as long as the
-bucket holds too many rows. Each bucket, a range of keys, is one file in the
-shared folder and has one owner task. Different texts under one key stay apart
-because owners group by the text's bytes, not by its key.
-
-Only texts whose key occurs more than once travel. A bit map of fixed size,
-sent to all tasks, tells which those are; it may let others through, which
-then form chains of one document, and never misses one.
+bucket holds too many rows. Texts go to their key's bucket, and the bucket's
+owner reads them in the order of keys: it compares each text's bytes with those
+already chained under the key, and adds it to the entry of its copies or chains
+a new one. The entries are written as files in the shared folder, and every
+document looks its copies up there.
+
+Only texts whose key occurs more than once travel. A bit map, sent to all tasks,
+tells which those are; it may let others through, which then form chains of one
+document, and never misses one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import inner_name, stored
 
-#: Slots of the largest directory: the first 12 bits of a key.
-MAX_DEPTH = 12
 #: Rows of a bucket beyond which it is split.
-BUCKET_ROWS = 200_000
-#: Bits of the map of shared keys; sent to tasks as at most MAP_BITS / 64 rows.
-MAP_BITS = 1 << 23
+BUCKET_ROWS = 4_000
+#: Buckets beyond which larger ones are kept instead. Owners read their rows one by one, so that large buckets take time, not memory.
+MAX_BUCKETS = 1 << 16
+#: Bits of the map of shared keys for each of them, and of the largest map (32 MB).
+KEY_BITS, MAX_MAP_BITS = 16, 1 << 28
+#: Bytes of different texts that a task remembers to combine their copies before they travel.
+MEET_BYTES = 16 << 20
+ENTRY = "bucket int, key long, body string, keep_id long, group_size long"
 
 
 def normalised(text: str | Column) -> Column:
@@ -59,35 +65,90 @@ def grow_directory(rows: dict[int, int], capacity: int, max_depth: int) -> list[
     return [b for b in directory for _ in range(1 << (max_depth - depth))]
 
 
-def shared_key_map(keys: DataFrame, bits: int = MAP_BITS) -> DataFrame:
-    """(word, set bits) for the keys that occur more than once: `bits` / 64 rows at most."""
-    shared = keys.groupBy("key").count().where("count > 1")
+def shared_key_map(shared: DataFrame, bits: int) -> DataFrame:
+    """(word, set bits) for these keys: `bits` / 64 rows at most."""
     place = F.pmod("key", F.lit(bits))
     return shared.groupBy(F.floor(place / 64).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {bits}) % 64 as int))")).alias("set"))
 
 
-def build_index(texts: DataFrame, keys: DataFrame, *, bucket_rows: int = BUCKET_ROWS, max_depth: int = MAX_DEPTH) -> DataFrame:
+def least(a: int | None, b: int | None) -> int | None:
+    return b if a is None else a if b is None else min(a, b)
+
+
+def met_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One entry for each different text among those that a task reads in a row, so that a frequent text travels rarely."""
+    held, size = {}, 0
+    for batch in batches:
+        for bucket, key, body, keep, n in zip(*(c.to_pylist() for c in batch.columns)):
+            entry = held.get(body)
+            if entry:
+                entry[2], entry[3] = least(entry[2], keep), entry[3] + n
+            else:
+                held[body], size = [bucket, key, keep, n], size + len(body)
+            if size > MEET_BYTES:
+                yield entries((b, k, body, i, n) for body, (b, k, i, n) in held.items())
+                held, size = {}, 0
+    if held:
+        yield entries((b, k, body, i, n) for body, (b, k, i, n) in held.items())
+
+
+def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of buckets whose rows come in the order of keys. A key's chain has one entry for each different text."""
+    place, chain, done, size = None, [], [], 0
+    for batch in batches:
+        for bucket, key, body, keep, n in zip(*(c.to_pylist() for c in batch.columns)):
+            if (bucket, key) != place:
+                done, place, chain = done + chain, (bucket, key), []
+                if size > MEET_BYTES:
+                    yield entries(done)
+                    done, size = [], 0
+            for entry in chain:
+                if entry[2] == body:
+                    entry[3], entry[4] = least(entry[3], keep), entry[4] + n
+                    break
+            else:
+                chain.append([bucket, key, body, keep, n])
+                size += len(body)
+    if done or chain:
+        yield entries(done + chain)
+
+
+def entries(rows: Iterator) -> pa.RecordBatch:
+    kinds = {"bucket": pa.int32(), "key": pa.int64(), "body": pa.string(), "keep_id": pa.int64(), "group_size": pa.int64()}
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], list(kinds))
+
+
+def build_index(texts: DataFrame, keys: DataFrame, *, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The stored chains: bucket, key, body, keep_id, group_size.
 
     `texts` has doc_id, body and key; `keys` the same rows without the body.
     """
     spark = texts.sparkSession
-    shared = stored(shared_key_map(keys), "shared-keys")
-    place = F.expr(f"pmod(key, {MAP_BITS})")
-    suspects = texts.join(F.broadcast(shared), (F.floor(place / 64) == F.col("word"))
-                          & (F.expr(f"shiftright(`set`, cast(pmod(key, {MAP_BITS}) % 64 as int)) & 1") == 1), "left_semi")
-    # copies meet in memory before they travel: one row for each text and task
-    chains = suspects.groupBy("key", "body").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    slot = F.shiftrightunsigned("key", 64 - max_depth).cast("int")
-    filled = {r.slot: r.rows for r in keys.select("key").distinct().groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    directory = spark.createDataFrame(list(enumerate(grow_directory(filled, bucket_rows, max_depth))), "slot int, bucket int")
-    owned = chains.join(F.broadcast(directory), slot == F.col("slot")).drop("slot")
-    return stored(owned.repartition("bucket").sortWithinPartitions("bucket", "key"), "text-index")
+    shared = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-keys")
+    held, rows = shared.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    bits = min(MAX_MAP_BITS, 1 << (KEY_BITS * held).bit_length())
+    capacity = max(bucket_rows, rows // MAX_BUCKETS)
+    depth = (rows // capacity).bit_length() + 2  # four slots for each bucket: a row each on the driver
+    slot = F.shiftrightunsigned("key", 64 - depth).cast("int")
+    filled = {r.slot: r.n for r in shared.groupBy(slot.alias("slot")).agg(F.sum("n").alias("n")).collect()}
+    directory = F.broadcast(spark.createDataFrame(list(enumerate(grow_directory(filled, capacity, depth))), "slot int, bucket int"))
+    suspects = texts.join(F.broadcast(shared_key_map(shared, bits)), (F.floor(F.expr(f"pmod(key, {bits})") / 64) == F.col("word"))
+                          & (F.expr(f"shiftright(`set`, cast(pmod(key, {bits}) % 64 as int)) & 1") == 1), "left_semi")
+    placed = suspects.join(directory, slot == F.col("slot")).select(
+        "bucket", "key", "body", F.col("doc_id").cast("long").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    owned = placed.mapInArrow(met_copies, ENTRY).repartition("bucket").sortWithinPartitions("bucket", "key")
+    return stored(owned.mapInArrow(chained, ENTRY), "text-index")
+
+
+def looked_up(keys: DataFrame, index: DataFrame) -> DataFrame:
+    """The rows of `keys` (doc_id, key, digest) with keep_id and group_size of their text's entry in the index; null without one."""
+    groups = stored(index.where("group_size > 1").select(F.unhex(F.sha2("body", 256)).alias("digest"), "keep_id", "group_size"), "text-groups")
+    return keys.join(groups, "digest", "left")
 
 
 def exact_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", key_bits: int = 64,
-                 bucket_rows: int = BUCKET_ROWS, max_depth: int = MAX_DEPTH) -> DataFrame:
+                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the one with the smallest id is kept. A null text equals an
@@ -102,11 +163,8 @@ def exact_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
         key = F.shiftleft(F.shiftrightunsigned(key, 64 - key_bits), 64 - key_bits)
     texts = docs.select(F.col(doc_id).alias("doc_id"), body.alias("body")).withColumn("key", key)
     keys = stored(texts.select("doc_id", "key", F.unhex(F.sha2("body", 256)).alias("digest")), "text-keys")
-    index = build_index(texts, keys, bucket_rows=bucket_rows, max_depth=max_depth)
-    groups = stored(index.where("group_size > 1").select(
-        F.unhex(F.sha2("body", 256)).alias("of"), "keep_id", "group_size"), "text-groups")
-    found = keys.join(groups, F.col("digest") == F.col("of"), "left")
-    keep = F.when(F.col("of").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    found = looked_up(keys, build_index(texts, keys, bucket_rows=bucket_rows))
+    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return found.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
                         keep.eqNullSafe(F.col("doc_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
@@ -115,11 +173,12 @@ def drop_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     """The documents without exact copies, columns as they were: one row of each text, also where ids are null or repeat."""
     groups = exact_groups(docs, doc_id=doc_id, text=text).where("group_size > 1")
     rows = stored(groups.groupBy("doc_id", "text_sha256", "kept").count(), "copied-texts")
-    names = F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__of")
+    same_id, same_text = inner_name(docs, "same_id"), inner_name(docs, "same_text")
+    names = F.col("doc_id").alias(same_id), F.col("text_sha256").alias(same_text)
     dropped, again = rows.where("not kept").select(*names), rows.where("kept and count > 1").select(*names)
     digest = inner_name(docs, "digest")
     read = docs.withColumn(digest, F.sha2(normalised(F.col(text)), 256))
-    same = (F.col(digest) == F.col("__of")) & F.col(doc_id).eqNullSafe(F.col("__id"))
+    same = (F.col(digest) == F.col(same_text)) & F.col(doc_id).eqNullSafe(F.col(same_id))
     left = read.join(dropped, same, "left_anti")
     if not again.isEmpty():
         left = left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").dropDuplicates([digest]))
