@@ -21,6 +21,11 @@ from eventide.llm.tables import small_or_shuffled, stored
 #: Titles that tell the gender of the name after them.
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"]
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"]
+#: Titles of anyone.
+OPEN_TITLES = ["Dr", "Doctor", "Prof", "Professor"]
+TITLES = "|".join(FEMALE_TITLES + MALE_TITLES + OPEN_TITLES)
+#: What passwords, tokens and keys are announced by.
+LABELS = "(?i:password|passwd|pwd|secret|token|api[_-]?key)"
 NAME = r"\p{Lu}[\p{L}'’-]+"
 #: Phone numbers: international ones, North American ones, and those that begin with 0, in groups. Digits
 #: without any punctuation are no phone number, as most of them are amounts and ids.
@@ -34,9 +39,13 @@ PATTERNS = {
     "card": r"(?<![\w.])\d{4}([ -]?)\d{4}(?:[ -]?)\d{4}(?:[ -]?)\d{4}(?!\w)",
     "phone": "|".join(PHONES),
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
+    "ip6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:(?:[0-9A-Fa-f]{1,4}:){2,6}|(?i:fe80|f[cd][0-9a-f]{2}):)(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])",
+    "number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"\b(?<=(?i:password|secret|token)[ =:\"']{1,5})[0-9A-Za-z]{8,}",
-    "name": rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b\.? {NAME}(?: {NAME})?",
+    # after a colon or equals sign up to the next blank or quote, at least eight characters or one that is no letter; after a blank only long words
+    "secret": rf"(?<={LABELS}[\"']?[ \t]{{0,2}}[=:][ \t]{{0,2}}[\"']?)(?:(?=[A-Za-z]*[^\sA-Za-z\"'.,;:!?)])[^\s\"']{{3,}}|[^\s\"']{{7,}})[^\s\"'.,;:!?)]"
+              rf"|\b(?<={LABELS}[ =:\"']{{1,5}})[0-9A-Za-z]{{8,}}",
+    "name": rf"\b(?:{TITLES})\b\.? {NAME}(?: {NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Syllables that surrogate names are built from.
@@ -46,7 +55,7 @@ SYLLABLES = ["ba", "be", "bo", "da", "de", "do", "fa", "fe", "ga", "ka", "ke", "
 LATIN, CYRILLIC, GREEK = "abdefgiklmnoprstvu", "абдефгиклмнопрствю", "αβδεφγικλμνοπρστβυ"
 
 #: What every mention has; texts without it, nearly all, are not searched any further.
-HINT = rf"[@0-9]|\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\b|(?i:secret|password|token)"
+HINT = rf"[@0-9]|\b(?:{TITLES})\b|AKIA|{LABELS}"
 
 
 def mentions_in(text: Column) -> Column:
@@ -60,10 +69,22 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    found = F.lit("name")
-    for kind in reversed([k for k in PATTERNS if k not in ("secret", "name")]):
+    """The kind of a mention; a secret is what has no other form."""
+    found = F.lit("secret")
+    for kind in reversed([k for k in PATTERNS if k != "secret"]):
         found = F.when(mention.rlike(f"^(?:{PATTERNS[kind]})$"), kind).otherwise(found)
-    return F.when(mention.rlike(r"^[0-9A-Za-z]{8,}$") & ~mention.rlike(r"^(\d{16}|AKIA[0-9A-Z]{16})$"), "secret").otherwise(found)
+    return found
+
+
+def names_in(mentions: Column) -> Column:
+    """The (kind, value) of all names after a title, as `units_of` gives them."""
+    titled = F.filter(mentions, lambda m: m.rlike(f"^(?:{PATTERNS['name']})$"))
+    return F.flatten(F.transform(titled, lambda m: units_of_kind(m, F.lit("name"))))
+
+
+def pattern_with(names: Column) -> Column:
+    """A pattern that also finds these names without a title."""
+    return F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}_])(?=\p{Lu})(?iu:"), F.array_join(F.array_distinct(names["value"]), "|"), F.lit(r")(?![\p{L}\p{N}_])"))
 
 
 def digits(text: Column) -> Column:
@@ -77,12 +98,12 @@ def units_of(mention: Column) -> Column:
 
 def units_of_kind(mention: Column, kind: Column) -> Column:
     one = lambda value: F.array(F.struct(kind.alias("kind"), value.alias("value")))
-    gender = F.when(mention.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "f").otherwise("m")
+    gender = F.when(mention.rlike(rf"^(?:{'|'.join(FEMALE_TITLES)})\b"), "f").when(mention.rlike(rf"^(?:{'|'.join(MALE_TITLES)})\b"), "m").otherwise("x")
     names = F.split(F.regexp_replace(mention, r"^\S+ ", ""), " ")
     last = F.size(names) - 1
     parts = F.transform(names, lambda n, i: F.struct(F.when(i < last, F.concat(F.lit("given-"), gender)).otherwise("family").alias("kind"),
                                                      F.lower(n).alias("value")))
-    return (F.when(kind == "name", parts).when(kind.isin("phone", "card"), one(digits(mention)))
+    return (F.when(kind == "name", parts).when(kind.isin("phone", "card", "number"), one(digits(mention)))
             .when(kind == "email", one(F.lower(mention))).otherwise(one(mention)))
 
 
@@ -127,25 +148,27 @@ def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
 def stand_in(kind: Column, value: Column, draw: Column, stream: Column) -> Column:
     kept = F.when(kind == "phone", F.when(value.startswith("1"), 1).otherwise(2)).when(kind == "key", 4).when(kind == "card", 1).otherwise(0)
     tail = F.substring(value, kept + 1, F.length(value))
-    hexadecimal = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)
+    hexadecimal = F.when(value.rlike("^([0-9a-f:]+|[0-9A-F:]+)$"), 6).otherwise(26)
     number = F.concat(F.substring(value, F.lit(1), kept), scrambled(tail, stream, draw))
     # an address of few or no letters and digits has few others of its length: late draws are longer
     longer = F.translate(F.substring(stream, F.lit(1), F.greatest(draw - 3, F.lit(0))), "0123456789", "ghijklmnop")
     host = F.regexp_extract(value, r"^(.*)(\.[a-z]+)$", 1)
     return (F.when(kind == "email", F.concat(longer, scrambled(host, stream, draw), F.regexp_extract(value, r"(\.[a-z]+)$", 1)))
-            .when(kind == "card", bound(number, with_check_digit)).when(kind.isin("phone", "key"), number)
+            .when(kind == "card", bound(number, with_check_digit)).when(kind.isin("phone", "key", "number"), number)
             .when(kind == "ip", F.concat_ws(".", *[(byte_at(stream, i) % 254 + 1).cast("string") for i in range(4)]))
-            .when(kind == "secret", scrambled(value, stream, draw, hexadecimal))
+            .when(kind.isin("secret", "ip6"), scrambled(value, stream, draw, hexadecimal))
             .otherwise(drawn_name(kind, value, stream, draw)))
 
 
-def rendered(mention: Column, draws: Column | None, key: str) -> Column:
-    """The mention with its surrogates, in its own punctuation and case."""
+def rendered(mention: Column, names: Column, draws: Column | None, key: str) -> Column:
+    """The mention with its surrogates, in its own punctuation and case. `names` are those with a title in the same text."""
     def new(unit: Column) -> Column:
         draw = F.lit(0) if draws is None else F.coalesce(F.element_at(draws, F.concat_ws("|", unit["kind"], unit["value"])), F.lit(0))
         return F.struct(unit["kind"].alias("kind"), surrogate(unit["kind"], unit["value"], draw, key).alias("value"))
 
-    return bound(F.transform(units_of(mention), new), lambda units: written_like(mention, units))
+    untitled = F.slice(F.filter(names, lambda n: n["value"] == F.lower(mention)), 1, 1)
+    units = F.when(F.size(untitled) > 0, untitled).otherwise(units_of(mention))
+    return bound(F.transform(units, new), lambda units: written_like(mention, units))
 
 
 def written_like(mention: Column, units: Column) -> Column:
@@ -154,9 +177,9 @@ def written_like(mention: Column, units: Column) -> Column:
                            lambda s, c: F.when(c.between("0", "9"), F.struct(F.concat(s["text"], F.substring(first, s["next"], F.lit(1))).alias("text"),
                                                                              (s["next"] + 1).alias("next")))
                            .otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["next"].alias("next"))))["text"]
-    return (F.when(kind.isin("phone", "card"), refilled)
+    return (F.when(kind.isin("phone", "card", "number"), refilled)
             .when(kind == "email", F.when(mention == F.upper(mention), F.upper(first)).otherwise(first))
-            .when(kind.isin("ip", "key", "secret"), first)
+            .when(kind.isin("ip", "ip6", "key", "secret"), first)
             .otherwise(F.concat(F.regexp_extract(mention, r"^(\S+ )", 1), F.array_join(new, " "))))
 
 
@@ -180,8 +203,9 @@ def replace_personal_data(docs: DataFrame, key: str, *, text: str = "text", coun
     """The input's columns with personal data in `text` replaced, and the number of replaced mentions.
 
     Found are mail and IP addresses, international and national phone numbers,
-    card numbers, access keys, passwords and tokens after their label, and
-    names after a title. Texts without any, also empty and null ones, stay as they
+    card and social security numbers, access keys, passwords and tokens after
+    their label, and names after a title, which are then replaced wherever the
+    same text has them. Texts without any, also empty and null ones, stay as they
     are. A column of the input named like `count` is replaced.
     """
     docs = docs.drop(count)
@@ -197,10 +221,13 @@ def replace_personal_data(docs: DataFrame, key: str, *, text: str = "text", coun
             F.map_from_entries(F.collect_list(F.struct(unit, "draw"))).alias("draws")), "redrawn-surrogates")
         rows = rows.join(small_or_shuffled(by_text), F.xxhash64("__text") == F.col("of"), "left")
         draws = F.coalesce("draws", F.create_map().cast("map<string,int>"))
-    parts = rows.withColumn("__found", mentions_in(F.col("__text")))
-    between = F.split("__text", ANY, -1)
+    parts = rows.withColumn("__found", mentions_in(F.col("__text"))).withColumn("__names", names_in(F.col("__found")))
+    named = F.size("__names") > 0
+    parts = parts.withColumn("__pattern", F.when(named, pattern_with(F.col("__names"))).otherwise(ANY)).withColumn(
+        "__found", F.when(named, F.regexp_extract_all("__text", F.col("__pattern"), F.lit(0))).otherwise(F.col("__found")))
+    between = F.split("__text", F.col("__pattern"), -1)
     rebuilt = F.array_join(F.zip_with(between, "__found", lambda plain, mention: F.concat(
-        F.coalesce(plain, F.lit("")), F.coalesce(rendered(mention, draws, key), F.lit("")))), "")
+        F.coalesce(plain, F.lit("")), F.coalesce(rendered(mention, F.col("__names"), draws, key), F.lit("")))), "")
     new = F.when(F.size("__found") > 0, rebuilt).otherwise(F.col("__text"))
     out = parts.select("__row", new.alias("__new"), F.greatest(F.coalesce(F.size("__found"), F.lit(0)), F.lit(0)).alias("__n"))
     return out.select(*[(F.col("__new") if c == text else F.col("__row")[c]).alias(c) for c in docs.columns], F.col("__n").alias(count))
