@@ -18,7 +18,9 @@ from eventide.llm.tokenizing import tokenizer_file
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out the documents that the classifier chain rejects."""
     chain = queries.toxicity_chain_of(spark, docs, tables_dir)
-    return toxicity_chain.score_toxicity(docs, chain).where("not rejected").select(*docs.columns)
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # no name of these meets one of the new columns
+    scored = toxicity_chain.score_toxicity(numbered, chain, text=f"c{docs.columns.index('text')}")
+    return scored.where("not rejected").select(*numbered.columns).toDF(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
