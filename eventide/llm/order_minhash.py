@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.tables import small_or_shuffled, stored
+from eventide.llm.tables import inner_name, small_or_shuffled, stored
 from eventide.llm.words import mix, run_codes, slices, word_codes
 
 WORDS = 5
@@ -239,5 +239,6 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
 
 def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with one of each group of near duplicates; rows without an id stay."""
-    dropped = stored(near_duplicate_groups(docs, doc_id=doc_id, text=text).where("not kept").select(F.col("doc_id").alias("__dropped")), "near-copies")
-    return docs.join(dropped, F.col(doc_id) == F.col("__dropped"), "left_anti")
+    of = inner_name(docs, "dropped")
+    dropped = stored(near_duplicate_groups(docs, doc_id=doc_id, text=text).where("not kept").select(F.col("doc_id").alias(of)), "near-copies")
+    return docs.join(dropped, F.col(doc_id) == F.col(of), "left_anti")

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from eventide.session import scratch_path
 
 SMALL_ROWS = 50_000
+#: Bytes of rows that tasks exchange with Python at a time. Texts are long, so that a number of rows would not bound them.
+BATCH_BYTES = 4 << 20
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Limit the batches of rows that tasks exchange with Python to BATCH_BYTES, unless the session has a limit of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
 
 
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
@@ -16,6 +25,7 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     This cuts the lineage: a lost executor costs no repeated work before this
     point, and the planner knows the table's true size.
     """
+    bounded_batches(df.sparkSession)
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -35,4 +45,5 @@ def inner_name(df: DataFrame, base: str) -> str:
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bounded_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")

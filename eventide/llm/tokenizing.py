@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces remembered between batches. When they are too many, those seen once are forgotten.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Whitespace at the beginning or end of a piece, or nothing at all.
 SPACE = r"[\s\pZ\x{1c}-\x{1f}\x{85}]"
 

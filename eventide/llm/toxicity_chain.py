@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
+from eventide.llm.tables import bounded_batches
 from eventide.llm.words import slices, word_codes
 
 #: Weights of a model; words share one by the low bits of their code.
@@ -137,6 +138,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], *
     smallest hash: the same ones whatever the partitioning. Rows with a null
     label are left out. Without labelled texts the chain rejects nothing.
     """
+    bounded_batches(docs.sparkSession)
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
             found, offsets = text_features(part["text"])

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 NOT_WORD = r"[^\pL\pN_]+"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
