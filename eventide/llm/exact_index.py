@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import inner_name, stored
+from eventide.llm.tables import inner_name, small_or_shuffled, stored
 
 #: Rows of a bucket beyond which it is split.
 BUCKET_ROWS = 4_000
@@ -31,6 +31,8 @@ MAX_BUCKETS = 1 << 16
 KEY_BITS, MAX_MAP_BITS = 16, 1 << 28
 #: Bytes of different texts that a task remembers to combine their copies before they travel.
 MEET_BYTES = 16 << 20
+#: Copies, 100 bytes each, whose ids and digests may be sent to all tasks; with more, the texts travel to them.
+SENT_COPIES = 200_000
 ENTRY = "bucket int, key long, body string, keep_id long, group_size long"
 
 
@@ -175,7 +177,8 @@ def drop_exact_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     rows = stored(groups.groupBy("doc_id", "text_sha256", "kept").count(), "copied-texts")
     same_id, same_text = inner_name(docs, "same_id"), inner_name(docs, "same_text")
     names = F.col("doc_id").alias(same_id), F.col("text_sha256").alias(same_text)
-    dropped, again = rows.where("not kept").select(*names), rows.where("kept and count > 1").select(*names)
+    dropped = small_or_shuffled(rows.where("not kept").select(*names), SENT_COPIES)
+    again = small_or_shuffled(rows.where("kept and count > 1").select(*names), SENT_COPIES)
     digest = inner_name(docs, "digest")
     read = docs.withColumn(digest, F.sha2(normalised(F.col(text)), 256))
     same = (F.col(digest) == F.col(same_text)) & F.col(doc_id).eqNullSafe(F.col(same_id))
