@@ -9,7 +9,7 @@ from eventide.session import scratch_path
 
 SMALL_ROWS = 50_000
 #: Bytes of rows that tasks exchange with Python at a time. Texts are long, so that a number of rows would not bound them.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 
 
 def bounded_batches(spark: SparkSession) -> None:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tokenizing import encoder
+from eventide.llm.tokenizing import TOGETHER, encoder
 from eventide.llm.words import slices
 from eventide.session import scratch_path
 
@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, *, end
         part = TaskContext.get().partitionId()
         writer, path, docs_in = None, f"{folder}/tokens-{part:05d}-{uuid.uuid4().hex[:12]}.bits", 0
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", TOGETHER):
                 if writer is None:
                     store, place = pafs.FileSystem.from_uri(path)
                     store.create_dir(place.rpartition("/")[0], recursive=True)

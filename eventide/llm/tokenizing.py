@@ -17,7 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces remembered between batches. When they are too many, those seen once are forgotten.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
+#: Bytes of texts that are encoded together. More of them share their pieces.
+TOGETHER = 8 << 20
 #: Whitespace at the beginning or end of a piece, or nothing at all.
 SPACE = r"[\s\pZ\x{1c}-\x{1f}\x{85}]"
 
@@ -28,7 +30,8 @@ PLAIN = re.compile(r" ?\S+")
 class TextEncoder:
     """Encodes batches of texts with a byte-level vocabulary; remembers the ids of frequent pieces."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.most = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
@@ -51,8 +54,8 @@ class TextEncoder:
 
     def remember(self, pieces: list[str]) -> np.ndarray:
         """Places of the pieces among the remembered ones; encodes those that are new."""
-        if len(self.known) + len(pieces) > REMEMBERED:
-            keep = np.flatnonzero(self.seen > 1) if np.count_nonzero(self.seen > 1) < REMEMBERED // 2 else np.empty(0, np.int64)
+        if len(self.known) + len(pieces) > self.most:
+            keep = np.flatnonzero(self.seen > 1) if np.count_nonzero(self.seen > 1) < self.most // 2 else np.empty(0, np.int64)
             names = list(self.known)
             self.known = {names[k]: i for i, k in enumerate(keep.tolist())}
             self.ids, sizes = self.gather(keep)
@@ -130,11 +133,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict[tuple[str, int], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
-    """One encoder for each vocabulary and Python process."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+def encoder(path: str, remembered: int = REMEMBERED) -> TextEncoder:
+    """One encoder for each vocabulary and Python process. A remembered piece takes about 250 bytes."""
+    if (path, remembered) not in _encoders:
+        _encoders[path, remembered] = TextEncoder(path, remembered)
+    return _encoders[path, remembered]

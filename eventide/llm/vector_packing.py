@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import stored
-from eventide.llm.tokenizing import encoder
+from eventide.llm.tokenizing import REMEMBERED, TOGETHER, encoder
 from eventide.llm.words import slices
 
 #: Most pieces that are packed together.
@@ -93,15 +93,16 @@ def pack_pieces(pieces: DataFrame, limits: Mapping[str, int], *, tokens: str = "
     return dealt.groupBy("__group").applyInPandas(pack, fields)
 
 
-def token_pieces(docs: DataFrame, vocabulary_file: str, longest: int, *, end: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary_file: str, longest: int, *, end: int = 0, doc_id: str = "doc_id", text: str = "text",
+                 remembered: int = REMEMBERED) -> DataFrame:
     """Cut each document's ids into pieces of `longest` ids and a rest.
 
     Columns: doc_id, start, length, ids_crc32, doc_tokens. A null text is an
     empty one: a single `end` id.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(vocabulary_file)
-        for part in (p for b in batches for p in slices(b, "text")):
+        coder = encoder(vocabulary_file, remembered)
+        for part in (p for b in batches for p in slices(b, "text", TOGETHER)):
             ids, bounds = coder.encode(part["text"], end)
             ids, sizes = ids.astype("<u4", copy=False), np.diff(bounds)
             counts = -(-sizes // longest)
@@ -118,8 +119,12 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, longest: int, *, end: in
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
-def pack_documents(docs: DataFrame, vocabulary_file: str, *, tokens: int = 1024, segments: int = 256, loss_tokens: int | None = None) -> DataFrame:
-    """Whole documents in sequences of at most `tokens` ids; all ids of plain text bear loss."""
-    pieces = token_pieces(docs, vocabulary_file, min(tokens, loss_tokens or tokens))
+def pack_documents(docs: DataFrame, vocabulary_file: str, *, tokens: int = 1024, segments: int = 256, loss_tokens: int | None = None,
+                   remembered: int = REMEMBERED) -> DataFrame:
+    """Whole documents in sequences of at most `tokens` ids; all ids of plain text bear loss.
+
+    `remembered` pieces of text are kept with their ids in each Python process: fewer take less memory and more time.
+    """
+    pieces = token_pieces(docs, vocabulary_file, min(tokens, loss_tokens or tokens), remembered=remembered)
     sized = pieces.withColumns({"segments": F.lit(1), "loss_tokens": F.col("length")})
     return pack_pieces(sized, {"length": tokens, "segments": segments, "loss_tokens": loss_tokens or tokens}).drop("segments", "loss_tokens")
