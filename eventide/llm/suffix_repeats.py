@@ -295,7 +295,7 @@ def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         F.col("doc_id").isNotNull() & (F.length("body") >= length))
     found = repeated_fragments(texts, length, gram, block_bytes)
     pieces = stored(found.where("piece is not null").groupBy("gram", "piece").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-                    .withColumn("name", F.substring(F.unhex(F.md5("piece")), 1, NAME_BYTES)), "different-fragments")
+                    .withColumn("name", F.substring(F.unhex(F.md5("piece")), 1, NAME_BYTES)), "different-fragments", "zstd")
     crowded = stored(pieces.groupBy("gram").count().where(F.col("count") > bucket_fragments).select("gram"), "crowded-grams")
     buckets = pieces.count() // bucket_fragments + 1
 
@@ -306,16 +306,18 @@ def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     # strings with one gram meet only each other: a gram with a single fragment needs no search
     shared = pieces.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     # in its first document a fragment repeats where others hold its strings earlier, in later documents it repeats as a whole
-    known = (pieces.join(shared, "gram", "left_semi").join(crowded, "gram", "left_anti").select(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"), "name", "piece", "first")
-             .groupBy("bucket").applyInArrow(search, "name binary, `from` long, `to` long")
-             .union(known_in_single_strings(pieces.join(crowded, "gram", "left_semi"), length)))
+    known = stored(pieces.join(shared, "gram", "left_semi").join(crowded, "gram", "left_anti").select(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"), "name", "piece", "first")
+                   .groupBy("bucket").applyInArrow(search, "name binary, `from` long, `to` long")
+                   .union(known_in_single_strings(pieces.join(crowded, "gram", "left_semi"), length)), "repeats-in-fragments", "zstd")
     early = known.groupBy("name").agg(F.collect_list(F.struct("from", "to")).alias("early"))
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.length("piece").cast("long").alias("to")))
-    spans = stored(pieces.join(early, "name", "left").where("last > first or early is not null").select("name", "first", "early", whole.alias("whole")), "known-fragments")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("size").alias("to")))
+    # only the length of a fragment travels from here on
+    sized = pieces.select("name", "first", "last", F.length("piece").cast("long").alias("size"))
+    spans = stored(sized.join(early, "name", "left").where("last > first or early is not null").select("name", "first", "early", whole.alias("whole")), "known-fragments")
     places = found.select("name", "doc_id", "version", "start").join(spans, "name")
     span = F.explode(F.when(F.col("doc_id") > F.col("first"), F.col("whole")).otherwise(F.col("early"))).alias("span")
-    return places.select("doc_id", "version", "start", span).select(
-        "doc_id", "version", (F.col("start") + F.col("span.from")).alias("start"), (F.col("start") + F.col("span.to")).alias("end"))
+    return stored(places.select("doc_id", "version", "start", span).select(
+        "doc_id", "version", (F.col("start") + F.col("span.from")).alias("start"), (F.col("start") + F.col("span.to")).alias("end")), "repeated-spans", "zstd")
 
 
 def without_repeated_strings(docs: DataFrame, spans: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
