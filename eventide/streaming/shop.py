@@ -1,7 +1,8 @@
 """Live stateful jobs over clicks, logins, orders and receipts.
 
-Each keeps a small state per key with `applyInPandasWithState` and drops it
-with an event-time timeout once the key can no longer change the result.
+Each keeps a small state per key and drops it once event time shows that the key
+can no longer change the result. `applyInPandasWithState` is called for parts of
+many keys, as a call takes far longer than the few rows of one key.
 Inputs arrive in event-time order (watermark delay one second, so that rows of
 one second may come in several micro-batches), so a
 timeout firing means event time has passed the point in question.
@@ -10,9 +11,9 @@ timeout firing means event time has passed the point in question.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,52 @@ EPOCH_ORDINAL = 719_163  # date(1970, 1, 1).toordinal()
 TIMEOUT = GroupStateTimeout.EventTimeTimeout
 
 
-def _set_timeout(state: GroupState, at_ms: int) -> None:
-    """Time out at at_ms, or at the next watermark move if at_ms has already passed."""
-    state.setTimeoutTimestamp(max(int(at_ms), state.getCurrentWatermarkMs() + 1))
+#: Parts that keys are dealt to. A checkpoint belongs to the number it began with.
+KEY_PARTS = 256
+
+
+def _each_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str], step: Callable, schema: str, parts: int = KEY_PARTS) -> DataFrame:
+    """Run `step(key, rows, kept, now_ms)` for each key of a stream with rows in a micro-batch, or whose time is up.
+
+    `rows` has the key's `values` in order of epoch_s, or is None when its time is
+    up; `kept` is what the last step kept, or None. A step returns what to keep
+    (None: nothing), until which event time in ms, and the rows to report.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def fn(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentWatermarkMs()
+        known = {tuple(key): (due, kept) for key, due, kept in json.loads(state.get[0])} if state.exists else {}
+        arrived, reports = {}, []
+        if not state.hasTimedOut:
+            table = pd.concat(list(batches)).sort_values("epoch_s", kind="stable")[[*keys, *values]]
+            for row in table.astype(object).where(table.notna(), None).itertuples(index=False, name=None):
+                arrived.setdefault(row[:len(keys)], []).append(row[len(keys):])
+        over = [key for key, (due, _) in known.items() if due < now and key not in arrived]
+        for key in [*arrived, *over]:
+            kept, due, found = step(key, arrived.get(key), known.pop(key, (0, None))[1], now)
+            reports += found
+            if kept is not None:
+                known[key] = (max(due, now + 1), kept)
+        if known:
+            state.update((json.dumps([(key, due, kept) for key, (due, kept) in known.items()]),))
+            state.setTimeoutTimestamp(max(min(due for due, _ in known.values()), now + 1))
+        elif state.exists:
+            state.remove()
+        if reports:
+            yield pd.DataFrame(reports, columns=names, dtype=object)
+
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+    return dealt.groupBy("part").applyInPandasWithState(fn, schema, "kept STRING", "append", TIMEOUT)
+
+
+def _id_text(name: str):
+    """An id as text: pandas would turn a column of numbers with nulls into floats."""
+    return F.col(name).cast("string").alias(name)
+
+
+def _id(text: str | None) -> int | None:
+    return None if text is None else int(text)
 
 
 def _stamped(df: DataFrame, delay: str) -> DataFrame:
@@ -52,27 +96,21 @@ def province_click_counts(clicks: DataFrame, size: str = "1 hour", slide: str =
 # ---------------------------------------------------------------- click blacklist
 
 BLACKLIST_SCHEMA = "user_id BIGINT, ad_id BIGINT, day DATE, blocked_at_s BIGINT"
-BLACKLIST_STATE = "clicks BIGINT, reported BOOLEAN"
 
 
-def _blacklist_fn(cap: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _blacklist_step(cap: int):
+    def step(key, rows, kept, now):
+        if rows is None:
+            return None, None, []  # the day is over
         user_id, ad_id, day = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        clicks, reported = state.get if state.exists else (0, False)
-        times = np.sort(np.concatenate([b["epoch_s"].to_numpy(dtype="int64") for b in batches]))
-        total = clicks + len(times)
+        clicks, reported = kept or (0, False)
+        total, found = clicks + len(rows), []
         if not reported and total > cap:
             reported = True
-            crossing = int(times[cap - clicks])
-            yield pd.DataFrame({"user_id": [user_id], "ad_id": [ad_id], "day": [day],
-                                "blocked_at_s": [crossing]})
-        state.update((total, reported))
-        _set_timeout(state, (day.toordinal() - EPOCH_ORDINAL + 1) * DAY_MS)
+            found.append((_id(user_id), _id(ad_id), date.fromordinal(EPOCH_ORDINAL + day), rows[cap - clicks][0]))
+        return (total, reported), (day + 1) * DAY_MS, found
 
-    return fn
+    return step
 
 
 def click_blacklist_stream(clicks: DataFrame, cap: int = 100, delay: str = "1 second") -> DataFrame:
@@ -81,28 +119,22 @@ def click_blacklist_stream(clicks: DataFrame, cap: int = 100, delay: str = "1 se
     blocked_at_s is the time of click cap + 1. State per pair and day is a
     counter, dropped when event time passes the end of the day.
     """
-    keyed = _stamped(clicks.select("user_id", "ad_id", "epoch_s"), delay).withColumn("day", utc_day("epoch_s"))
-    return keyed.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        _blacklist_fn(cap), BLACKLIST_SCHEMA, BLACKLIST_STATE, "append", TIMEOUT)
+    keyed = _stamped(clicks.select(_id_text("user_id"), _id_text("ad_id"), F.unix_date(utc_day("epoch_s")).alias("day"), "epoch_s"), delay)
+    return _each_key(keyed, ["user_id", "ad_id", "day"], ["epoch_s"], _blacklist_step(cap), BLACKLIST_SCHEMA)
 
 
 # ---------------------------------------------------------------- login failure alerts
 
 ALERT_SCHEMA = "user_id BIGINT, start_s BIGINT, alert_s BIGINT"
-ALERT_STATE = "last_fail BIGINT, start_s BIGINT, fails BIGINT, last_success BIGINT"
 
 
-def _login_fn(max_gap_s: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user_id,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last_fail, start_s, fails, last_success = state.get if state.exists else (None, None, 0, None)
-        rows = pd.concat(list(batches)).sort_values("epoch_s", kind="stable")
+def _login_step(max_gap_s: int):
+    def step(key, rows, kept, now):
+        if rows is None:
+            return None, None, []
+        last_fail, start_s, fails, last_success = kept or (None, None, 0, None)
         alerts = []
-        for t, o in zip(rows["epoch_s"].to_numpy(dtype="int64"), rows["o"].to_numpy()):
-            t = int(t)
+        for t, o in rows:
             if o == "success":
                 if last_fail is not None and t > last_fail and last_success is None:
                     last_success = t  # the first success after the latest failure
@@ -116,16 +148,12 @@ def _login_fn(max_gap_s: int):
                 last_success = None
             last_fail = t
             if fails == 2:
-                alerts.append((user_id, start_s, t))
-        if last_fail is None or (last_fail + max_gap_s) * 1000 < state.getCurrentWatermarkMs():
-            state.remove()  # no later failure can join the open streak
-        else:
-            state.update((last_fail, start_s, fails, last_success))
-            _set_timeout(state, (last_fail + max_gap_s) * 1000)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["user_id", "start_s", "alert_s"])
+                alerts.append((_id(key[0]), start_s, t))
+        if last_fail is None or (last_fail + max_gap_s) * 1000 < now:
+            return None, None, alerts  # no later failure can join the open streak
+        return (last_fail, start_s, fails, last_success), (last_fail + max_gap_s) * 1000, alerts
 
-    return fn
+    return step
 
 
 def login_alert_stream(logins: DataFrame, max_gap_s: int = 2, delay: str = "1 second") -> DataFrame:
@@ -135,19 +163,17 @@ def login_alert_stream(logins: DataFrame, max_gap_s: int = 2, delay: str = "1 se
     the last failure by more than max_gap_s, when no later failure can join.
     """
     o = normalized_word("outcome")
-    rows = _stamped(logins.select("user_id", "epoch_s", o.alias("o")).filter(F.col("o").isin("fail", "success")),
+    rows = _stamped(logins.select(_id_text("user_id"), "epoch_s", o.alias("o")).filter(F.col("o").isin("fail", "success")),
                     delay)
-    return rows.groupBy("user_id").applyInPandasWithState(
-        _login_fn(max_gap_s), ALERT_SCHEMA, ALERT_STATE, "append", TIMEOUT)
+    return _each_key(rows, ["user_id"], ["epoch_s", "o"], _login_step(max_gap_s), ALERT_SCHEMA)
 
 
 # ---------------------------------------------------------------- order payment timeouts
 
 ORDER_OUT_SCHEMA = "kind STRING, order_id BIGINT, created_s BIGINT, alert_s BIGINT, tx_id STRING, epoch_s BIGINT"
-ORDER_STATE = "created_s BIGINT, paid_s BIGINT, settled BOOLEAN, orphan_done BOOLEAN, pays STRING"
 
 
-def _order_fn(timeout_s: int, orphan_wait_s: int, retention_s: int):
+def _order_step(timeout_s: int, orphan_wait_s: int, retention_s: int):
     def out(kind, order_id, created=None, alert=None, tx=None, epoch=None):
         return (kind, order_id, created, alert, tx, epoch)
 
@@ -158,13 +184,11 @@ def _order_fn(timeout_s: int, orphan_wait_s: int, retention_s: int):
             return (paid + orphan_wait_s) * 1000
         return (max(x for x in (created, paid) if x is not None) + retention_s) * 1000
 
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (order_id,) = key
-        created, paid, settled, orphan_done, pays = (state.get if state.exists
-                                                     else (None, None, False, False, "[]"))
-        pays = json.loads(pays)
+    def step(key, rows, kept, now):
+        order_id = _id(key[0])
+        created, paid, settled, orphan_done, pays = kept or (None, None, False, False, [])
         emitted = []
-        if state.hasTimedOut:
+        if rows is None:
             if created is not None and paid is None and not settled:
                 settled = True
                 emitted.append(out("alert", order_id, created, created + timeout_s))
@@ -172,17 +196,13 @@ def _order_fn(timeout_s: int, orphan_wait_s: int, retention_s: int):
                 orphan_done = True
                 emitted += [out("orphan", order_id, tx=tx, epoch=e) for tx, e in pays]
             else:
-                state.remove()
-                return
+                return None, None, []
         else:
-            rows = pd.concat(list(batches)).sort_values("epoch_s", kind="stable")
-            for action, tx, e in zip(rows["action"], rows["tx_id"], rows["epoch_s"].to_numpy(dtype="int64")):
-                e = int(e)
+            for action, tx, e in rows:
                 if action == "create":
                     created = e if created is None else min(created, e)
                 else:
                     paid = e if paid is None else min(paid, e)
-                    tx = None if pd.isna(tx) else tx
                     if created is None and orphan_done:
                         emitted.append(out("orphan", order_id, tx=tx, epoch=e))
                     elif created is None:
@@ -194,12 +214,9 @@ def _order_fn(timeout_s: int, orphan_wait_s: int, retention_s: int):
                 settled = True
                 emitted.append(out("paid", order_id, created, epoch=paid) if paid - created <= timeout_s
                                else out("alert", order_id, created, created + timeout_s))
-        state.update((created, paid, settled, orphan_done, json.dumps(pays)))
-        _set_timeout(state, next_timeout(created, paid, settled, orphan_done))
-        if emitted:
-            yield pd.DataFrame(emitted, columns=["kind", "order_id", "created_s", "alert_s", "tx_id", "epoch_s"])
+        return (created, paid, settled, orphan_done, pays), next_timeout(created, paid, settled, orphan_done), emitted
 
-    return fn
+    return step
 
 
 def order_timeout_stream(orders: DataFrame, timeout_s: int = 900, orphan_wait_s: int = 900,
@@ -213,10 +230,9 @@ def order_timeout_stream(orders: DataFrame, timeout_s: int = 900, orphan_wait_s:
     last relevant time. Rows of an order that come later than that may be
     reported again; `final_alerts` and `final_orphans` settle such cases.
     """
-    rows = orders.select("order_id", normalized_word("action").alias("action"), "tx_id", "epoch_s")
+    rows = orders.select(_id_text("order_id"), normalized_word("action").alias("action"), "tx_id", "epoch_s")
     rows = _stamped(rows.filter(F.col("action").isin("create", "pay")), delay)
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _order_fn(timeout_s, orphan_wait_s, retention_s), ORDER_OUT_SCHEMA, ORDER_STATE, "append", TIMEOUT)
+    return _each_key(rows, ["order_id"], ["action", "tx_id", "epoch_s"], _order_step(timeout_s, orphan_wait_s, retention_s), ORDER_OUT_SCHEMA)
 
 
 def final_alerts(reported: DataFrame, timeout_s: int = 900) -> DataFrame:
@@ -241,28 +257,23 @@ def final_orphans(reported: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- payment / receipt matching
 
 MATCH_SCHEMA = "tx_id STRING, pay_s BIGINT, receipt_s BIGINT, channel STRING, status STRING"
-MATCH_STATE = "pay_s BIGINT, receipt_s BIGINT, channel STRING, status STRING"
 
 
-def _match_fn(max_gap_s: int, retention_s: int):
+def _match_step(max_gap_s: int, retention_s: int):
     def status_of(pay_s, receipt_s):
         return "matched" if abs(receipt_s - pay_s) <= max_gap_s else "too_far"
 
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def step(key, rows, kept, now):
         (tx_id,) = key
-        pay_s, receipt_s, channel, status = state.get if state.exists else (None, None, None, None)
+        pay_s, receipt_s, channel, status = kept or (None, None, None, None)
         emitted = []
-        if state.hasTimedOut:
-            if status is None:
-                status = "no_receipt" if receipt_s is None else "no_payment"
-                emitted.append((tx_id, pay_s, receipt_s, channel, status))
-            else:
-                state.remove()
-                return
+        if rows is None:
+            if status is not None:
+                return None, None, []
+            status = "no_receipt" if receipt_s is None else "no_payment"
+            emitted.append((tx_id, pay_s, receipt_s, channel, status))
         else:
-            rows = pd.concat(list(batches))
-            for side, e, ch in zip(rows["side"], rows["epoch_s"].to_numpy(dtype="int64"), rows["channel"]):
-                e = int(e)
+            for side, e, ch in rows:
                 if side == "pay":
                     pay_s = e if pay_s is None else min(pay_s, e)
                 elif receipt_s is None or (e, ch) < (receipt_s, channel):
@@ -270,14 +281,11 @@ def _match_fn(max_gap_s: int, retention_s: int):
             if pay_s is not None and receipt_s is not None and status in (None, "no_receipt", "no_payment"):
                 status = status_of(pay_s, receipt_s)
                 emitted.append((tx_id, pay_s, receipt_s, channel, status))
-        state.update((pay_s, receipt_s, channel, status))
         first = min(x for x in (pay_s, receipt_s) if x is not None)
         wait = max_gap_s if status is None else retention_s
-        _set_timeout(state, (first + wait) * 1000)
-        if emitted:
-            yield pd.DataFrame(emitted, columns=["tx_id", "pay_s", "receipt_s", "channel", "status"])
+        return (pay_s, receipt_s, channel, status), (first + wait) * 1000, emitted
 
-    return fn
+    return step
 
 
 def receipt_match_stream(orders: DataFrame, receipts: DataFrame, max_gap_s: int = 1800,
@@ -294,8 +302,7 @@ def receipt_match_stream(orders: DataFrame, receipts: DataFrame, max_gap_s: int
             .select("tx_id", F.lit("pay").alias("side"), "epoch_s", F.lit(None).cast("string").alias("channel")))
     recs = receipts.select("tx_id", F.lit("receipt").alias("side"), "epoch_s", "channel")
     rows = _stamped(pays, delay).unionByName(_stamped(recs, delay))
-    return rows.groupBy("tx_id").applyInPandasWithState(
-        _match_fn(max_gap_s, retention_s), MATCH_SCHEMA, MATCH_STATE, "append", TIMEOUT)
+    return _each_key(rows, ["tx_id"], ["side", "epoch_s", "channel"], _match_step(max_gap_s, retention_s), MATCH_SCHEMA)
 
 
 def final_matches(reported: DataFrame, max_gap_s: int = 1800) -> DataFrame:

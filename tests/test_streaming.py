@@ -222,3 +222,22 @@ def test_a_receipt_after_the_state_is_gone_is_too_far(spark):
         ("t2", T0, None, None, "no_receipt"), ("t3", T0, T0 + 5, "card", "matched")], live_shop.MATCH_SCHEMA)
     got = {tuple(r) for r in live_shop.final_matches(reported).collect()}
     assert got == {("t1", T0, T0 + 172_800, "card", "too_far"), ("t2", T0, None, None, "no_receipt"), ("t3", T0, T0 + 5, "card", "matched")}
+
+
+# Made-up rows of 2000 keys each: (stream, rows, schema, how many rows it reports).
+MANY_KEYS = {
+    "orders": (live_shop.order_timeout_stream, [(i, "create", None, T0) for i in range(2000)],
+               "order_id bigint, action string, tx_id string, epoch_s bigint", 2000),
+}
+
+
+@pytest.mark.parametrize("name", MANY_KEYS)
+def test_many_keys_share_few_state_rows(spark, scratch, name):
+    stream, rows, schema, reported = MANY_KEYS[name]
+    end = {"clicks": (-1, -1, END), "logins": (-1, "success", END)}.get(name, (-1, "create", None, END))
+    source = write_batches(spark, f"{scratch}/src", [rows, [end], [end]], schema)
+    query = start_files(stream(source), f"{scratch}/out", f"{scratch}/chk", ONCE)
+    finish(query)
+    held = [s.numRowsTotal for p in query.recentProgress for s in p.stateOperators]
+    assert spark.read.parquet(f"{scratch}/out").count() == reported
+    assert 0 < max(held) <= live_shop.KEY_PARTS + 1
