@@ -2,17 +2,17 @@
 
 A sliding window of `size_s` that moves by `slide_s` covers size_s / slide_s
 consecutive slide buckets. Rows are first counted per (bucket, key) - a
-map-side combined aggregation that collapses hot keys before any shuffle -
-and only those partial counts are fanned out to the windows that contain
-their bucket. Fanning out raw rows instead would multiply the input by the
-window/slide ratio before aggregating.
+map-side combined aggregation that collapses hot keys before any shuffle.
+Each bucket's count then enters a key's running total at one window and leaves
+it window/slide windows later, so that tasks sort two small rows per bucket and
+hold no row per window: those are only written out at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.eventtime import bucket_index, tumbling_end_ms
@@ -47,10 +47,21 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str = "epoch_s"
                    count_name: str = "n") -> DataFrame:
     """One row per (window_end_ms, *keys) with at least one row; count_name counts them."""
     _check_sizes(size_s, slide_s)
-    partial = bucket_counts(df, keys, time_col, slide_s, "_n")
-    return (expand_buckets(partial, size_s, slide_s)
-            .groupBy("window_end_ms", *keys)
-            .agg(F.sum("_n").alias(count_name)))
+    return sums_of_buckets(bucket_counts(df, keys, time_col, slide_s, "_n"), keys, size_s, slide_s, "_n", count_name)
+
+
+def sums_of_buckets(buckets: DataFrame, keys: Sequence[str], size_s: int, slide_s: int, n: str, sum_name: str) -> DataFrame:
+    """The sums of column `n` (positive) per (window_end_ms, *keys), from one row per (bucket, *keys)."""
+    k = _check_sizes(size_s, slide_s)
+    enters = F.struct((F.col("bucket") + 1).alias("end"), F.col(n).alias("n"))
+    leaves = F.struct((F.col("bucket") + 1 + k).alias("end"), (-F.col(n)).alias("n"))
+    changes = buckets.select(*keys, F.inline(F.array(enters, leaves)).alias("_end", "_change"))
+    in_order = Window.partitionBy(*keys).orderBy("_end")
+    totals = changes.select(*keys, "_end", F.sum("_change").over(in_order).alias(sum_name), F.lead("_end").over(in_order).alias("_next"))
+    # a total holds until the next change; of changes at the same window only the last has windows left
+    lasting = totals.filter((F.col(sum_name) > 0) & (F.col("_next") > F.col("_end")))
+    end = F.explode(F.sequence(F.col("_end"), F.col("_next") - 1)).alias("_end")
+    return lasting.select(end, *keys, sum_name).select((F.col("_end") * F.lit(slide_s * 1000)).alias("window_end_ms"), *keys, sum_name)
 
 
 def tumbling_counts(df: DataFrame, keys: Sequence[str], time_col: str = "epoch_s",
