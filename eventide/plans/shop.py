@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.eventtime import bucket_index, format_window_end, utc_day
 from eventide.operators import journeys
-from eventide.operators.ranking import rank_changes, top_n
+from eventide.operators.ranking import rank_changes, top_n, top_n_sliding
 from eventide.operators.sessions import gap_sessions
 from eventide.operators.traffic import (hourly_distinct_users, hourly_distinct_users_sketch,
                                         hourly_totals, is_page_view, page_view_events,
@@ -51,9 +51,7 @@ def item_views_sliding_of(views: DataFrame, size_s: int = WINDOW_S, slide_s: int
 def hot_items_of(views: DataFrame, n: int = TOP_N, size_s: int = WINDOW_S,
                  slide_s: int = SLIDE_S) -> DataFrame:
     """Top-n items per sliding window: window_end_ms, rank, item_id, views."""
-    counts = item_views_sliding_of(views, size_s, slide_s)
-    return (top_n(counts, ["window_end_ms"], [F.desc("views"), F.asc("item_id")], n)
-            .select("window_end_ms", "rank", "item_id", "views"))
+    return top_n_sliding(views, "item_id", n, size_s, slide_s)
 
 
 def leaderboard_text(ranking: DataFrame, tz: str = "UTC", header: str = REPORT_HEADER,
@@ -127,9 +125,7 @@ def hot_categories_topn(spark: SparkSession, tables_dir: str, n: int = TOP_N) ->
     """The n most viewed categories of every sliding hour."""
     views = (_actions(spark, tables_dir)
              .filter(is_page_view() & F.col("category_id").isNotNull()).select("category_id", "epoch_s"))
-    counts = sliding_counts(views, ["category_id"], "epoch_s", WINDOW_S, SLIDE_S, "views")
-    return (top_n(counts, ["window_end_ms"], [F.desc("views"), F.asc("category_id")], n)
-            .select("window_end_ms", "rank", "category_id", "views"))
+    return top_n_sliding(views, "category_id", n, WINDOW_S, SLIDE_S)
 
 
 def hot_items_per_category_daily(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
