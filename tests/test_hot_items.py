@@ -84,3 +84,19 @@ def test_leaderboard_layout(spark):
                     "NO1: \t商品ID = 10\t热门度 = 2\n"
                     "NO2: \t商品ID = 20\t热门度 = 2\n"
                     "\n" + "=" * 34 + "\n\n")
+
+
+def test_window_totals_are_not_grouped_again(spark):
+    from eventide.operators.ranking import top_n_sliding
+    from eventide.operators.windows import sliding_counts
+
+    # Made-up views: item 2 is viewed twice in one slide and once two slides later.
+    views = spark.createDataFrame([(1, 0), (2, 10), (2, 20), (2, 700), (3, 30)], "item_id bigint, epoch_s bigint")
+    counts = sliding_counts(views, ["item_id"], "epoch_s", 900, 300, "views")
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Aggregate")
+    assert sorted(tuple(r) for r in counts.collect() if r.item_id == 2) == [
+        (300_000, 2, 2), (600_000, 2, 2), (900_000, 2, 3), (1_200_000, 2, 1), (1_500_000, 2, 1)]
+    best = top_n_sliding(views, "item_id", 1, 900, 300)
+    assert "_least" in best._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in best.collect()) == [(300_000, 1, 2, 2), (600_000, 1, 2, 2), (900_000, 1, 2, 3), (1_200_000, 1, 2, 1), (1_500_000, 1, 2, 1)]
