@@ -228,6 +228,8 @@ def test_a_receipt_after_the_state_is_gone_is_too_far(spark):
 MANY_KEYS = {
     "orders": (live_shop.order_timeout_stream, [(i, "create", None, T0) for i in range(2000)],
                "order_id bigint, action string, tx_id string, epoch_s bigint", 2000),
+    "receipts": (lambda rows: live_shop.receipt_match_stream(rows, rows.select("tx_id", "epoch_s", F.lit("card").alias("channel"))),
+                 [(i, "pay", f"t{i}", T0) for i in range(2000)], "order_id bigint, action string, tx_id string, epoch_s bigint", 2000),
 }
 
 
