@@ -228,6 +228,8 @@ def test_a_receipt_after_the_state_is_gone_is_too_far(spark):
 MANY_KEYS = {
     "clicks": (lambda rows: live_shop.click_blacklist_stream(rows, cap=2), [(i, 7, T0 + k) for i in range(2000) for k in (0, 1, 2)],
                "user_id bigint, ad_id bigint, epoch_s bigint", 2000),
+    "logins": (live_shop.login_alert_stream, [(i, "fail", T0 + k) for i in range(2000) for k in (0, 1)],
+               "user_id bigint, outcome string, epoch_s bigint", 2000),
     "orders": (live_shop.order_timeout_stream, [(i, "create", None, T0) for i in range(2000)],
                "order_id bigint, action string, tx_id string, epoch_s bigint", 2000),
     "receipts": (lambda rows: live_shop.receipt_match_stream(rows, rows.select("tx_id", "epoch_s", F.lit("card").alias("channel"))),
