@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.orders import orphan_payments, pay_timeouts
-from eventide.sinks.tables import read_batches
+from eventide.sinks.tables import committed_attempt, read_batches
 from eventide.sources.vessel_reports import REPORT_SCHEMA
 from eventide.streaming import lines as live
 from eventide.streaming import shop as live_shop
@@ -103,6 +103,21 @@ def test_late_rows_are_reported_across_separate_runs(spark, scratch):
     assert counted + sum(r.windows_missed for r in rows.values()) == 12 * 5
 
 
+def kept_rows(spark, checkpoint, batch_id):
+    """What a sliding count keeps after a micro-batch: (bucket, item_id, n)."""
+    rows = spark.read.parquet(committed_attempt(spark, f"{checkpoint}/open_windows/batch_id={batch_id}"))
+    return sorted(((r.bucket, r.item_id, r.n) for r in rows.collect()), key=str)
+
+
+def test_sliding_counts_keep_one_row_per_slide_and_item(spark, scratch):
+    # Made-up log lines. Each view is in twelve windows.
+    batches = [[(1, f"1,7,1,pv,{T0}"), (2, f"2,7,1,pv,{T0 + 299}"), (3, f"3,8,1,pv,{T0 + 300}")], [(4, f"4,7,1,pv,{T0 + 3900}")]]
+    finish(live.start_item_views(write_batches(spark, f"{scratch}/src", batches, LINE_SCHEMA), f"{scratch}/out", f"{scratch}/chk", trigger=ONCE))
+    assert kept_rows(spark, f"{scratch}/chk", 0) == [(T0 // 300, 7, 2), (T0 // 300 + 1, 8, 1)]
+    got = {(r.window_end_ms // 1000 - T0, r.item_id): r.views for r in read_batches(spark, f"{scratch}/out").collect()}
+    assert got == {**{(300 * i, 7): 2 for i in range(1, 13)}, **{(300 * i, 8): 1 for i in range(2, 14)}}
+
+
 def test_live_hot_items_job_resumes_and_writes_each_report_once(spark, scratch):
     # Made-up log lines as text files; the second run finds new files.
     first = [f"1,10,7,pv,{T0}", f"2,10,7,pv,{T0 + 299}", "not a line", f"3,20,8,pv,{T0 + 299}"]
