@@ -1,7 +1,7 @@
 """Rows that a live windowed count dropped because they came after their windows closed.
 
-Spark drops such rows silently. Which ones is decided by the watermark of the
-micro-batch before theirs, and Spark records every batch's watermark and files
+Such rows are dropped silently. Which ones is decided by the watermark of their
+micro-batch or, in Spark's own windowed counts, of the one before, and Spark records every batch's watermark and files
 in the checkpoint of the counting query. The report reads these records instead
 of guessing, so it stays right across pauses, restarts and batches without
 data, and however the live job happened to cut its input.
@@ -20,10 +20,11 @@ from eventide.sinks.tables import commit_once, committed_attempt
 from eventide.sources.behavior_log import parse_behavior_lines
 
 
-def recorded_batches(spark: SparkSession, checkpoint: str) -> DataFrame:
+def recorded_batches(spark: SparkSession, checkpoint: str, own_watermark: bool = True) -> DataFrame:
     """The batches of a file-reading query: batch_id, watermark_ms (below which its rows are late), files.
 
-    A batch without new files, which only closes windows, has none.
+    Late is what lies below the watermark of the batch itself or, without
+    `own_watermark`, of the batch before. A batch without new files, which only closes windows, has none.
     """
     record = F.split("value", "\n")
     logged = spark.read.text(f"{checkpoint}/offsets", wholetext=True).select(
@@ -31,7 +32,9 @@ def recorded_batches(spark: SparkSession, checkpoint: str) -> DataFrame:
         F.get_json_object(record[1], "$.batchWatermarkMs").cast("bigint").alias("watermark"),
         F.get_json_object(record[2], "$.logOffset").cast("bigint").alias("upto"))
     in_order = Window.orderBy("batch_id")  # a hundred small records
-    batches = logged.select("batch_id", "upto", F.lag("watermark").over(in_order).alias("watermark_ms"), F.lag("upto", 1, -1).over(in_order).alias("after"))
+    # before the first event Spark records a watermark of 0
+    watermark = F.nullif("watermark", F.lit(0)) if own_watermark else F.lag("watermark").over(in_order)
+    batches = logged.select("batch_id", "upto", watermark.alias("watermark_ms"), F.lag("upto", 1, -1).over(in_order).alias("after"))
     # the source's log is merged now and then, so a file may be listed twice
     listed = spark.read.text(f"{checkpoint}/sources/0").filter(F.col("value").startswith("{")).select(
         F.get_json_object("value", "$.path").alias("path"), F.get_json_object("value", "$.batchId").cast("bigint").alias("entry"))
@@ -57,14 +60,15 @@ def late_rows(lines: DataFrame, watermark_ms: int, slide_ms: int = 300_000, wind
 
 
 def report_late_rows(spark: SparkSession, checkpoint: str, path: str, read: Callable[[list[str]], DataFrame],
-                     slide_ms: int = 300_000, windows: int = 12) -> int:
+                     slide_ms: int = 300_000, windows: int = 12, own_watermark: bool = True) -> int:
     """Report the late rows of all batches that are not reported yet, each once; returns how many batches were.
 
     `checkpoint` is that of the counting query, `read` loads files of its source
-    as lines. Read the report with `sinks.tables.read_batches`.
+    as lines. Pass `own_watermark=False` for counts that Spark's windowed aggregate
+    makes. Read the report with `sinks.tables.read_batches`.
     """
     done = 0
-    for batch in recorded_batches(spark, checkpoint).orderBy("batch_id").collect():  # a hundred batches at most
+    for batch in recorded_batches(spark, checkpoint, own_watermark).orderBy("batch_id").collect():  # a hundred batches at most
         target = f"{path}/batch_id={batch.batch_id}"
         if batch.files and batch.watermark_ms is not None and committed_attempt(spark, target) is None:
             commit_once(late_rows(read(batch.files), batch.watermark_ms, slide_ms, windows), target)

@@ -71,7 +71,7 @@ def run_page_views(spark: SparkSession, folder: str, out: str, delay: str = "0 s
     trigger, progress = trigger_options(available_now=once), f"{out}/_checkpoints"
     hourly = line_jobs.start_page_views(stream, f"{out}/hourly", f"{progress}/hourly", delay, trigger)
     rejects = line_jobs.start_line_rejects(stream, f"{out}/rejects", f"{progress}/rejects", trigger)
-    keep_running([hourly, rejects], lambda: report_late_rows(spark, f"{progress}/hourly", f"{out}/late", reader, 3_600_000, 1))
+    keep_running([hourly, rejects], lambda: report_late_rows(spark, f"{progress}/hourly", f"{out}/late", reader, 3_600_000, 1, own_watermark=False))
 
 
 def run_clean_tracks(spark: SparkSession, folder: str, out: str, once: bool = False, max_files: int | None = None) -> None:

@@ -118,6 +118,15 @@ def test_sliding_counts_keep_one_row_per_slide_and_item(spark, scratch):
     assert got == {**{(300 * i, 7): 2 for i in range(1, 13)}, **{(300 * i, 8): 1 for i in range(2, 14)}}
 
 
+def test_a_view_one_batch_late_is_reported_and_not_counted(spark, scratch):
+    # Made-up log lines, one per micro-batch: the third comes right after the line that closed six of its windows.
+    batches = [[(1, f"1,7,1,pv,{T0}")], [(2, f"2,8,1,fav,{T0 + 1800}")], [(3, f"3,7,1,pv,{T0 + 60}")], [(4, f"0,0,0,end,{END}")]]
+    finish(live.start_item_views(write_batches(spark, f"{scratch}/src", batches, LINE_SCHEMA), f"{scratch}/out", f"{scratch}/chk", trigger=ONCE))
+    report_late_rows(spark, f"{scratch}/chk", f"{scratch}/late", lambda files: spark.read.schema(LINE_SCHEMA).parquet(*files))
+    assert [(r.line_no, r.windows_missed) for r in read_batches(spark, f"{scratch}/late").collect()] == [(3, 6)]
+    assert sum(r.views for r in read_batches(spark, f"{scratch}/out").collect()) == 12 + 6
+
+
 def test_live_hot_items_job_resumes_and_writes_each_report_once(spark, scratch):
     # Made-up log lines as text files; the second run finds new files.
     first = [f"1,10,7,pv,{T0}", f"2,10,7,pv,{T0 + 299}", "not a line", f"3,20,8,pv,{T0 + 299}"]
