@@ -127,6 +127,13 @@ def test_a_view_one_batch_late_is_reported_and_not_counted(spark, scratch):
     assert sum(r.views for r in read_batches(spark, f"{scratch}/out").collect()) == 12 + 6
 
 
+def test_hot_items_job_keeps_one_row_per_slide_and_item(spark, scratch):
+    # Made-up log lines as text files.
+    spark.createDataFrame([(f"{u},10,7,pv,{T0 + u}",) for u in range(50)], "value string").coalesce(1).write.text(f"{scratch}/in")
+    run_hot_items(spark, f"{scratch}/in", f"{scratch}/out", once=True)
+    assert kept_rows(spark, f"{scratch}/out/_checkpoints/rankings", 0) == [(T0 // 300, 10, 50)]
+
+
 def test_live_hot_items_job_resumes_and_writes_each_report_once(spark, scratch):
     # Made-up log lines as text files; the second run finds new files.
     first = [f"1,10,7,pv,{T0}", f"2,10,7,pv,{T0 + 299}", "not a line", f"3,20,8,pv,{T0 + 299}"]
