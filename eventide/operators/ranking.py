@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import bucket_counts, expand_buckets, sums_of_buckets
+from eventide.operators.windows import expand_buckets, spread_counts, sums_of_buckets
 
 
 def top_n(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], n: int,
@@ -32,8 +32,8 @@ def top_n_sliding(df: DataFrame, key: str, n: int, size_s: int, slide_s: int, ti
     in the whole window. Keys below it are left out before the windows are ranked,
     which spares sorting nearly all of them.
     """
-    buckets = bucket_counts(df, [key], time_col, slide_s, "_n")
-    counts = sums_of_buckets(buckets, [key], size_s, slide_s, "_n", count_name)
+    buckets, tasks = spread_counts(df, [key], time_col, slide_s, "_n")
+    counts = sums_of_buckets(buckets, [key], size_s, slide_s, "_n", count_name, tasks)
     reached = top_n(buckets, ["bucket"], [F.desc("_n")], n).filter(F.col("rank") == n).select("bucket", "_n")
     least = expand_buckets(reached, size_s, slide_s).groupBy("window_end_ms").agg(F.max("_n").alias("_least"))
     able = (counts.join(F.broadcast(least), "window_end_ms", "left")  # one row per window, whatever the number of keys

@@ -6,6 +6,10 @@ map-side combined aggregation that collapses hot keys before any shuffle.
 Each bucket's count then enters a key's running total at one window and leaves
 it window/slide windows later, so that tasks sort two small rows per bucket and
 hold no row per window: those are only written out at the end.
+
+Where there are more such counts than the session's shuffle partitions should
+sort, the rows are dealt to more tasks, so that a task's memory stays the same
+however long the input is.
 """
 
 from __future__ import annotations
@@ -18,6 +22,10 @@ from pyspark.sql import functions as F
 from eventide.functions.eventtime import bucket_index, tumbling_end_ms
 
 
+#: Counts per bucket and key that one task holds.
+COUNTS_IN_TASK = 2_000_000
+
+
 def _check_sizes(size_s: int, slide_s: int) -> int:
     if size_s <= 0 or slide_s <= 0 or size_s % slide_s:
         raise ValueError("window size must be a positive multiple of the slide")
@@ -33,6 +41,16 @@ def bucket_counts(df: DataFrame, keys: Sequence[str], time_col: str = "epoch_s",
             .agg(measure.alias(count_name)))
 
 
+def spread_counts(df: DataFrame, keys: Sequence[str], time_col: str, slide_s: int, count_name: str) -> tuple[DataFrame, int | None]:
+    """`bucket_counts` of a finite table, and how many tasks its counts need if those are more than the session's shuffle partitions."""
+    found = df.agg(F.approx_count_distinct(F.struct(bucket_index(time_col, slide_s), *keys))).first()[0]
+    tasks = -(-found // COUNTS_IN_TASK)
+    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return bucket_counts(df, keys, time_col, slide_s, count_name), None
+    dealt = df.select(bucket_index(time_col, slide_s).alias("bucket"), *keys).repartition(tasks, "bucket", *keys)
+    return dealt.groupBy("bucket", *keys).agg(F.count(F.lit(1)).alias(count_name)), tasks
+
+
 def expand_buckets(buckets: DataFrame, size_s: int, slide_s: int) -> DataFrame:
     """Attach every window end (ms) whose window contains each bucket."""
     k = _check_sizes(size_s, slide_s)
@@ -47,12 +65,15 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], time_col: str = "epoch_s"
                    count_name: str = "n") -> DataFrame:
     """One row per (window_end_ms, *keys) with at least one row; count_name counts them."""
     _check_sizes(size_s, slide_s)
-    return sums_of_buckets(bucket_counts(df, keys, time_col, slide_s, "_n"), keys, size_s, slide_s, "_n", count_name)
+    buckets, tasks = spread_counts(df, keys, time_col, slide_s, "_n")
+    return sums_of_buckets(buckets, keys, size_s, slide_s, "_n", count_name, tasks)
 
 
-def sums_of_buckets(buckets: DataFrame, keys: Sequence[str], size_s: int, slide_s: int, n: str, sum_name: str) -> DataFrame:
-    """The sums of column `n` (positive) per (window_end_ms, *keys), from one row per (bucket, *keys)."""
+def sums_of_buckets(buckets: DataFrame, keys: Sequence[str], size_s: int, slide_s: int, n: str, sum_name: str, tasks: int | None = None) -> DataFrame:
+    """The sums of column `n` (positive) per (window_end_ms, *keys), from one row per (bucket, *keys), made by `tasks` if given."""
     k = _check_sizes(size_s, slide_s)
+    if tasks is not None:
+        buckets = buckets.repartition(tasks, *keys)
     enters = F.struct((F.col("bucket") + 1).alias("end"), F.col(n).alias("n"))
     leaves = F.struct((F.col("bucket") + 1 + k).alias("end"), (-F.col(n)).alias("n"))
     changes = buckets.select(*keys, F.inline(F.array(enters, leaves)).alias("_end", "_change"))

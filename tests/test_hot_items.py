@@ -1,5 +1,7 @@
 """Sliding-window counts and rankings on small hand-made logs."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from eventide.operators.traffic import hourly_totals, is_page_view, salted_hourly_partials, total_salted_partials
@@ -100,3 +102,17 @@ def test_window_totals_are_not_grouped_again(spark):
     best = top_n_sliding(views, "item_id", 1, 900, 300)
     assert "_least" in best._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(tuple(r) for r in best.collect()) == [(300_000, 1, 2, 2), (600_000, 1, 2, 2), (900_000, 1, 2, 3), (1_200_000, 1, 2, 1), (1_500_000, 1, 2, 1)]
+
+
+def test_more_counts_go_to_more_tasks(spark, monkeypatch):
+    from eventide.operators import windows
+    from eventide.operators.ranking import top_n_sliding
+
+    # Made-up views: 100 items, the higher the more often viewed.
+    views = spark.createDataFrame([(i, 10 + k) for i in range(100) for k in range(1 + i // 50)], "item_id bigint, epoch_s bigint")
+    few = sorted(tuple(r) for r in top_n_sliding(views, "item_id", 3, 900, 300).collect())
+    monkeypatch.setattr(windows, "COUNTS_IN_TASK", 2)
+    best = top_n_sliding(views, "item_id", 3, 900, 300)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert max(int(n) for n in re.findall(r"hashpartitioning\(item_id#\w+, (\d+)\)", plan)) > 40
+    assert sorted(tuple(r) for r in best.collect()) == few == [(300_000 * w, k + 1, 50 + k, 2) for w in (1, 2, 3) for k in range(3)]
