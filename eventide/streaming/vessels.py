@@ -5,11 +5,13 @@ dropped for lateness: order is by arrival, not by event time. Per vessel the
 state is the gate's anchor (time and position) and the last non-missing
 value of the five filled fields; it persists across micro-batches and
 restarts through the checkpoint. A vessel's reports within one micro-batch
-are processed in seq order by the same rules as the batch cleaner.
+are processed in seq order by the same rules as the batch cleaner. Many vessels
+share a state row and a call, as a call takes far longer than a few reports.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Iterator
@@ -27,14 +29,13 @@ from eventide.operators.gate import MAX_SPEED_M_S
 from eventide.sinks.tables import upsert_latest, write_batch
 from eventide.sources.vessel_reports import REPORT_FIELDS
 from eventide.streaming.runner import start_each_batch
+from eventide.streaming.shop import KEY_PARTS
 
 _NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
-_TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
+_TIME = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})")
 
 CLEAN_SCHEMA = "seq BIGINT, " + ", ".join(f"{f} STRING" for f in REPORT_FIELDS)
 CHECKED_SCHEMA = CLEAN_SCHEMA + ", reason STRING"
-CLEAN_STATE = ("has_anchor BOOLEAN, a_t DOUBLE, a_lon DOUBLE, a_lat DOUBLE, draught STRING, "
-               + ", ".join(f"{f} STRING" for f in VOYAGE_FIELDS))
 
 
 def _number(text) -> float | None:
@@ -44,13 +45,13 @@ def _number(text) -> float | None:
 
 
 def _time_ms(text) -> float | None:
-    if text is None or not isinstance(text, str) or not _TIME.fullmatch(text):
+    found = _TIME.fullmatch(text) if isinstance(text, str) else None
+    if found is None:
         return None
     try:
-        dt = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+        return datetime(*map(int, found.groups()), tzinfo=timezone.utc).timestamp() * 1000.0
     except ValueError:
         return None
-    return dt.timestamp() * 1000.0
 
 
 def _present(text):
@@ -69,36 +70,34 @@ def _haversine(lon1, lat1, lon2, lat2, radius):
 def _clean_fn(max_speed: float, radius: float):
     limit_per_ms = max_speed / 1000.0
 
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            has_anchor, a_t, a_lon, a_lat, draught, *voyage = state.get
-        else:
-            has_anchor, a_t, a_lon, a_lat, draught, voyage = False, None, None, None, None, [None] * 4
-        remembered = dict(zip(VOYAGE_FIELDS, voyage))
+    def fn(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        vessels = json.loads(state.get[0]) if state.exists else {}
         rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
         rows = rows.astype(object).where(rows.notna(), None)
         out = []
         for r in rows.to_dict("records"):
+            vessel = vessels.setdefault(r["mmsi"], {"anchor": None, "last": {}})
+            last = vessel["last"]
             t = _time_ms(r["updatetime"])
             lon, lat = _number(r["lon"]), _number(r["lat"])
             usable = (t is not None and lon is not None and lat is not None
                       and -180.0 <= lon <= 180.0 and -90.0 <= lat <= 90.0)
-            anchors_now = usable and not has_anchor
+            anchors_now = usable and vessel["anchor"] is None
             if anchors_now:
-                has_anchor, a_t, a_lon, a_lat = True, t, lon, lat
+                vessel["anchor"] = (t, lon, lat)
             given = _present(r["draught"])
             if given is not None:
-                draught = given
+                last["draught"] = given
+            draught = last.get("draught")
             if draught is None:
                 continue  # unfillable: remembers nothing
             filled = dict(r, draught=draught)
             for f in VOYAGE_FIELDS:
                 value = _present(r[f])
                 if value is not None:
-                    remembered[f] = value
-                    filled[f] = value
-                elif remembered[f] is not None:
-                    filled[f] = remembered[f]
+                    last[f] = value
+                elif f in last:
+                    filled[f] = last[f]
                 else:
                     filled[f] = r[f] if f in KEEP_MARKER_FIELDS else None
             reason = ("bad_draught" if _number(draught) is None else "bad_time" if t is None
@@ -107,10 +106,11 @@ def _clean_fn(max_speed: float, radius: float):
                 out.append(dict(filled, reason=reason))
             if anchors_now or reason is not None:
                 continue
+            a_t, a_lon, a_lat = vessel["anchor"]
             if _haversine(a_lon, a_lat, lon, lat, radius) <= limit_per_ms * (t - a_t):
-                a_t, a_lon, a_lat = t, lon, lat
+                vessel["anchor"] = (t, lon, lat)
                 out.append(dict(filled, reason=None))
-        state.update((has_anchor, a_t, a_lon, a_lat, draught, *[remembered[f] for f in VOYAGE_FIELDS]))
+        state.update((json.dumps(vessels),))
         if out:
             yield pd.DataFrame(out, columns=["seq", *REPORT_FIELDS, "reason"])
 
@@ -126,8 +126,9 @@ def checked_track_stream(reports: DataFrame, max_speed_m_s: float = MAX_SPEED_M_
     draught to fill and those that only fail the speed gate give no row.
     """
     rows = reports.select("seq", *REPORT_FIELDS).filter(F.col("mmsi").isNotNull())
-    return rows.groupBy("mmsi").applyInPandasWithState(
-        _clean_fn(max_speed_m_s, radius_m), CHECKED_SCHEMA, CLEAN_STATE, "append", GroupStateTimeout.NoTimeout)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("mmsi"), F.lit(KEY_PARTS)).cast("int"))
+    return dealt.groupBy("part").applyInPandasWithState(
+        _clean_fn(max_speed_m_s, radius_m), CHECKED_SCHEMA, "vessels STRING", "append", GroupStateTimeout.NoTimeout)
 
 
 def clean_track_stream(reports: DataFrame, max_speed_m_s: float = MAX_SPEED_M_S,

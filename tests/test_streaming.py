@@ -193,6 +193,17 @@ def test_stream_cleaner_keeps_state_and_sets_rejects_aside(spark, scratch, cuts)
                        23: ("3", "bad_draught"), 24: ("4", "bad_draught")}
 
 
+def test_many_vessels_share_few_state_rows(spark, scratch):
+    # Made-up reports: each vessel's second one, in the next micro-batch, takes its draught from the first.
+    first = [report(i, "00:00:00", "0.0", "5", mmsi=f"{412000000 + i}") for i in range(1500)]
+    second = [report(2000 + i, "bad time", "0.0", "", mmsi=f"{412000000 + i}") for i in range(1500)]
+    source = write_batches(spark, f"{scratch}/src", [first, second], REPORT_SCHEMA)
+    query = start_clean_tracks(source, f"{scratch}/out", f"{scratch}/chk", rejects_path=f"{scratch}/rejects", trigger=ONCE)
+    finish(query)
+    assert {(r.seq, r.reason) for r in read_batches(spark, f"{scratch}/rejects").collect()} == {(2000 + i, "bad_time") for i in range(1500)}
+    assert 0 < max(s.numRowsTotal for p in query.recentProgress for s in p.stateOperators) <= live_shop.KEY_PARTS
+
+
 DAY = 86_400
 
 
