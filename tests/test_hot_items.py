@@ -116,3 +116,15 @@ def test_more_counts_go_to_more_tasks(spark, monkeypatch):
     plan = best._jdf.queryExecution().executedPlan().toString()
     assert max(int(n) for n in re.findall(r"hashpartitioning\(item_id#\w+, (\d+)\)", plan)) > 40
     assert sorted(tuple(r) for r in best.collect()) == few == [(300_000 * w, k + 1, 50 + k, 2) for w in (1, 2, 3) for k in range(3)]
+
+
+def test_leaderboards_of_long_logs_stay_the_same(spark, monkeypatch):
+    from eventide.operators import windows
+
+    # Made-up views of 60 items.
+    log = spark.createDataFrame([(i, 1511658000 + i * 7) for i in range(60)] * 2, "item_id bigint, epoch_s bigint")
+    few = sorted(tuple(r) for r in leaderboard_text(hot_items_of(log)).collect())
+    monkeypatch.setattr(windows, "COUNTS_IN_TASK", 2)
+    ranking = hot_items_of(log)
+    assert "REPARTITION_BY_NUM" in ranking._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in leaderboard_text(ranking).collect()) == few
