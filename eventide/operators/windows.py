@@ -7,9 +7,10 @@ Each bucket's count then enters a key's running total at one window and leaves
 it window/slide windows later, so that tasks sort two small rows per bucket and
 hold no row per window: those are only written out at the end.
 
-Where there are more such counts than the session's shuffle partitions should
-sort, the rows are dealt to more tasks, so that a task's memory stays the same
-however long the input is.
+Where there are more such counts than one task should sort, the rows are dealt
+to a fixed number of tasks that grows with the counts. Adaptive execution merges
+other partitions by their compressed bytes, which are few for very many counts;
+this way a task's memory stays the same however long the input is.
 """
 
 from __future__ import annotations
@@ -42,11 +43,12 @@ def bucket_counts(df: DataFrame, keys: Sequence[str], time_col: str = "epoch_s",
 
 
 def spread_counts(df: DataFrame, keys: Sequence[str], time_col: str, slide_s: int, count_name: str) -> tuple[DataFrame, int | None]:
-    """`bucket_counts` of a finite table, and how many tasks its counts need if those are more than the session's shuffle partitions."""
+    """`bucket_counts` of a finite table, and how many tasks its counts need if one is not enough."""
     found = df.agg(F.approx_count_distinct(F.struct(bucket_index(time_col, slide_s), *keys))).first()[0]
     tasks = -(-found // COUNTS_IN_TASK)
-    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks <= 1:
         return bucket_counts(df, keys, time_col, slide_s, count_name), None
+    tasks = max(tasks, df.sparkSession.sparkContext.defaultParallelism)
     dealt = df.select(bucket_index(time_col, slide_s).alias("bucket"), *keys).repartition(tasks, "bucket", *keys)
     return dealt.groupBy("bucket", *keys).agg(F.count(F.lit(1)).alias(count_name)), tasks
 

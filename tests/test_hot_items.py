@@ -128,3 +128,14 @@ def test_leaderboards_of_long_logs_stay_the_same(spark, monkeypatch):
     ranking = hot_items_of(log)
     assert "REPARTITION_BY_NUM" in ranking._jdf.queryExecution().executedPlan().toString()
     assert sorted(tuple(r) for r in leaderboard_text(ranking).collect()) == few
+
+
+def test_counts_are_not_merged_into_fewer_tasks_than_they_need(spark, monkeypatch):
+    from eventide.operators import windows
+
+    # Made-up views of 60 items: three tasks' worth, fewer than the session's shuffle partitions.
+    log = spark.createDataFrame([(i, 1511658000) for i in range(60)], "item_id bigint, epoch_s bigint")
+    few = sorted(tuple(r) for r in leaderboard_text(hot_items_of(log)).collect())
+    monkeypatch.setattr(windows, "COUNTS_IN_TASK", 25)
+    assert "REPARTITION_BY_NUM" in hot_items_of(log)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in leaderboard_text(hot_items_of(log)).collect()) == few
