@@ -40,7 +40,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut documents into pieces and place them in sequences of 1024 tokens."""
-    return vector_packing.pack_documents(docs, tokenizer_file(queries.VOCABULARY), remembered=300_000)
+    return vector_packing.pack_documents(docs, tokenizer_file(queries.VOCABULARY), remembered=100_000)
 
 
 STAGES = [("toxicity", without_toxic), ("exact dedup", without_copies), ("near dedup", without_near_copies),

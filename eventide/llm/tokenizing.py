@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 #: Pieces remembered between batches. When they are too many, those seen once are forgotten.
 REMEMBERED = 1_000_000
-#: Bytes of texts that are encoded together. More of them share their pieces.
-TOGETHER = 8 << 20
+#: Bytes of texts that are encoded together. Each takes about 30 bytes of memory meanwhile, and repeats are remembered anyway.
+TOGETHER = 1 << 19
 #: Whitespace at the beginning or end of a piece, or nothing at all.
 SPACE = r"[\s\pZ\x{1c}-\x{1f}\x{85}]"
 
