@@ -12,13 +12,18 @@ Spark keeps the records of its last 100 batches; run the report more often.
 from __future__ import annotations
 
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.sinks.tables import commit_once, committed_attempt
 from eventide.sources.behavior_log import parse_behavior_lines
 
+#: Micro-batches that are reported at the same time. One alone has too few files to keep a cluster busy.
+BATCHES_AT_ONCE = 8
+
 
 def recorded_batches(spark: SparkSession, checkpoint: str, own_watermark: bool = True) -> DataFrame:
     """The batches of a file-reading query: batch_id, watermark_ms (below which its rows are late), files.
@@ -67,10 +72,13 @@ def report_late_rows(spark: SparkSession, checkpoint: str, path: str, read: Call
     as lines. Pass `own_watermark=False` for counts that Spark's windowed aggregate
     makes. Read the report with `sinks.tables.read_batches`.
     """
-    done = 0
-    for batch in recorded_batches(spark, checkpoint, own_watermark).orderBy("batch_id").collect():  # a hundred batches at most
+    def report(batch: Row) -> bool:
         target = f"{path}/batch_id={batch.batch_id}"
-        if batch.files and batch.watermark_ms is not None and committed_attempt(spark, target) is None:
-            commit_once(late_rows(read(batch.files), batch.watermark_ms, slide_ms, windows), target)
-            done += 1
-    return done
+        if not batch.files or batch.watermark_ms is None or committed_attempt(spark, target) is not None:
+            return False
+        commit_once(late_rows(read(batch.files), batch.watermark_ms, slide_ms, windows), target)
+        return True
+
+    batches = recorded_batches(spark, checkpoint, own_watermark).orderBy("batch_id").collect()  # a hundred batches at most
+    with ThreadPool(BATCHES_AT_ONCE) as pool:
+        return sum(pool.map(inheritable_thread_target(spark)(report), batches, chunksize=1))

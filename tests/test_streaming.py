@@ -1,5 +1,6 @@
 """Streaming jobs on hand-made inputs with a fixed micro-batch layout."""
 
+import threading
 import uuid
 
 import pytest
@@ -127,6 +128,20 @@ def test_a_view_one_batch_late_is_reported_and_not_counted(spark, scratch):
     assert sum(r.views for r in read_batches(spark, f"{scratch}/out").collect()) == 12 + 6
 
 
+def test_late_rows_of_several_batches_are_reported_at_the_same_time(spark, scratch):
+    # Made-up log lines, one per micro-batch; the second and the fourth are late.
+    batches = [[(1, f"1,8,1,fav,{T0 + 1800}")], [(2, f"3,7,1,pv,{T0 + 60}")], [(3, f"1,8,1,fav,{T0 + 3600}")], [(4, f"3,7,1,pv,{T0 + 60}")]]
+    finish(live.start_item_views(write_batches(spark, f"{scratch}/src", batches, LINE_SCHEMA), f"{scratch}/out", f"{scratch}/chk", trigger=ONCE))
+    together = threading.Barrier(3, timeout=60)  # the first batch has nothing to be late for
+
+    def read(files):
+        together.wait()
+        return spark.read.schema(LINE_SCHEMA).parquet(*files)
+
+    assert report_late_rows(spark, f"{scratch}/chk", f"{scratch}/late", read) == 3
+    assert sorted((r.line_no, r.windows_missed) for r in read_batches(spark, f"{scratch}/late").collect()) == [(2, 6), (4, 12)]
+
+
 def test_hot_items_job_keeps_one_row_per_slide_and_item(spark, scratch):
     # Made-up log lines as text files.
     spark.createDataFrame([(f"{u},10,7,pv,{T0 + u}",) for u in range(50)], "value string").coalesce(1).write.text(f"{scratch}/in")
